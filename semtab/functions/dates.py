@@ -26,6 +26,9 @@ _SHAPES = {
         ("y", "M", "d", "H", "m", "s")),
     "dd/MM/yyyy": (r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", ("d", "M", "y")),
     "MM/dd/yyyy": (r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", ("M", "d", "y")),
+    "yyyy-MM-dd HH:mm:ss.SSSSSS": (
+        r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}\.[0-9]{6})$",
+        ("y", "M", "d", "H", "m", "s")),
     "yyyy-MM-dd'T'HH:mm:ss": (
         r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})$",
         ("y", "M", "d", "H", "m", "s")),
@@ -43,12 +46,12 @@ def parse_date(c: Column, fmt: str, trim: bool = True) -> Column:
         return F.try_to_timestamp(v, F.lit(fmt)).cast("timestamp_ntz")
     pattern, order = _SHAPES[fmt]
     v = strip_blanks(c) if trim else c
-    parts = {name: F.regexp_extract(v, pattern, i + 1).cast("int")
+    parts = {name: F.regexp_extract(v, pattern, i + 1).cast("decimal(16,6)" if name == "s" else "int")
              for i, name in enumerate(order)}
     zero = F.lit(0)
     ts = F.try_make_timestamp_ntz(
         parts["y"], parts["M"], parts["d"],
-        parts.get("H", zero), parts.get("m", zero), parts.get("s", zero).cast("decimal(16,6)"))
+        parts.get("H", zero), parts.get("m", zero), parts.get("s", zero.cast("decimal(16,6)")))
     return F.when(v.rlike(pattern), ts)
 
 

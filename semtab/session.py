@@ -46,3 +46,14 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def state_dir(spark: SparkSession, label: str) -> str:
     """A stable folder below the work folder, reused across runs of one job."""
     return os.path.join(work_dir(spark), label)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where a stage feeds several later steps: they read the stored rows
+    instead of recomputing the stage, plans stay small, and a lost executor
+    costs a re-read rather than a recomputation from the source.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
