@@ -37,11 +37,15 @@ def format_edge(v: Column) -> Column:
     near = F.abs(v - r) <= F.lit(1e-8) + F.lit(1e-5) * F.abs(r)
     two = F.format_string("%.2f", F.bround(v, 2))
     trimmed = F.regexp_replace(F.regexp_replace(two, "0+$", ""), r"\.$", "")
+    # a small negative value rounds to zero but keeps its sign, as printf does
+    trimmed = F.when((v < 0) & (trimmed == "0"), F.lit("-0")).otherwise(trimmed)
     return F.when(near, r.cast("bigint").cast("string")).otherwise(trimmed)
 
 
 def two_decimals(v: Column) -> Column:
-    return F.format_string("%.2f", F.bround(v, 2))
+    """Two decimals; a small negative value keeps its sign (-0.00)."""
+    text = F.format_string("%.2f", F.bround(v, 2))
+    return F.when((v < 0) & ~text.startswith("-"), F.concat(F.lit("-"), text)).otherwise(text)
 
 
 def display_text(c: Column, dtype: T.DataType) -> Column:

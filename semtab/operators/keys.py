@@ -103,7 +103,7 @@ def _normal_name_udf():
         return s.map(lambda v: " ".join(ud.normalize("NFC", v).split()).lower(),
                      na_action="ignore")
 
-    return F.pandas_udf(normalise, "string")
+    return F.pandas_udf(normalise, T.StringType())
 
 
 normal_name_udf = _normal_name_udf()

@@ -412,3 +412,191 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, blanks, null tokens, untrimmed values, numbers and dates per text column."""
     _, right = _tables(spark, folder)
     return TY.data_quality(right)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements stating what some jobs return, over the same tables
+# registered as views by name; tests compare the jobs with them.
+
+_MERGE_COLUMNS = """l.name AS name_base1, l.age AS age_base1, l.course, l.uses_internet, l.outcome,
+    l.semester, l.enrolled_on, l.updated_at, r.name AS name_base2, r.age AS age_base2, r.in_project,
+    r.study_hours_week, r.attends_events, r.performance, r.last_exam, r.registered_on, r.comment,
+    r.recorded_at"""
+
+MERGE_INNER_SQL = f"""
+SELECT l.student_id, {_MERGE_COLUMNS}
+FROM student_records l JOIN study_habits r ON l.student_id IS NOT DISTINCT FROM r.student_id
+"""
+
+MERGE_RIGHT_SQL = f"""
+SELECT r.student_id, {_MERGE_COLUMNS}
+FROM student_records l RIGHT JOIN study_habits r ON l.student_id IS NOT DISTINCT FROM r.student_id
+"""
+
+MERGE_OUTER_SQL = f"""
+SELECT coalesce(l.student_id, r.student_id) AS student_id, {_MERGE_COLUMNS}
+FROM student_records l FULL JOIN study_habits r ON l.student_id IS NOT DISTINCT FROM r.student_id
+"""
+
+MERGE_MULTI_KEY_SQL = """
+SELECT l.student_id, l.name, l.age AS age_base1, l.course, l.uses_internet, l.outcome, l.semester,
+    l.enrolled_on, l.updated_at, r.age AS age_base2, r.in_project, r.study_hours_week,
+    r.attends_events, r.performance, r.last_exam, r.registered_on, r.comment, r.recorded_at
+FROM student_records l JOIN study_habits r
+  ON l.student_id IS NOT DISTINCT FROM r.student_id AND l.name IS NOT DISTINCT FROM r.name
+"""
+
+MERGE_CROSS_SQL = """
+SELECT r_regionkey, r_name, n_nationkey, n_name, n_regionkey FROM region CROSS JOIN nation
+"""
+
+MERGE_SIZE_SQL = """
+WITH a AS (SELECT student_id AS k, count(*) AS n FROM student_records GROUP BY 1),
+     b AS (SELECT student_id AS k, count(*) AS n FROM study_habits GROUP BY 1),
+     j AS (SELECT a.n AS an, b.n AS bn FROM a FULL JOIN b ON a.k IS NOT DISTINCT FROM b.k),
+     s AS (SELECT coalesce(sum(an * bn), 0) AS i,
+                  coalesce(sum(CASE WHEN bn IS NULL THEN an END), 0) AS oa,
+                  coalesce(sum(CASE WHEN an IS NULL THEN bn END), 0) AS ob FROM j)
+SELECT CAST(i AS BIGINT) AS inner_rows, CAST(i + oa AS BIGINT) AS left_rows,
+       CAST(i + ob AS BIGINT) AS right_rows, CAST(i + oa + ob AS BIGINT) AS outer_rows FROM s
+"""
+
+APPROX_MERGE_SIZE_SQL = """
+WITH a AS (SELECT name AS k, count(*) AS n FROM student_records GROUP BY 1),
+     b AS (SELECT name AS k, count(*) AS n FROM study_habits GROUP BY 1)
+SELECT CAST(coalesce(sum(a.n * b.n), 0) AS BIGINT) AS estimated_rows,
+       CAST(coalesce(sum(CASE WHEN a.k IS NULL THEN a.n * b.n END), 0) AS BIGINT) AS null_pairs
+FROM a JOIN b ON a.k IS NOT DISTINCT FROM b.k
+"""
+
+MERGED_OUTCOME_CROSSTAB_SQL = """
+WITH m AS (SELECT r.performance, l.outcome FROM student_records l JOIN study_habits r
+           ON l.student_id IS NOT DISTINCT FROM r.student_id
+           WHERE r.performance IS NOT NULL AND l.outcome IS NOT NULL),
+     c AS (SELECT performance, outcome, count(*) AS n FROM m GROUP BY 1, 2)
+SELECT performance, outcome, n, n / sum(n) OVER (PARTITION BY performance) AS share FROM c
+"""
+
+CLASS_COUNTS_SQL = """
+WITH v AS (
+  SELECT 'student_records' AS table_name, 'course' AS column_name, course AS value FROM student_records
+  UNION ALL SELECT 'student_records', 'uses_internet', uses_internet FROM student_records
+  UNION ALL SELECT 'student_records', 'outcome', outcome FROM student_records
+  UNION ALL SELECT 'study_habits', 'in_project', in_project FROM study_habits
+  UNION ALL SELECT 'study_habits', 'attends_events', attends_events FROM study_habits
+  UNION ALL SELECT 'study_habits', 'performance', performance FROM study_habits),
+c AS (SELECT table_name, column_name, value, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY 1, 2, 3)
+SELECT table_name, column_name, value, n,
+       CAST(row_number() OVER (PARTITION BY table_name, column_name ORDER BY n DESC, value) AS INTEGER) AS rank
+FROM c
+"""
+
+TOP_VALUES_SQL = """
+WITH c AS (SELECT name AS value, count(*) AS n FROM student_records WHERE name IS NOT NULL GROUP BY 1),
+     t AS (SELECT value, n, row_number() OVER (ORDER BY n DESC, value) AS r FROM c)
+SELECT CAST(r AS INTEGER) AS rank, value,
+       CASE WHEN length(value) > 20 THEN substr(value, 1, 17) || '...' ELSE value END AS label, n
+FROM t WHERE r <= 10
+"""
+
+DISTRIBUTION_SQL = """
+WITH c AS (SELECT CAST(semester AS VARCHAR) AS v, count(*) AS n FROM student_records
+           WHERE semester IS NOT NULL GROUP BY 1),
+     t AS (SELECT v, n, row_number() OVER (ORDER BY n DESC, v) AS r FROM c)
+SELECT CAST(r AS INTEGER) AS rank,
+       CASE WHEN length(v) > 20 THEN substr(v, 1, 17) || '...' ELSE v END AS label, n
+FROM t WHERE r <= 10
+"""
+
+PAGE_COUNT_SQL = """
+WITH t AS (SELECT 'student_records' AS table_name, count(*) AS n_rows FROM student_records
+           UNION ALL SELECT 'study_habits', count(*) FROM study_habits),
+     s AS (SELECT * FROM (VALUES (10), (25), (50), (100), (200)) v(page_size))
+SELECT table_name, CAST(page_size AS INTEGER) AS page_size, n_rows,
+       CAST(ceil(n_rows / page_size) AS BIGINT) AS total_pages,
+       CAST(CASE WHEN n_rows = 0 THEN 0 ELSE n_rows - (ceil(n_rows / page_size) - 1) * page_size END AS BIGINT)
+         AS last_page_rows
+FROM t, s
+"""
+
+HISTOGRAM_LEFT_SQL = """
+WITH v AS (SELECT age AS x FROM student_records WHERE age IS NOT NULL AND NOT isnan(age)),
+     r0 AS (SELECT min(x) AS a, max(x) AS b FROM v HAVING count(*) > 0),
+     r AS (SELECT CASE WHEN a = b THEN a - 0.5 ELSE a END AS lo,
+                  CASE WHEN a = b THEN b + 0.5 ELSE b END AS hi FROM r0),
+     e AS (SELECT i AS bin, (i - 1) * ((hi - lo) / 10) + lo AS lower,
+                  CASE WHEN i = 10 THEN hi ELSE i * ((hi - lo) / 10) + lo END AS upper
+           FROM r, range(1, 11) t(i)),
+     f AS (SELECT bin, lower, upper,
+                  (SELECT count(*) FROM v WHERE x >= lower AND (x < upper OR (bin = 10 AND x <= upper))) AS n
+           FROM e)
+SELECT CAST(bin AS INTEGER) AS bin, lower, upper, (lower + upper) / 2 AS center, upper - lower AS width,
+       concat(CASE WHEN abs(lower - round(lower)) <= 1e-8 + 1e-5 * abs(round(lower))
+                   THEN CAST(CAST(round(lower) AS BIGINT) AS VARCHAR)
+                   ELSE rtrim(rtrim(printf('%.2f', lower), '0'), '.') END,
+              '–',
+              CASE WHEN abs(upper - round(upper)) <= 1e-8 + 1e-5 * abs(round(upper))
+                   THEN CAST(CAST(round(upper) AS BIGINT) AS VARCHAR)
+                   ELSE rtrim(rtrim(printf('%.2f', upper), '0'), '.') END) AS label,
+       CAST(n AS BIGINT) AS n
+FROM f
+"""
+
+INFER_TYPES_SQL = """
+WITH t AS (SELECT count(*) AS n FROM student_records), h AS (SELECT count(*) AS n FROM study_habits),
+u AS (
+  SELECT 'student_records' AS table_name, 'student_id' AS column_name, 'Numeric' AS stored,
+         (SELECT count(DISTINCT student_id) FROM student_records) AS n_unique, (SELECT n FROM t) AS n_total
+  UNION ALL SELECT 'student_records', 'name', NULL, (SELECT count(DISTINCT name) FROM student_records), (SELECT n FROM t)
+  UNION ALL SELECT 'student_records', 'age', 'Numeric',
+         (SELECT count(DISTINCT CASE WHEN isnan(age) THEN NULL ELSE age END) FROM student_records), (SELECT n FROM t)
+  UNION ALL SELECT 'student_records', 'course', NULL, (SELECT count(DISTINCT course) FROM student_records), (SELECT n FROM t)
+  UNION ALL SELECT 'student_records', 'uses_internet', NULL, (SELECT count(DISTINCT uses_internet) FROM student_records), (SELECT n FROM t)
+  UNION ALL SELECT 'student_records', 'outcome', NULL, (SELECT count(DISTINCT outcome) FROM student_records), (SELECT n FROM t)
+  UNION ALL SELECT 'student_records', 'semester', 'Numeric', (SELECT count(DISTINCT semester) FROM student_records), (SELECT n FROM t)
+  UNION ALL SELECT 'student_records', 'enrolled_on', 'Date', (SELECT count(DISTINCT enrolled_on) FROM student_records), (SELECT n FROM t)
+  UNION ALL SELECT 'student_records', 'updated_at', 'Date', (SELECT count(DISTINCT updated_at) FROM student_records), (SELECT n FROM t)
+  UNION ALL SELECT 'study_habits', 'student_id', 'Numeric', (SELECT count(DISTINCT student_id) FROM study_habits), (SELECT n FROM h)
+  UNION ALL SELECT 'study_habits', 'name', NULL, (SELECT count(DISTINCT name) FROM study_habits), (SELECT n FROM h)
+  UNION ALL SELECT 'study_habits', 'age', 'Numeric', (SELECT count(DISTINCT age) FROM study_habits), (SELECT n FROM h)
+  UNION ALL SELECT 'study_habits', 'in_project', NULL, (SELECT count(DISTINCT in_project) FROM study_habits), (SELECT n FROM h)
+  UNION ALL SELECT 'study_habits', 'study_hours_week', NULL, (SELECT count(DISTINCT study_hours_week) FROM study_habits), (SELECT n FROM h)
+  UNION ALL SELECT 'study_habits', 'attends_events', NULL, (SELECT count(DISTINCT attends_events) FROM study_habits), (SELECT n FROM h)
+  UNION ALL SELECT 'study_habits', 'performance', NULL, (SELECT count(DISTINCT performance) FROM study_habits), (SELECT n FROM h)
+  UNION ALL SELECT 'study_habits', 'last_exam', NULL, (SELECT count(DISTINCT last_exam) FROM study_habits), (SELECT n FROM h)
+  UNION ALL SELECT 'study_habits', 'registered_on', NULL, (SELECT count(DISTINCT registered_on) FROM study_habits), (SELECT n FROM h)
+  UNION ALL SELECT 'study_habits', 'comment', NULL, (SELECT count(DISTINCT comment) FROM study_habits), (SELECT n FROM h)
+  UNION ALL SELECT 'study_habits', 'recorded_at', 'Date', (SELECT count(DISTINCT recorded_at) FROM study_habits), (SELECT n FROM h))
+SELECT table_name, column_name,
+       coalesce(stored, CASE WHEN n_unique <= 10 AND n_total > 0 AND n_unique / n_total < 0.1
+                             THEN 'Nominal' ELSE 'String' END) AS sem_type,
+       CAST(n_unique AS BIGINT) AS n_unique, CAST(n_total AS BIGINT) AS n_total
+FROM u
+"""
+
+COLUMN_STATS_TEXT_SQL = """
+WITH v AS (
+  SELECT 'student_records' AS table_name, 'name' AS column_name, name AS value FROM student_records
+  UNION ALL SELECT 'student_records', 'course', course FROM student_records
+  UNION ALL SELECT 'student_records', 'uses_internet', uses_internet FROM student_records
+  UNION ALL SELECT 'student_records', 'outcome', outcome FROM student_records
+  UNION ALL SELECT 'study_habits', 'name', name FROM study_habits
+  UNION ALL SELECT 'study_habits', 'in_project', in_project FROM study_habits
+  UNION ALL SELECT 'study_habits', 'study_hours_week', study_hours_week FROM study_habits
+  UNION ALL SELECT 'study_habits', 'attends_events', attends_events FROM study_habits
+  UNION ALL SELECT 'study_habits', 'performance', performance FROM study_habits
+  UNION ALL SELECT 'study_habits', 'last_exam', last_exam FROM study_habits
+  UNION ALL SELECT 'study_habits', 'registered_on', registered_on FROM study_habits
+  UNION ALL SELECT 'study_habits', 'comment', comment FROM study_habits),
+c AS (SELECT table_name, column_name, value, count(*) AS n FROM v GROUP BY 1, 2, 3),
+m AS (SELECT table_name, column_name, value,
+             row_number() OVER (PARTITION BY table_name, column_name ORDER BY n DESC, value) AS r
+      FROM c WHERE value IS NOT NULL)
+SELECT c.table_name, c.column_name,
+       CAST(coalesce(sum(CASE WHEN c.value IS NOT NULL THEN n END), 0) AS BIGINT) AS n_values,
+       CAST(coalesce(sum(CASE WHEN c.value IS NULL THEN n END), 0) AS BIGINT) AS n_nulls,
+       CAST(count(c.value) AS BIGINT) AS n_unique,
+       (SELECT m.value FROM m WHERE m.table_name = c.table_name AND m.column_name = c.column_name
+        AND m.r = 1) AS mode
+FROM c GROUP BY 1, 2
+"""
