@@ -150,6 +150,24 @@ def latest_choices(choices: DataFrame) -> DataFrame:
             .where(F.col("__r") == 1).drop("__r"))
 
 
+def latest_choice_rows(choices: DataFrame) -> DataFrame:
+    """The latest choice row per (file, column), whatever its text.
+
+    Unlike ``latest_choices`` nothing is dropped or renamed: the type text is
+    trimmed and read ignoring case as Numeric, String, Nominal or Date, and
+    anything else (empty text included) is Unknown. Equal latest times are
+    broken by the smallest trimmed text, so runs repeat.
+    """
+    t = F.trim(F.col("chosen_type"))
+    low = F.lower(t)
+    kind = (F.when(low == "numeric", "Numeric").when(low == "string", "String")
+            .when(low == "nominal", "Nominal").when(low == "date", "Date").otherwise("Unknown"))
+    w = Window.partitionBy("file_id", "column_name").orderBy(F.desc("chosen_at"), t)
+    return (choices.select("file_id", "column_name", kind.alias("chosen_type"),
+                           F.row_number().over(w).alias("__r"))
+            .where(F.col("__r") == 1).drop("__r"))
+
+
 def type_choice_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The type choice in force for each file column, with the number of choices."""
     choices = read_table(spark, folder, "type_choices")
@@ -164,10 +182,7 @@ def type_choice_apply(spark: SparkSession, folder: str) -> DataFrame:
     beside the result; the column keeps its inferred type.
     """
     load, cells = _csv_cells_typed(spark, folder)
-    choices = latest_choices(read_table(spark, folder, "type_choices"))
-    kind = F.col("chosen_type")
-    known = F.when(kind.isin(NUMERIC, STRING, NOMINAL, DATE), kind).otherwise(F.lit("Unknown"))
-    picked = choices.select("file_id", "column_name", known.alias("chosen_type"))
+    picked = latest_choice_rows(read_table(spark, folder, "type_choices"))
     v = F.col("value")
     fails = [F.count_if(v.isNotNull() & parse_date(v, f).isNull()).alias(f"d{i}") for i, f in enumerate(DATE_FORMATS)]
     stats = cells.join(picked, ["file_id", "column_name"]).groupBy("file_id", "column_name", "chosen_type").agg(
@@ -223,7 +238,7 @@ def arff_to_csv_convert(spark: SparkSession, folder: str) -> DataFrame:
 def _csv_arff_attributes(spark: SparkSession, folder: str):
     files, lines = _catalogue(spark, folder)
     load = load_csv_lines(files, lines)
-    choices = latest_choices(read_table(spark, folder, "type_choices")) \
+    choices = latest_choice_rows(read_table(spark, folder, "type_choices")) \
         .select("file_id", "column_name", F.col("chosen_type").alias("choice"))
     v = F.col("value")
     per_col = load.cells.groupBy("file_id", "column_name").agg(

@@ -148,27 +148,29 @@ def write_arff(df: DataFrame, path: str, relation: str,
 def read_arff_header(spark: SparkSession, path: str) -> tuple[str, list[ArffAttribute]]:
     """Relation and attributes from the header of an ARFF folder or file.
 
-    Only the lines up to ``@data`` of the first part file are read; the
-    header is small and bounded by the number of attributes.
+    Only header-shaped lines (``@relation``, ``@attribute``, ``@data``) of the
+    first file are brought to the driver: their number is bounded by the
+    number of attributes, whatever the size of the data.
     """
-    from semtab.sources.arff_lines import load_arff_lines
+    from semtab.sources.arff_lines import parse_header
 
     text = spark.read.text(path).select("value", F.col("_metadata.file_name").alias("f"))
     first = text.agg(F.min("f")).first()[0]
-    head = text.where(F.col("f") == first).select("value").collect()
+    head = (text.where((F.col("f") == first) & F.col("value").rlike(r"(?i)^\s*@(relation|attribute|data)"))
+            .select("value").collect())
     lines = []
     for r in head:
-        lines.append(r.value)
         if r.value.strip().lower().startswith("@data"):
             break
-    files = spark.createDataFrame([(1, "x.arff")], "file_id bigint, file_name string")
+        lines.append(r.value)
     rows = spark.createDataFrame([(1, i + 1, t) for i, t in enumerate(lines)],
                                  "file_id bigint, line_no bigint, text string")
-    load = load_arff_lines(files, rows)
-    rel = load.relations.first()
-    attrs = [ArffAttribute(a.attribute, {NUMERIC: "NUMERIC", DATE: "DATE", NOMINAL: "NOMINAL"}
-                           .get(a.declared_type, "STRING"), list(a.domain or []), a.date_format)
-             for a in load.attributes.orderBy("position").collect()]
+    relations, attributes = parse_header(rows)
+    rel = relations.first()
+    kinds = {NUMERIC: "NUMERIC", DATE: "DATE", NOMINAL: "NOMINAL"}
+    attrs = [ArffAttribute(a.attribute, kinds.get(a.declared_type, "STRING"), list(a.domain or []),
+                           a.date_format)
+             for a in attributes.orderBy("position").collect()]
     return (rel.relation if rel else ""), attrs
 
 
