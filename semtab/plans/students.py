@@ -428,6 +428,11 @@ SELECT l.student_id, {_MERGE_COLUMNS}
 FROM student_records l JOIN study_habits r ON l.student_id IS NOT DISTINCT FROM r.student_id
 """
 
+MERGE_LEFT_SQL = f"""
+SELECT l.student_id, {_MERGE_COLUMNS}
+FROM student_records l LEFT JOIN study_habits r ON l.student_id IS NOT DISTINCT FROM r.student_id
+"""
+
 MERGE_RIGHT_SQL = f"""
 SELECT r.student_id, {_MERGE_COLUMNS}
 FROM student_records l RIGHT JOIN study_habits r ON l.student_id IS NOT DISTINCT FROM r.student_id

@@ -147,3 +147,17 @@ def test_approx_distinct_exact_for_small_columns(spark):
     rows = {r.column_name: r for r in TY.approx_distinct(df).collect()}
     assert rows["a"].approx_unique == 7 and rows["c"].approx_unique == 0
     assert abs(rows["b"].approx_unique - 5000) <= 250 and rows["b"].n_total == 5000
+
+
+@pytest.mark.parametrize("values", [
+    list(np.random.default_rng(3).normal(0, 1, 3001).round(3)),
+    list(np.random.default_rng(4).integers(0, 5, 2000).astype(float)),
+    [7.0] * 500 + [1.0, 2.0],
+])
+def test_exact_median_narrowing_matches_numpy(spark, values):
+    long = spark.createDataFrame([("a", float(v)) for v in values] + [("b", float(v) * 2) for v in values[:999]],
+                                 "column_name string, x double")
+    got = {r.column_name: r.median for r in P.exact_median(long, ["column_name"], "x",
+                                                             max_band_rows=50, buckets=20).collect()}
+    assert got["a"] == pytest.approx(float(np.median(values)))
+    assert got["b"] == pytest.approx(float(np.median([v * 2 for v in values[:999]])))

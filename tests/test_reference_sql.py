@@ -12,6 +12,7 @@ TABLES = ["student_records", "study_habits", "region", "nation"]
 
 CASES = [
     (S.merge_inner, S.MERGE_INNER_SQL),
+    (S.merge_left, S.MERGE_LEFT_SQL),
     (S.merge_right, S.MERGE_RIGHT_SQL),
     (S.merge_outer, S.MERGE_OUTER_SQL),
     (S.merge_multi_key, S.MERGE_MULTI_KEY_SQL),
