@@ -100,21 +100,82 @@ def resolve(left: DataFrame, right: DataFrame, on: str | Sequence[str] | None,
     return MergePlan(lk, rk, left_out, right_out)
 
 
+def _null_safe(a: Sequence[str], b: Sequence[str]) -> Column:
+    cond = None
+    for x, y in zip(a, b):
+        c = F.col(x).eqNullSafe(F.col(y))
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def _outer_join(lsel: DataFrame, rsel: DataFrame, lk: list[str], rk: list[str], hot_rows: int) -> DataFrame:
+    """Full outer join that splits hot keys over many tasks.
+
+    Adaptive execution splits skewed partitions for inner and one-sided
+    outer joins, but not for full outer ones. Keys with more than
+    ``hot_rows`` rows on a side (found from per-key counts, so their number
+    is at most the row count over ``hot_rows``) are taken apart: keys present
+    on both sides are joined as an inner join salted across tasks (the larger
+    side's rows get a salt, the smaller side's rows are copied once per salt,
+    so every pair still meets once); keys present on one side only pass
+    through unmatched. Other keys take the plain full outer join.
+    """
+    spark = lsel.sparkSession
+    a = key_counts(lsel, lk, "__a")
+    b = key_counts(rsel, rk, "__b").select(*[F.col(f"__k{i}").alias(f"__m{i}") for i in range(len(rk))], "__b")
+    counts = a.join(b, _null_safe([f"__k{i}" for i in range(len(lk))], [f"__m{i}" for i in range(len(rk))]), "full")
+    hot = counts.where(F.greatest(F.coalesce("__a", F.lit(0)), F.coalesce("__b", F.lit(0))) > hot_rows) \
+        .select(*[F.coalesce(F.col(f"__k{i}"), F.col(f"__m{i}")).alias(f"__h{i}") for i in range(len(lk))],
+                F.coalesce("__a", F.lit(0)).alias("__a"), F.coalesce("__b", F.lit(0)).alias("__b")).collect()
+    plain = _null_safe(lk, rk)
+    if not hot:
+        return lsel.join(rsel, plain, "full")
+    fields = [T.StructField(f"__h{i}", lsel.schema[k].dataType) for i, k in enumerate(lk)]
+    fields += [T.StructField("__a", T.LongType()), T.StructField("__b", T.LongType()),
+               T.StructField("__s", T.IntegerType())]
+    rows = [tuple(r[f"__h{i}"] for i in range(len(lk))) + (r["__a"], r["__b"], min(1024, -(-max(r["__a"], r["__b"]) // hot_rows)))
+            for r in hot]
+    # one row per hot key: at most (rows of both sides) / hot_rows rows
+    hot_df = F.broadcast(spark.createDataFrame(rows, T.StructType(fields)))
+    hk = [f"__h{i}" for i in range(len(lk))]
+    lf = lsel.join(hot_df, _null_safe(lk, hk), "left").drop(*hk)
+    rf = rsel.join(hot_df, _null_safe(rk, hk), "left").drop(*hk)
+    extra = ["__a", "__b", "__s"]
+    cold = lf.where(F.col("__s").isNull()).drop(*extra).join(
+        rf.where(F.col("__s").isNull()).drop(*extra), plain, "full")
+    both = F.col("__s").isNotNull() & (F.col("__a") > 0) & (F.col("__b") > 0)
+    salt = F.array(F.floor(F.rand(17) * F.col("__s")).cast("int"))
+    copies = F.sequence(F.lit(0), F.col("__s") - 1)
+    left_big = F.col("__a") >= F.col("__b")
+    ls = lf.where(both).select(*lsel.columns, F.explode(F.when(left_big, salt).otherwise(copies)).alias("__ls"))
+    rs = rf.where(both).select(*rsel.columns, F.explode(F.when(left_big, copies).otherwise(salt)).alias("__rs"))
+    pairs = ls.join(rs, plain & (F.col("__ls") == F.col("__rs")), "inner").drop("__ls", "__rs")
+    only_l = lf.where(F.col("__s").isNotNull() & (F.col("__b") == 0)).drop(*extra)
+    only_r = rf.where(F.col("__s").isNotNull() & (F.col("__a") == 0)).drop(*extra)
+    return (cold.unionByName(pairs).unionByName(only_l, allowMissingColumns=True)
+            .unionByName(only_r, allowMissingColumns=True))
+
+
 def merge(left: DataFrame, right: DataFrame, on: str | Sequence[str] | None,
           how: str = "inner", mapping: Mapping[str, str] | None = None,
-          suffixes: tuple[str, str] = ("_base1", "_base2")) -> DataFrame:
+          suffixes: tuple[str, str] = ("_base1", "_base2"), hot_rows: int = 5_000_000) -> DataFrame:
     """Merge ``left`` (primary) with ``right`` (secondary).
 
     Output columns: the keys, the other primary columns, then the other
     secondary columns, in table order. For a right merge the key comes from
     the secondary row; for an outer merge from the primary row when present.
-    ``how='cross'`` or an empty key gives every pair of rows.
+    ``how='cross'`` or an empty key gives every pair of rows. Hot keys are
+    split across tasks by adaptive execution (inner, left, right) or by
+    ``hot_rows`` salting (outer).
     """
     plan = resolve(left, right, on, how, mapping, suffixes)
     l_alias = {c: f"__l{i}" for i, c in enumerate(left.columns)}
     r_alias = {c: f"__r{i}" for i, c in enumerate(right.columns)}
-    lsel = left.select(*[F.col(c).alias(l_alias[c]) for c in left.columns])
-    rsel = right.select(*[F.col(c).alias(r_alias[c]) for c in right.columns])
+    # NaN keys are missing keys: they match like null
+    lsel = left.select(*[(_float_key(left, c) if c in plan.left_keys else F.col(c)).alias(l_alias[c])
+                         for c in left.columns])
+    rsel = right.select(*[(_float_key(right, c) if c in plan.right_keys else F.col(c)).alias(r_alias[c])
+                          for c in right.columns])
     kind = JOIN_KINDS[how]
     if not plan.left_keys:
         joined = lsel.crossJoin(rsel)
@@ -123,9 +184,13 @@ def merge(left: DataFrame, right: DataFrame, on: str | Sequence[str] | None,
         return _carry_meta(joined.select(*cols), left, right, plan)
     cond = None
     for lk, rk in zip(plan.left_keys, plan.right_keys):
-        c = _float_key(lsel, l_alias[lk]).eqNullSafe(_float_key(rsel, r_alias[rk]))
+        c = F.col(l_alias[lk]).eqNullSafe(F.col(r_alias[rk]))
         cond = c if cond is None else cond & c
-    joined = lsel.join(rsel, cond, kind)
+    if kind == "full" and not (lsel.isStreaming or rsel.isStreaming):
+        joined = _outer_join(lsel, rsel, [l_alias[k] for k in plan.left_keys],
+                             [r_alias[k] for k in plan.right_keys], hot_rows)
+    else:
+        joined = lsel.join(rsel, cond, kind)
     cols = []
     for c in left.columns:
         if c in plan.left_keys:

@@ -131,23 +131,34 @@ def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- type choices
 
+def _latest(rows: DataFrame, keys: list[str], time: str, tie: str) -> DataFrame:
+    """Per group, the row with the latest ``time``; equal times: smallest ``tie``.
+
+    Two partial aggregates and a join instead of a window over each group, so
+    a group holding a third of all rows is still split across tasks.
+    """
+    last = rows.groupBy(*keys).agg(F.max(time).alias("__t"), F.count(F.lit(1)).alias("__n"))
+    at_last = rows.join(last, keys).where(F.col(time) == F.col("__t"))
+    return at_last.groupBy(*keys).agg(F.min(tie).alias(tie), F.first("__t").alias(time),
+                                      F.first("__n").alias("__n"))
+
+
 def latest_choices(choices: DataFrame) -> DataFrame:
     """The choice in force per (file, column): latest time, then smallest type.
 
     Type text is trimmed and read ignoring case; Relational counts as String;
-    empty choices are ignored; other text is kept trimmed. The latest choice
-    is a per-group top-1 taken map-side before the shuffle.
+    empty choices are ignored; other text is kept trimmed. ``n_choices``
+    counts the non-empty choices of the pair.
     """
     t = F.trim(F.col("chosen_type"))
     low = F.lower(t)
     norm = (F.when(low == "numeric", "Numeric").when(low == "string", "String")
             .when(low == "nominal", "Nominal").when(low == "date", "Date")
             .when(low == "relational", "String").otherwise(t))
-    c = choices.select("file_id", "column_name", norm.alias("chosen_type"), "chosen_at").where(F.col("chosen_type") != "")
-    w = Window.partitionBy("file_id", "column_name")
-    first = Window.partitionBy("file_id", "column_name").orderBy(F.desc("chosen_at"), "chosen_type")
-    return (c.select("*", F.count(F.lit(1)).over(w).alias("n_choices"), F.row_number().over(first).alias("__r"))
-            .where(F.col("__r") == 1).drop("__r"))
+    c = choices.select("file_id", "column_name", norm.alias("chosen_type"), "chosen_at") \
+        .where(F.col("chosen_type") != "")
+    return _latest(c, ["file_id", "column_name"], "chosen_at", "chosen_type") \
+        .withColumnRenamed("__n", "n_choices")
 
 
 def latest_choice_rows(choices: DataFrame) -> DataFrame:
@@ -158,14 +169,12 @@ def latest_choice_rows(choices: DataFrame) -> DataFrame:
     anything else (empty text included) is Unknown. Equal latest times are
     broken by the smallest trimmed text, so runs repeat.
     """
-    t = F.trim(F.col("chosen_type"))
-    low = F.lower(t)
+    c = choices.select("file_id", "column_name", F.trim(F.col("chosen_type")).alias("__text"), "chosen_at")
+    low = F.lower(F.col("__text"))
     kind = (F.when(low == "numeric", "Numeric").when(low == "string", "String")
             .when(low == "nominal", "Nominal").when(low == "date", "Date").otherwise("Unknown"))
-    w = Window.partitionBy("file_id", "column_name").orderBy(F.desc("chosen_at"), t)
-    return (choices.select("file_id", "column_name", kind.alias("chosen_type"),
-                           F.row_number().over(w).alias("__r"))
-            .where(F.col("__r") == 1).drop("__r"))
+    return _latest(c, ["file_id", "column_name"], "chosen_at", "__text") \
+        .select("file_id", "column_name", kind.alias("chosen_type"))
 
 
 def type_choice_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,3 +396,19 @@ def merge_export(spark: SparkSession, folder: str) -> DataFrame:
     if not n == back_csv == back_arff:
         raise RuntimeError(f"export lost rows: {n} merged, {back_csv} CSV, {back_arff} ARFF")
     return merged
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement stating what type_choice_latest returns, over the same table.
+
+TYPE_CHOICE_LATEST_SQL = """
+WITH c AS (
+  SELECT file_id, column_name, chosen_at,
+         CASE lower(trim(chosen_type)) WHEN 'numeric' THEN 'Numeric' WHEN 'string' THEN 'String'
+              WHEN 'nominal' THEN 'Nominal' WHEN 'date' THEN 'Date' WHEN 'relational' THEN 'String'
+              ELSE trim(chosen_type) END AS chosen_type
+  FROM type_choices WHERE trim(chosen_type) <> ''),
+r AS (SELECT *, row_number() OVER (PARTITION BY file_id, column_name ORDER BY chosen_at DESC, chosen_type) AS k,
+             count(*) OVER (PARTITION BY file_id, column_name) AS n_choices FROM c)
+SELECT file_id, column_name, chosen_type, chosen_at, n_choices FROM r WHERE k = 1
+"""

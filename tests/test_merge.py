@@ -114,3 +114,21 @@ def test_key_candidates_compare_numbers_by_value(spark):
     assert set(rows) == {("id", "id"), ("t", "t")}
     assert rows[("id", "id")].shared == 1 and rows[("id", "id")].left_share == 0.5
     assert rows[("t", "t")].shared == 1 and rows[("t", "t")].right_distinct == 1
+
+
+def test_outer_merge_splits_hot_keys_without_changing_rows(spark):
+    # key 2 and the null key are hot on both sides, key 5 only on the left, key 6 only on the right
+    left_rows = [(2, f"l{i}") for i in range(40)] + [(None, f"n{i}") for i in range(12)] + \
+                [(5, f"f{i}") for i in range(9)] + [(1, "one"), (3, "three")]
+    right_rows = [(2, f"r{i}") for i in range(7)] + [(None, "rn")] + [(6, f"s{i}") for i in range(9)] + [(3, "t")]
+    left = spark.createDataFrame(left_rows, "k bigint, a string")
+    right = spark.createDataFrame(right_rows, "k bigint, b string")
+    got = M.merge(left, right, "k", "outer", hot_rows=3)
+    want = []
+    for lk, la in left_rows:
+        hits = [rb for rk, rb in right_rows if rk == lk]
+        want += [(lk, la, rb) for rb in hits] or [(lk, la, None)]
+    want += [(rk, None, rb) for rk, rb in right_rows if rk not in {k for k, _ in left_rows}]
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+    plain = M.merge(left, right, "k", "outer", hot_rows=10**9)
+    assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0

@@ -50,3 +50,10 @@ def test_merge_columns_follow_table_order(spark, tiny):
     assert df.columns[:3] == ["student_id", "name_base1", "age_base1"]
     assert df.columns[9:11] == ["name_base2", "age_base2"]
     assert dict(df.dtypes)["age_base2"] == "bigint"
+
+
+def test_type_choice_latest_matches_sql(spark, odd):
+    from semtab.plans import uploads as U
+
+    got = U.type_choice_latest(spark, odd).collect()
+    assert_same_rows(got, duck_rows(odd, U.TYPE_CHOICE_LATEST_SQL, ["type_choices"]))
