@@ -13,11 +13,12 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from semtab.functions import parse_number
 from semtab.operators import merge as M
+from semtab.operators.profile import rank_rows
 from semtab.session import state_dir, table_path
 from semtab.sources.csv_lines import column_types, load_csv_lines
 
@@ -68,9 +69,9 @@ def stream_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     _run(counts.writeStream.outputMode("complete").foreachBatch(_replace_by_batch(out))
          .option("checkpointLocation", os.path.join(base, "checkpoint"))
          .trigger(availableNow=True).start())
-    result = spark.read.parquet(out)
-    rank = F.row_number().over(Window.orderBy(F.desc("n"), F.col("course")))
-    return result.select("course", "n", rank.cast("int").alias("rank"))
+    result = spark.read.parquet(out).withColumn("__all", F.lit(0))
+    ranked = rank_rows(result, ["__all"], [F.desc("n"), F.col("course")])
+    return ranked.select("course", "n", F.col("rank").cast("int").alias("rank"))
 
 
 def stream_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -161,3 +161,17 @@ def test_exact_median_narrowing_matches_numpy(spark, values):
                                                              max_band_rows=50, buckets=20).collect()}
     assert got["a"] == pytest.approx(float(np.median(values)))
     assert got["b"] == pytest.approx(float(np.median([v * 2 for v in values[:999]])))
+
+
+@pytest.mark.parametrize("limit", [10**6, 7])
+def test_class_counts_rank_small_and_large_groups(spark, limit):
+    rng = np.random.default_rng(11)
+    rows = [("a", f"v{int(x)}") for x in rng.zipf(1.6, 400) if x < 60] + [("b", "z")] * 3 + [("b", None)]
+    long = spark.createDataFrame(rows, "column_name string, value string")
+    got = {(r.column_name, r.value): (r.n, r.rank) for r in P.class_counts(long, ["column_name"],
+                                                                          max_group_rows=limit).collect()}
+    df = pd.DataFrame(rows, columns=["c", "v"]).dropna()
+    counts = df.groupby(["c", "v"]).size().reset_index(name="n").sort_values(["c", "n", "v"],
+                                                                               ascending=[True, False, True])
+    counts["rank"] = counts.groupby("c").cumcount() + 1
+    assert got == {(r.c, r.v): (r.n, r.rank) for r in counts.itertuples()}
