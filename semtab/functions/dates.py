@@ -17,8 +17,8 @@ from semtab.functions.numbers import strip_blanks
 # Date formats tried when checking whether text can become a Date, in order.
 DATE_FORMATS = ["yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy", "MM/dd/yyyy"]
 
-# Shape of each format, with the capture groups in the order
-# (year, month, day, hour, minute, second) named by _PART_ORDER.
+# Shape of each format: a pattern and the date part each capture group holds
+# (y year, M month, d day, H hour, m minute, s second with fraction).
 _SHAPES = {
     "yyyy-MM-dd": (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$", ("y", "M", "d")),
     "yyyy-MM-dd HH:mm:ss": (

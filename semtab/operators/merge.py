@@ -308,3 +308,52 @@ def merge_check(left: DataFrame, right: DataFrame, left_indexed: DataFrame,
     return left.sparkSession.createDataFrame(
         data, "join_kind string, primary_unique bigint, secondary_unique bigint, sample_n bigint, "
               "common_in_sample bigint, estimated_rows bigint, common_keys_found boolean")
+
+
+def common_columns(left: DataFrame, right: DataFrame, mapping: Mapping[str, str] | None = None) -> list[str]:
+    """Names on both sides plus primary names that a mapping targets, sorted."""
+    return sorted((set(left.columns) & set(right.columns)) | set((mapping or {}).values()))
+
+
+def check_mapping(left_types: Mapping[str, str], right_types: Mapping[str, str],
+                  mapping: Mapping[str, str]) -> list[str]:
+    """Problems of a column mapping (secondary name -> primary name); empty when fine.
+
+    Both columns must exist and their semantic types must be compatible: equal,
+    or String with Nominal.
+    """
+    from semtab.schema import types_compatible
+
+    problems = []
+    for sec, prim in mapping.items():
+        if not sec or not prim:
+            problems.append("empty column name")
+        elif prim not in left_types:
+            problems.append(f"primary column {prim!r} missing")
+        elif sec not in right_types:
+            problems.append(f"secondary column {sec!r} missing")
+        elif not types_compatible(left_types[prim], right_types[sec]):
+            problems.append(f"{sec!r} ({right_types[sec]}) cannot map to {prim!r} ({left_types[prim]})")
+    return problems
+
+
+def merge_preview(left_indexed: DataFrame, right_indexed: DataFrame, on: str | Sequence[str] | None,
+                  how: str = "inner", mapping: Mapping[str, str] | None = None, rows: int = 100,
+                  shown: int = 10, index: str = "row_index") -> DataFrame:
+    """Merge of the first ``rows`` rows of each side, first ``shown`` rows as text.
+
+    Sides carry a row index (``rows.with_row_index``); merged rows are ordered
+    by the primary position, then the secondary one, and numbered from 1.
+    """
+    from pyspark.sql import Window
+
+    from semtab.functions import display_text
+
+    li = left_indexed.where(F.col(index) < rows).withColumnRenamed(index, "__lpos")
+    ri = right_indexed.where(F.col(index) < rows).withColumnRenamed(index, "__rpos")
+    merged = merge(li, ri, on, how, mapping)
+    keep = [c for c in merged.columns if c not in ("__lpos", "__rpos")]
+    top = merged.orderBy("__lpos", "__rpos").limit(shown)
+    order = Window.orderBy(F.col("__lpos").asc_nulls_last(), F.col("__rpos").asc_nulls_last())
+    return top.select(F.row_number().over(order).cast("int").alias("row_no"),
+                      *[display_text(F.col(c), merged.schema[c].dataType).alias(c) for c in keep])

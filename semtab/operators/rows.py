@@ -124,3 +124,15 @@ def examples(df: DataFrame, per_column: int = 5, max_len: int = 30, seed: int =
     w = Window.partitionBy("column_name").orderBy(order, "value")
     picked = vals.withColumn("__k", F.row_number().over(w)).where(F.col("__k") <= per_column)
     return picked.select("column_name", cut_label(F.col("value"), max_len).alias("example"))
+
+
+def describe_table(df: DataFrame, source: str = "", fmt: str = "", relation: str = "") -> DataFrame:
+    """Dataset info in one row: loaded, rows, columns, file, format, relation.
+
+    A table counts as loaded when it has at least one row and one column.
+    """
+    n = df.count()
+    cols = len(df.columns)
+    return df.sparkSession.createDataFrame(
+        [(n > 0 and cols > 0, n, cols, source, fmt, relation)],
+        "loaded boolean, n_rows bigint, n_columns int, source string, format string, relation string")

@@ -311,3 +311,45 @@ def approx_distinct(df: DataFrame, table_name: str | None = None, rsd: float = 0
     if table_name is not None:
         out = out.select(F.lit(table_name).alias("table_name"), "*")
     return out
+
+
+def validate_conversion(df: DataFrame, requests: Mapping[str, str],
+                        formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+    """Check requested type changes in one aggregation.
+
+    Rows: column_name, requested_type, valid, n_invalid. A missing column is
+    invalid; String and Nominal are always valid; Numeric needs every value
+    to be a number once commas become points (a numeric column already is);
+    Date needs one format to parse every value of a text column (a date
+    column already is; a numeric column is refused).
+    """
+    aggs, plan = [], []
+    for i, (c, t) in enumerate(requests.items()):
+        if c not in df.columns:
+            plan.append((c, t, "missing", None))
+            continue
+        dtype = df.schema[c].dataType
+        v = F.col(c)
+        if t == NUMERIC and isinstance(dtype, T.StringType):
+            aggs.append(F.count_if(v.isNotNull() & ~is_number(v, decimal_comma=True)).alias(f"__v{i}"))
+            plan.append((c, t, "count", f"__v{i}"))
+        elif t == DATE and isinstance(dtype, T.StringType):
+            fails = [F.count_if(v.isNotNull() & parse_date(v, f).isNull()) for f in formats]
+            aggs.append((F.least(*fails) if len(fails) > 1 else fails[0]).alias(f"__v{i}"))
+            plan.append((c, t, "count", f"__v{i}"))
+        elif t == DATE and storage_sem_type(dtype) == NUMERIC:
+            plan.append((c, t, "refused", None))
+        elif t == NUMERIC and storage_sem_type(dtype) == DATE:
+            plan.append((c, t, "refused", None))
+        else:
+            plan.append((c, t, "valid", None))
+    row = df.agg(*aggs).first() if aggs else None
+    out = []
+    for c, t, how, name in plan:
+        if how == "count":
+            bad = int(row[name])
+            out.append((c, t, bad == 0, bad))
+        else:
+            out.append((c, t, how == "valid", 0 if how == "valid" else None))
+    return df.sparkSession.createDataFrame(
+        out, "column_name string, requested_type string, valid boolean, n_invalid bigint")

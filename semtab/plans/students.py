@@ -84,14 +84,7 @@ def merge_check(spark: SparkSession, folder: str) -> DataFrame:
 def merge_preview(spark: SparkSession, folder: str, rows: int = 100, shown: int = 10) -> DataFrame:
     """Inner merge of the first 100 rows of each side, first ten rows as text."""
     left, right = _tables(spark, folder)
-    li = R.with_row_index(left, "__lpos").where(F.col("__lpos") < rows)
-    ri = R.with_row_index(right, "__rpos").where(F.col("__rpos") < rows)
-    merged = M.merge(li, ri, KEY, "inner")
-    keep = [c for c in merged.columns if c not in ("__lpos", "__rpos")]
-    top = merged.orderBy("__lpos", "__rpos").limit(shown)
-    order = Window.orderBy("__lpos", "__rpos")
-    return top.select(F.row_number().over(order).cast("int").alias("row_no"),
-                      *[display_text(F.col(c), merged.schema[c].dataType).alias(c) for c in keep])
+    return M.merge_preview(R.with_row_index(left), R.with_row_index(right), KEY, "inner", rows=rows, shown=shown)
 
 
 def merged_outcome_crosstab(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,28 +296,8 @@ def nominal_domain(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_report(spark: SparkSession, folder: str) -> DataFrame:
     """One profile row per column of both tables, written as a table and read back."""
-    parts = []
-    for name in (RECORDS, HABITS):
-        df = read_table(spark, folder, name)
-        info = TY.infer_types(df, name).select("table_name", "column_name", "sem_type", "position")
-        text = {c: F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")
-                if isinstance(df.schema[c].dataType, (T.TimestampType, T.TimestampNTZType))
-                else (nan_to_null(F.col(c)) if isinstance(df.schema[c].dataType, T.DoubleType)
-                      else F.col(c)).cast("string") for c in df.columns}
-        tp = P.text_profile(P.stack(df, df.columns, text), ["column_name"])
-        types = {r.column_name: r.sem_type for r in info.collect()}
-        num_cols = [c for c in df.columns if types[c] == NUMERIC]
-        if num_cols:
-            vals = {c: nan_to_null(F.col(c).cast("double")) for c in num_cols}
-            npf = P.numeric_profile(P.stack(df, num_cols, vals, value_name="x"), ["column_name"], "x") \
-                .select("column_name", "min", "max", "mean", "median", "std")
-        else:
-            npf = spark.createDataFrame([], "column_name string, min double, max double, mean double, "
-                                            "median double, std double")
-        parts.append(info.join(tp, "column_name").join(npf, "column_name", "left"))
-    out = parts[0].unionByName(parts[1]).select(
-        "table_name", "column_name", "sem_type", "n_values", "n_nulls", "n_unique",
-        "min", "max", "mean", "median", "std", "mode")
+    parts = [P.profile(read_table(spark, folder, name), name) for name in (RECORDS, HABITS)]
+    out = parts[0].unionByName(parts[1])
     path = new_run_dir(spark, "profile_report")
     out.write.parquet(path)
     return spark.read.parquet(path)

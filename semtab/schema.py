@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 SemType = Literal["Numeric", "String", "Nominal", "Date"]
@@ -91,7 +91,3 @@ def with_sem_types(df: DataFrame, types: dict[str, str],
             meta["domain"] = list(domains[name])
         df = df.withMetadata(name, meta)
     return df
-
-
-def col_with_meta(c: Column, name: str, meta: dict) -> Column:
-    return c.alias(name, metadata=meta)

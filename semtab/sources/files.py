@@ -211,3 +211,112 @@ def read_arff(spark: SparkSession, path: str, schema: T.StructType | None = None
     if with_quarantine:
         return result, checked.where(F.col("reason").isNotNull()).select("text", "reason")
     return result
+
+
+def _sample_lines(spark: SparkSession, path: str, chars: int = 8192) -> list[str]:
+    """The first lines of the first file under ``path``, up to ``chars`` characters.
+
+    A bounded read: only the leading lines of one file reach the driver.
+    """
+    text = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("f"))
+    first = text.agg(F.min("f")).first()[0]
+    if first is None:
+        return []
+    rows = text.where(F.col("f") == first).select("value").limit(chars + 1).collect()
+    out, used = [], 0
+    for r in rows:
+        used += len(r.value) + 1
+        if used > chars + 1:
+            break
+        out.append(r.value)
+    return out
+
+
+def detect_dialect(spark: SparkSession, path: str, sep: str | None = None,
+                   header: bool | None = None) -> tuple[str, bool, bool]:
+    """Delimiter, header flag and whether quoted cells span lines, for a CSV path.
+
+    The user's choices win; otherwise the rules of the line loader are run on
+    the first 8,192 characters of the first file.
+    """
+    import datetime as dt
+
+    from semtab.sources.csv_lines import dialects
+
+    lines = _sample_lines(spark, path)
+    files = spark.createDataFrame([(1, "sample.csv", dt.datetime(2000, 1, 1), sep, header)],
+                                  "file_id bigint, file_name string, uploaded_at timestamp, "
+                                  "sep_choice string, header_choice boolean")
+    rows = spark.createDataFrame([(1, i + 1, t.rstrip("\r").lstrip("﻿") if i == 0 else t.rstrip("\r"))
+                                  for i, t in enumerate(lines)], "file_id bigint, line_no bigint, text string")
+    d = dialects(files, rows).first()
+    multiline = sum(t.count('"') for t in lines) % 2 == 1 or any(t.count('"') % 2 for t in lines)
+    return (d.delimiter if d else ","), (d.has_header if d else True), multiline
+
+
+def load_csv(spark: SparkSession, path: str, sep: str | None = None, header: bool | None = None,
+             null_tokens: Sequence[str] | None = None) -> DataFrame:
+    """Load CSV files as a typed table.
+
+    The dialect comes from the user or the file's start (``detect_dialect``).
+    Cells are read as text, null tokens become null, and each column gets the
+    physical type a CSV reader infers without date parsing (bigint, double,
+    boolean or text), checked in one aggregation over all columns. Headerless
+    files get the names ``Coluna_0 ... Coluna_{n-1}``. Records that span
+    lines are read whole only when the sample shows quoted line breaks, so
+    ordinary files stay splittable. Semantic types are recorded in the schema.
+    """
+    from semtab.functions import CSV_NULL_TOKENS, is_boolean_text, is_integer_text, is_number, null_if_token
+    from semtab.operators.typing import typed
+
+    delim, has_header, multiline = detect_dialect(spark, path, sep, header)
+    reader = (spark.read.option("sep", delim).option("header", str(has_header).lower())
+              .option("quote", '"').option("escape", '"').option("multiLine", str(multiline).lower())
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+              .option("mode", "PERMISSIVE").option("nullValue", ""))
+    if multiline:
+        # the whole-record reader guesses the line end from the first line;
+        # fix it to LF and drop a CR left at the end of a line below
+        reader = reader.option("lineSep", "\n")
+    raw = reader.csv(path)
+    names = [c.rstrip("\r").lstrip("\ufeff") for c in raw.columns] if has_header \
+        else [f"Coluna_{i}" for i in range(len(raw.columns))]
+    last = raw.columns[-1] if raw.columns else None
+    raw = raw.select(*[(F.regexp_replace(F.col(f"`{c}`"), "\r$", "") if c == last else F.col(f"`{c}`")).alias(n)
+                       for c, n in zip(raw.columns, names)])
+    tokens = list(null_tokens or CSV_NULL_TOKENS)
+    cells = raw.select(*[null_if_token(F.col(f"`{c}`"), tokens).alias(c) for c in raw.columns])
+    checks = []
+    for i, c in enumerate(cells.columns):
+        v = F.col(f"`{c}`")
+        checks += [F.count(v).alias(f"n{i}"),
+                   F.count_if(v.isNotNull() & ~is_integer_text(v)).alias(f"i{i}"),
+                   F.count_if(v.isNotNull() & ~is_number(v)).alias(f"d{i}"),
+                   F.count_if(v.isNotNull() & ~is_boolean_text(v)).alias(f"b{i}")]
+    stats = cells.agg(*checks).first()
+    out = []
+    for i, c in enumerate(cells.columns):
+        v = F.col(f"`{c}`")
+        if stats[f"n{i}"] == 0 or stats[f"d{i}"] == 0 and stats[f"i{i}"] > 0:
+            out.append(F.trim(v).try_cast("double").alias(c))
+        elif stats[f"i{i}"] == 0:
+            out.append(F.trim(v).try_cast("bigint").alias(c))
+        elif stats[f"b{i}"] == 0:
+            out.append((F.lower(v) == "true").alias(c))
+        else:
+            out.append(v.alias(c))
+    return typed(cells.select(*out))
+
+
+def save(df: DataFrame, path: str, relation: str | None = None,
+         attributes: Sequence[ArffAttribute] | None = None) -> str:
+    """Save by extension: ``.csv`` writes CSV, anything else ARFF. Returns the format."""
+    if path.lower().rstrip("/").endswith(".csv"):
+        write_csv(df, path)
+        return "csv"
+    if attributes is None:
+        from semtab.operators.typing import semantic_types
+
+        attributes = arff_attributes(df, semantic_types(df))
+    write_arff(df, path, relation or "dataset", attributes)
+    return "arff"
