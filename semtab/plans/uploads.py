@@ -389,14 +389,36 @@ def merge_export(spark: SparkSession, folder: str) -> DataFrame:
     FS.write_csv(merged, csv_path)
     types = {f.name: storage_sem_type(f.dataType) or STRING for f in merged.schema.fields}
     FS.write_arff(merged, arff_path, "merged_dataset", FS.arff_attributes(merged, types))
-    n = merged.count()
-    back_csv = FS.read_csv(spark, csv_path, merged.schema).count()
-    back_arff = FS.read_arff(spark, arff_path, merged.schema).count()
-    if not n == back_csv == back_arff:
-        raise RuntimeError(f"export lost rows: {n} merged, {back_csv} CSV, {back_arff} ARFF")
+    want_csv = fingerprint(_blank_as_null(merged))
+    want_arff = fingerprint(_nan_as_null(merged))
+    got_csv = fingerprint(_blank_as_null(FS.read_csv(spark, csv_path, merged.schema)))
+    got_arff = fingerprint(_nan_as_null(FS.read_arff(spark, arff_path, merged.schema)))
+    if want_csv != got_csv or want_arff != got_arff:
+        raise RuntimeError(f"exports differ from the merge: CSV {got_csv} vs {want_csv}, "
+                           f"ARFF {got_arff} vs {want_arff}")
     return merged
 
 
+def fingerprint(df: DataFrame) -> tuple[int, int]:
+    """Row count and sum of 64-bit row hashes: equal for equal multisets of rows."""
+    r = df.agg(F.count(F.lit(1)).alias("n"),
+               F.coalesce(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")), F.lit(0)).alias("h")).first()
+    return int(r.n), int(r.h)
+
+
+def _blank_as_null(df: DataFrame) -> DataFrame:
+    """Empty text as null, as a CSV file stores both."""
+    return df.select(*[F.when(F.col(f.name) != "", F.col(f.name)).alias(f.name)
+                       if f.dataType.simpleString() == "string" else F.col(f.name) for f in df.schema.fields])
+
+
+def _nan_as_null(df: DataFrame) -> DataFrame:
+    """NaN as null, as an ARFF file stores both as ``?``."""
+    return df.select(*[F.when(~F.isnan(F.col(f.name)), F.col(f.name)).alias(f.name)
+                       if f.dataType.simpleString() in ("double", "float") else F.col(f.name)
+                       for f in df.schema.fields])
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statement stating what type_choice_latest returns, over the same table.
 

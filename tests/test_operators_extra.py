@@ -81,3 +81,12 @@ def test_describe_and_mapping_checks(spark):
     assert M.check_mapping(left_t, right_t, {"nope": "nome"})
     right = spark.createDataFrame([(1, "x")], "id bigint, u string")
     assert M.common_columns(df, right, {"u": "t"}) == ["id", "t"]
+
+
+def test_fingerprint_ignores_order_and_sees_changes(spark):
+    from semtab.plans.uploads import fingerprint
+
+    a = spark.createDataFrame([(1, "x"), (2, None), (2, None)], "k bigint, v string")
+    b = spark.createDataFrame([(2, None), (1, "x"), (2, None)], "k bigint, v string").repartition(3)
+    c = spark.createDataFrame([(1, "x"), (2, None), (2, "y")], "k bigint, v string")
+    assert fingerprint(a) == fingerprint(b) != fingerprint(c)
