@@ -129,23 +129,29 @@ def merged_table_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def stream_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_file_ingest(spark: SparkSession, folder: str, buckets: int = 64) -> DataFrame:
     """File lines, as they arrive, loaded into the typed CSV cell table.
 
-    Each micro-batch stores its lines under its batch id (a replay rewrites
-    the same folder), then reloads the files it touched from all stored
-    lines and writes their cells under the same batch id. The cell table is
-    the cells of each file from the latest batch that touched it, so repeated
-    lines, out-of-order lines and restarts give the same cells.
+    Each micro-batch stores its lines under its batch id, partitioned by a
+    hash bucket of the file (a replay rewrites the same folder). It then
+    reloads the files it touched from the stored lines of their buckets only
+    (partition pruning keeps the other buckets unread) and writes their cells
+    under the same batch id. The cell table holds, for every file, the cells
+    from the latest batch that touched it, so repeated lines, out-of-order
+    lines and restarts give the same cells.
     """
     base = _job_dir(spark, "stream_file_ingest", folder)
     lines_dir, cells_dir = os.path.join(base, "lines"), os.path.join(base, "cells")
     files = spark.read.parquet(table_path(folder, "source_files"))
+    bucket = F.pmod(F.xxhash64("file_id"), F.lit(buckets)).cast("int")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(lines_dir, f"batch={batch_id}"))
-        stored = spark.read.parquet(lines_dir).drop("batch")
+        batch.withColumn("file_bucket", bucket).write.mode("overwrite").partitionBy("file_bucket") \
+            .parquet(os.path.join(lines_dir, f"batch={batch_id}"))
         touched = batch.select("file_id").distinct()
+        hit = [r.b for r in touched.select(bucket.alias("b")).distinct().collect()]  # at most `buckets`
+        stored = spark.read.parquet(lines_dir).where(F.col("file_bucket").isin(hit)) \
+            .select("file_id", "line_no", "text")
         load = load_csv_lines(files.join(touched, "file_id", "left_semi"),
                               stored.join(touched, "file_id", "left_semi"))
         types = column_types(load.cells, load.records).select("file_id", "column_name", "sem_type")

@@ -100,3 +100,13 @@ def test_plans_stay_jvm_side_and_cartesian_free(spark, tiny):
     scan = S.merge_inner(spark, tiny).select("student_id", "course")._jdf.queryExecution() \
         .executedPlan().toString()
     assert "ReadSchema: struct<student_id:bigint,course:string>" in scan
+
+
+def test_streamed_file_ingest_equals_batch_load(spark, tiny):
+    from semtab.plans import uploads as U
+
+    batch = U.csv_ingest(spark, tiny)
+    streamed = J.stream_file_ingest(spark, tiny)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    again = J.stream_file_ingest(spark, tiny)
+    assert again.exceptAll(batch).count() == 0 and again.count() == batch.count()
