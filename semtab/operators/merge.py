@@ -133,8 +133,10 @@ def _outer_join(lsel: DataFrame, rsel: DataFrame, lk: list[str], rk: list[str],
     fields = [T.StructField(f"__h{i}", lsel.schema[k].dataType) for i, k in enumerate(lk)]
     fields += [T.StructField("__a", T.LongType()), T.StructField("__b", T.LongType()),
                T.StructField("__s", T.IntegerType())]
-    rows = [tuple(r[f"__h{i}"] for i in range(len(lk))) + (r["__a"], r["__b"], min(1024, -(-max(r["__a"], r["__b"]) // hot_rows)))
-            for r in hot]
+    rows = []
+    for r in hot:
+        salts = min(1024, -(-max(r["__a"], r["__b"]) // hot_rows))  # ceil(rows / hot_rows), at most 1024
+        rows.append(tuple(r[f"__h{i}"] for i in range(len(lk))) + (r["__a"], r["__b"], salts))
     # one row per hot key: at most (rows of both sides) / hot_rows rows
     hot_df = F.broadcast(spark.createDataFrame(rows, T.StructType(fields)))
     hk = [f"__h{i}" for i in range(len(lk))]

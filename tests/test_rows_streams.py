@@ -41,8 +41,8 @@ def test_page_delete_and_counts(spark):
     assert [r.row_index for r in R.page(ix, 99, 200).collect()] == list(range(200, 300))  # clamped
     kept = R.delete_rows(ix, [0, 5, 299, 10**12]).orderBy("row_index").collect()
     assert [r.row_index for r in kept] == list(range(297))
-    assert [r.id for r in kept][:5] == [r.id for r in ix.orderBy("row_index").collect()][1:6][:4] + \
-        [r.id for r in ix.orderBy("row_index").collect()][6:7]
+    before = [r.id for r in ix.orderBy("row_index").collect()]
+    assert [r.id for r in kept] == [v for i, v in enumerate(before) if i not in (0, 5, 299)]
     counts = spark.createDataFrame([("t", 0), ("u", 101)], "table_name string, n_rows bigint")
     rows = {(r.table_name, r.page_size): (r.total_pages, r.last_page_rows)
             for r in R.page_counts(counts).collect()}
