@@ -179,8 +179,10 @@ def read_arff(spark: SparkSession, path: str, schema: T.StructType | None = None
     """Read an ARFF folder or file; values cast to ``schema`` when given.
 
     Without a schema, Numeric attributes become doubles, Date attributes
-    timestamps and the rest text. Records that break the declaration are
-    left out (returned apart when ``with_quarantine``).
+    timestamps and the rest text. The declared types (and value lists of
+    Nominal attributes) are recorded in the schema metadata. Records that
+    break the declaration are left out (returned apart when
+    ``with_quarantine``).
     """
     relation, attrs = read_arff_header(spark, path)
     kinds = {"NUMERIC": NUMERIC, "DATE": DATE, "NOMINAL": NOMINAL, "STRING": STRING}
@@ -207,7 +209,10 @@ def read_arff(spark: SparkSession, path: str, schema: T.StructType | None = None
         if schema is not None and a.name in schema.fieldNames():
             out = out.cast(schema[a.name].dataType)
         cols.append(out.alias(a.name))
-    result = good.select(*cols)
+    from semtab.schema import with_sem_types
+
+    result = with_sem_types(good.select(*cols), {a.name: kinds[a.arff_type] for a in attrs},
+                            {a.name: a.domain for a in attrs if a.arff_type == "NOMINAL"})
     if with_quarantine:
         return result, checked.where(F.col("reason").isNotNull()).select("text", "reason")
     return result
