@@ -158,6 +158,46 @@ def _outer_join(lsel: DataFrame, rsel: DataFrame, lk: list[str], rk: list[str],
             .unionByName(only_r, allowMissingColumns=True))
 
 
+def _stream_static_join(lsel: DataFrame, rsel: DataFrame, lk: list[str], rk: list[str],
+                        hot_rows: int) -> DataFrame:
+    """Inner join of a stream with a static table, salting the static side's hot keys.
+
+    Micro-batches run without adaptive execution, so a key with many static
+    rows would meet its stream rows on one task. Static keys over
+    ``hot_rows`` rows (found from per-key counts) get their static rows
+    copied once per salt; each stream row of such a key takes one salt at
+    random, so every pair still meets exactly once.
+    """
+    stream_left = lsel.isStreaming
+    static, sk = (rsel, rk) if stream_left else (lsel, lk)
+    counts = key_counts(static, sk, "__n").where(F.col("__n") > hot_rows).collect()
+    plain = _null_safe(lk, rk)
+    if not counts:
+        return lsel.join(rsel, plain, "inner")
+    spark = static.sparkSession
+    fields = [T.StructField(f"__h{i}", static.schema[k].dataType) for i, k in enumerate(sk)]
+    fields.append(T.StructField("__s", T.IntegerType()))
+    rows = [tuple(r[f"__k{i}"] for i in range(len(sk))) + (min(1024, -(-r["__n"] // hot_rows)),)
+            for r in counts]
+    # one row per hot key: at most (static rows) / hot_rows rows
+    hot_df = F.broadcast(spark.createDataFrame(rows, T.StructType(fields)))
+    hk = [f"__h{i}" for i in range(len(sk))]
+
+    def tag(df: DataFrame, keys: list[str], copies: bool) -> DataFrame:
+        j = df.join(hot_df, _null_safe(keys, hk), "left").drop(*hk)
+        salt = (F.when(F.col("__s").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("__s") - 1))
+                if copies else
+                F.array(F.when(F.col("__s").isNull(), F.lit(0))
+                        .otherwise(F.floor(F.rand(29) * F.col("__s")).cast("int"))))
+        return j.select(*df.columns, F.explode(salt).alias("__salt_" + ("c" if copies else "r")))
+
+    lt = tag(lsel, lk, not stream_left)
+    rt = tag(rsel, rk, stream_left)
+    salt_l = "__salt_" + ("r" if stream_left else "c")
+    salt_r = "__salt_" + ("c" if stream_left else "r")
+    return lt.join(rt, plain & (F.col(salt_l) == F.col(salt_r)), "inner").drop(salt_l, salt_r)
+
+
 def merge(left: DataFrame, right: DataFrame, on: str | Sequence[str] | None,
           how: str = "inner", mapping: Mapping[str, str] | None = None,
           suffixes: tuple[str, str] = ("_base1", "_base2"), hot_rows: int = 5_000_000) -> DataFrame:
@@ -167,8 +207,9 @@ def merge(left: DataFrame, right: DataFrame, on: str | Sequence[str] | None,
     secondary columns, in table order. For a right merge the key comes from
     the secondary row; for an outer merge from the primary row when present.
     ``how='cross'`` or an empty key gives every pair of rows. Hot keys are
-    split across tasks by adaptive execution (inner, left, right) or by
-    ``hot_rows`` salting (outer).
+    split across tasks by adaptive execution (inner, left, right), or by
+    salting keys with more than ``hot_rows`` rows (full outer, and the static
+    side of a stream-static inner merge).
     """
     plan = resolve(left, right, on, how, mapping, suffixes)
     l_alias = {c: f"__l{i}" for i, c in enumerate(left.columns)}
@@ -188,9 +229,11 @@ def merge(left: DataFrame, right: DataFrame, on: str | Sequence[str] | None,
     for lk, rk in zip(plan.left_keys, plan.right_keys):
         c = F.col(l_alias[lk]).eqNullSafe(F.col(r_alias[rk]))
         cond = c if cond is None else cond & c
+    lk_a, rk_a = [l_alias[k] for k in plan.left_keys], [r_alias[k] for k in plan.right_keys]
     if kind == "full" and not (lsel.isStreaming or rsel.isStreaming):
-        joined = _outer_join(lsel, rsel, [l_alias[k] for k in plan.left_keys],
-                             [r_alias[k] for k in plan.right_keys], hot_rows)
+        joined = _outer_join(lsel, rsel, lk_a, rk_a, hot_rows)
+    elif kind == "inner" and lsel.isStreaming != rsel.isStreaming:
+        joined = _stream_static_join(lsel, rsel, lk_a, rk_a, hot_rows)
     else:
         joined = lsel.join(rsel, cond, kind)
     cols = []

@@ -92,18 +92,18 @@ def stream_profile(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("sum_hours") / F.col("n_hours")).alias("mean_hours"))
 
 
-def stream_enrich_habits(spark: SparkSession, folder: str) -> DataFrame:
+def stream_enrich_habits(spark: SparkSession, folder: str, hot_rows: int = 5_000_000) -> DataFrame:
     """study_habits rows, as they arrive, merged with student_records on student_id.
 
     A stream-static join: each micro-batch of habits is joined to the records
-    table; the enriched rows go to a file sink whose log makes a replayed
-    batch a no-op.
+    table, with record keys over ``hot_rows`` rows salted across tasks; the
+    enriched rows go to a file sink whose log makes a replayed batch a no-op.
     """
     base = _job_dir(spark, "stream_enrich_habits", folder)
     out = os.path.join(base, "enriched")
     records = spark.read.parquet(table_path(folder, "student_records"))
     habits = read_stream(spark, folder, "study_habits")
-    enriched = M.merge(records, habits, "student_id", "inner")
+    enriched = M.merge(records, habits, "student_id", "inner", hot_rows=hot_rows)
     _run(enriched.writeStream.format("parquet").option("path", out)
          .option("checkpointLocation", os.path.join(base, "checkpoint"))
          .trigger(availableNow=True).start())

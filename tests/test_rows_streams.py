@@ -110,3 +110,16 @@ def test_streamed_file_ingest_equals_batch_load(spark, tiny):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     again = J.stream_file_ingest(spark, tiny)
     assert again.exceptAll(batch).count() == 0 and again.count() == batch.count()
+
+
+def test_stream_enrichment_with_hot_keys_equals_batch(spark, tiny):
+    """Every record key counts as hot here, so all of them are salted."""
+    batch = S.merge_inner(spark, tiny)
+    records = spark.read.parquet(os.path.join(tiny, "student_records.parquet"))
+    habits = J.read_stream(spark, tiny, "study_habits")
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "o")
+    q = (M.merge(records, habits, "student_id", "inner", hot_rows=1).writeStream.format("parquet")
+         .option("path", out).option("checkpointLocation", out + "-ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(out)
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
