@@ -198,9 +198,56 @@ def _stream_static_join(lsel: DataFrame, rsel: DataFrame, lk: list[str], rk: lis
     return lt.join(rt, plain & (F.col(salt_l) == F.col(salt_r)), "inner").drop(salt_l, salt_r)
 
 
+def hot_keys(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str],
+             hot_rows: int) -> DataFrame:
+    """Keys with more than ``hot_rows`` rows on either side, with both counts and a salt count.
+
+    Built from per-key counts; the result has at most (rows of both sides) /
+    ``hot_rows`` rows. Columns: ``__h0..``, ``__a``, ``__b``, ``__s``.
+    """
+    a = key_counts(left, left_keys, "__a")
+    b = key_counts(right, right_keys, "__b").select(
+        *[F.col(f"__k{i}").alias(f"__m{i}") for i in range(len(right_keys))], "__b")
+    n = len(left_keys)
+    j = a.join(b, _null_safe([f"__k{i}" for i in range(n)], [f"__m{i}" for i in range(n)]), "full")
+    big = F.greatest(F.coalesce("__a", F.lit(0)), F.coalesce("__b", F.lit(0)))
+    return j.where(big > hot_rows).select(
+        *[F.coalesce(F.col(f"__k{i}"), F.col(f"__m{i}")).alias(f"__h{i}") for i in range(n)],
+        F.coalesce("__a", F.lit(0)).alias("__a"), F.coalesce("__b", F.lit(0)).alias("__b"),
+        F.least(F.lit(1024), F.ceil(big / F.lit(hot_rows))).cast("int").alias("__s"))
+
+
+def salted_join(lsel: DataFrame, rsel: DataFrame, lk: list[str], rk: list[str], hot: DataFrame,
+                how: str = "inner") -> DataFrame:
+    """Inner join where the keys listed in ``hot`` are spread over ``__s`` salts.
+
+    For each hot key the side with more rows takes one salt per row at
+    random and the other side's rows are copied once per salt, so every pair
+    meets exactly once; other keys keep salt 0. Works for batch and streaming
+    inputs, as long as ``hot`` stays the same for the life of a stream.
+    """
+    hk = [c for c in hot.columns if c.startswith("__h")]
+    table = F.broadcast(hot)
+
+    def tag(df: DataFrame, keys: list[str], mine: str, other: str, name: str) -> DataFrame:
+        j = df.join(table, _null_safe(keys, hk), "left")
+        hot_here = F.col("__s").isNotNull()
+        salted = hot_here & (F.col(mine) >= F.col(other)) if mine == "__a" else hot_here & (F.col(mine) > F.col(other))
+        salt = (F.when(~hot_here, F.array(F.lit(0)))
+                .when(salted, F.array(F.floor(F.rand(31) * F.col("__s")).cast("int")))
+                .otherwise(F.sequence(F.lit(0), F.col("__s") - 1)))
+        return j.select(*df.columns, F.explode(salt).alias(name))
+
+    lt = tag(lsel, lk, "__a", "__b", "__salt_l")
+    rt = tag(rsel, rk, "__b", "__a", "__salt_r")
+    return lt.join(rt, _null_safe(lk, rk) & (F.col("__salt_l") == F.col("__salt_r")), how) \
+        .drop("__salt_l", "__salt_r")
+
+
 def merge(left: DataFrame, right: DataFrame, on: str | Sequence[str] | None,
           how: str = "inner", mapping: Mapping[str, str] | None = None,
-          suffixes: tuple[str, str] = ("_base1", "_base2"), hot_rows: int = 5_000_000) -> DataFrame:
+          suffixes: tuple[str, str] = ("_base1", "_base2"), hot_rows: int = 5_000_000,
+          hot: DataFrame | None = None) -> DataFrame:
     """Merge ``left`` (primary) with ``right`` (secondary).
 
     Output columns: the keys, the other primary columns, then the other
@@ -209,7 +256,8 @@ def merge(left: DataFrame, right: DataFrame, on: str | Sequence[str] | None,
     ``how='cross'`` or an empty key gives every pair of rows. Hot keys are
     split across tasks by adaptive execution (inner, left, right), or by
     salting keys with more than ``hot_rows`` rows (full outer, and the static
-    side of a stream-static inner merge).
+    side of a stream-static inner merge). ``hot`` gives a fixed hot-key table
+    (from ``hot_keys``) for an inner merge of two streams.
     """
     plan = resolve(left, right, on, how, mapping, suffixes)
     l_alias = {c: f"__l{i}" for i, c in enumerate(left.columns)}
@@ -232,6 +280,8 @@ def merge(left: DataFrame, right: DataFrame, on: str | Sequence[str] | None,
     lk_a, rk_a = [l_alias[k] for k in plan.left_keys], [r_alias[k] for k in plan.right_keys]
     if kind == "full" and not (lsel.isStreaming or rsel.isStreaming):
         joined = _outer_join(lsel, rsel, lk_a, rk_a, hot_rows)
+    elif kind == "inner" and hot is not None:
+        joined = salted_join(lsel, rsel, lk_a, rk_a, hot)
     elif kind == "inner" and lsel.isStreaming != rsel.isStreaming:
         joined = _stream_static_join(lsel, rsel, lk_a, rk_a, hot_rows)
     else:

@@ -18,23 +18,25 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+_LOCAL_WORK: dict[int, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and stored results.
 
     Taken from ``spark.checkpoint.dir`` as the cluster sets it. Only a local
     session without that setting gets a fresh folder of its own under the
-    system temp folder; a cluster session without it is refused, since a
-    machine-local folder would be lost with its executor.
+    system temp folder (one per Spark context); a cluster session without it
+    is refused, since a machine-local folder would be lost with its executor.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if not conf_dir:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        conf_dir = tempfile.mkdtemp(prefix="semtab-")
-        spark.conf.set("spark.checkpoint.dir", conf_dir)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(conf_dir)
+        conf_dir = _LOCAL_WORK.setdefault(id(sc), tempfile.mkdtemp(prefix="semtab-"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(conf_dir)
     return conf_dir
 
 

@@ -14,6 +14,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from semtab.functions import parse_number
@@ -41,10 +42,15 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
             .parquet(stream_path(path)))
 
 
+# Version of the state layout: a job whose stored state or outputs change
+# shape gets a new folder instead of resuming from an incompatible one.
+STATE_LAYOUT = 2
+
+
 def _job_dir(spark: SparkSession, job: str, folder: str) -> str:
     """Stable folder of one job over one input folder: checkpoint and outputs."""
     tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:10]
-    return state_dir(spark, f"{job}-{tag}")
+    return state_dir(spark, f"{job}-v{STATE_LAYOUT}-{tag}")
 
 
 def _run(query) -> None:
@@ -110,19 +116,32 @@ def stream_enrich_habits(spark: SparkSession, folder: str, hot_rows: int = 5_000
     return spark.read.parquet(out)
 
 
-def merged_table_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def merged_table_refresh(spark: SparkSession, folder: str, hot_rows: int = 5_000_000,
+                         state: str | None = None) -> DataFrame:
     """A stored inner merge of the student tables, kept current as rows are added.
 
     Both tables are streams; a stream-stream join keeps each side's rows in
     its state store, so a new row on either side meets every stored row of
     the other, and only new input is processed per run. The merged rows are
-    appended to a file sink; a run without new rows adds nothing.
+    appended to a file sink; a run without new rows adds nothing. Keys with
+    more than ``hot_rows`` rows when the job first runs are salted across
+    state partitions; that key list is stored beside the checkpoint and
+    reused on every later run, so the state stays consistent. ``state``
+    names the job's folder; by default one below the work folder.
     """
-    base = _job_dir(spark, "merged_table_refresh", folder)
-    out = os.path.join(base, "merged")
+    base = state or _job_dir(spark, "merged_table_refresh", folder)
+    out, hot_path = os.path.join(base, "merged"), os.path.join(base, "hot_keys")
+    try:
+        hot = spark.read.parquet(hot_path)
+    except AnalysisException:
+        # first run: fix the hot keys for the life of this job's state
+        records = spark.read.parquet(table_path(folder, "student_records"))
+        habits = spark.read.parquet(table_path(folder, "study_habits"))
+        M.hot_keys(records, habits, ["student_id"], ["student_id"], hot_rows).write.parquet(hot_path)
+        hot = spark.read.parquet(hot_path)
     left = read_stream(spark, folder, "student_records")
     right = read_stream(spark, folder, "study_habits")
-    merged = M.merge(left, right, "student_id", "inner")
+    merged = M.merge(left, right, "student_id", "inner", hot=hot)
     _run(merged.writeStream.format("parquet").option("path", out)
          .option("checkpointLocation", os.path.join(base, "checkpoint"))
          .trigger(availableNow=True).start())

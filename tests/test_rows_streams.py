@@ -123,3 +123,12 @@ def test_stream_enrichment_with_hot_keys_equals_batch(spark, tiny):
     q.awaitTermination()
     got = spark.read.parquet(out)
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+
+
+def test_stream_refresh_with_all_keys_hot_equals_batch(spark, tiny):
+    """A fresh state folder and a threshold of one row: every key is salted."""
+    batch = S.merge_inner(spark, tiny)
+    state = os.path.join(tempfile.mkdtemp(prefix="run-"), "refresh")
+    got = J.merged_table_refresh(spark, tiny, hot_rows=1, state=state)
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+    assert J.merged_table_refresh(spark, tiny, hot_rows=1, state=state).count() == batch.count()
