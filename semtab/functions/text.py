@@ -51,15 +51,18 @@ def two_decimals(v: Column) -> Column:
 def display_text(c: Column, dtype: T.DataType) -> Column:
     """A cell as display text; null becomes empty text.
 
-    Whole doubles keep their '.0' in plain decimal form; timestamps print
-    their fraction of a second only when it is not zero.
+    Doubles print their shortest round-trip digits (plain notation between
+    1e-4 and 1e16, whole values with '.0', NaN as NaN); timestamps print their
+    fraction of a second only when it is not zero.
     """
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         x = c.cast("double")
-        plain = F.when(F.isnan(x), F.lit("NaN")).when(
-            (x == F.floor(x)) & (F.abs(x) >= 1e7) & (F.abs(x) < 1e16),
-            F.format_string("%.1f", x)).otherwise(x.cast("string"))
-        text = plain
+        # shortest digits in plain notation for 1e-4 <= |x| < 1e16, as a decimal
+        # cast keeps them; trailing zeros go, a whole value keeps ".0"
+        digits = F.regexp_replace(x.cast("decimal(38,22)").cast("string"), "0+$", "")
+        plain = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
+        in_range = (F.abs(x) >= 1e-4) & (F.abs(x) < 1e16)
+        text = F.when(F.isnan(x), F.lit("NaN")).when(in_range, plain).otherwise(x.cast("string"))
     else:
         text = c.cast("string")
     return F.coalesce(text, F.lit(""))

@@ -56,6 +56,9 @@ def test_display_text(spark):
     got = [tuple(r) for r in R.to_display(df).orderBy("a").collect()]
     assert got == [("1", "19.0", "NaN", "2020-01-02 03:04:05.12", ""),
                    ("2", "12345678.0", "0.5", "2020-01-02 00:00:00", "x")]
+    values = [0.1 + 0.2, 123456789.123, -2.5, 1e15 + 0.5, 0.00012345678901234567, 0.0, 7.0]
+    nums = spark.createDataFrame([(v,) for v in values], "x double")
+    assert [r.x for r in R.to_display(nums).collect()] == [repr(v) for v in values]
 
 
 def test_examples_repeat_and_come_from_the_column(spark):
