@@ -437,8 +437,9 @@ def merge_preview(left_indexed: DataFrame, right_indexed: DataFrame, on: str | S
                   shown: int = 10, index: str = "row_index") -> DataFrame:
     """Merge of the first ``rows`` rows of each side, first ``shown`` rows as text.
 
-    Sides carry a row index (``rows.with_row_index``); merged rows are ordered
-    by the primary position, then the secondary one, and numbered from 1.
+    Sides carry a row index (``rows.with_row_index`` or
+    ``rows.head_by_position``); merged rows are ordered by the primary
+    position, then the secondary one, and numbered from 1.
     """
     from pyspark.sql import Window
 

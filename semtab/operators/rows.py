@@ -39,6 +39,32 @@ def with_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
             .select((F.col("__file_offset") + F.col(_POS)).alias(name), *cols))
 
 
+def head_by_position(df: DataFrame, n: int, name: str = "row_index") -> DataFrame:
+    """The first ``n`` rows in stored order, with their row index, reading few files.
+
+    Per-file row counts (one row per file) locate the files that hold the
+    first ``n`` rows; only those files are scanned, by a filter on the file
+    path that Spark applies when listing files.
+    """
+    cols = df.columns
+    located = df.select("*", F.col("_metadata.file_path").alias(_FILE),
+                        F.col("_metadata.row_index").alias(_POS))
+    counts = located.groupBy(_FILE).agg(F.count(F.lit(1)).alias("__n")).orderBy(_FILE).collect()
+    picked, offset = [], 0
+    for r in counts:
+        if offset >= n:
+            break
+        picked.append((r[_FILE], offset))
+        offset += r["__n"]
+    if not picked:
+        return df.limit(0).select(F.lit(0).cast("bigint").alias(name), *cols)
+    offsets = df.sparkSession.createDataFrame(picked, f"{_FILE} string, __off bigint")
+    # at most n files, built from collected counts
+    sub = located.where(F.col(_FILE).isin([p for p, _ in picked])).join(F.broadcast(offsets), _FILE)
+    index = (F.col("__off") + F.col(_POS)).alias(name)
+    return sub.select(index, *cols).where(F.col(name) < n)
+
+
 def page_count(n_rows: int, size: int) -> int:
     """Number of pages of ``size`` rows; at least one."""
     if size < 1:

@@ -84,7 +84,8 @@ def merge_check(spark: SparkSession, folder: str) -> DataFrame:
 def merge_preview(spark: SparkSession, folder: str, rows: int = 100, shown: int = 10) -> DataFrame:
     """Inner merge of the first 100 rows of each side, first ten rows as text."""
     left, right = _tables(spark, folder)
-    return M.merge_preview(R.with_row_index(left), R.with_row_index(right), KEY, "inner", rows=rows, shown=shown)
+    return M.merge_preview(R.head_by_position(left, rows), R.head_by_position(right, rows), KEY, "inner",
+                           rows=rows, shown=shown)
 
 
 def merged_outcome_crosstab(spark: SparkSession, folder: str) -> DataFrame:

@@ -135,3 +135,12 @@ def test_stream_refresh_with_all_keys_hot_equals_batch(spark, tiny):
     got = J.merged_table_refresh(spark, tiny, hot_rows=1, state=state)
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
     assert J.merged_table_refresh(spark, tiny, hot_rows=1, state=state).count() == batch.count()
+
+
+def test_head_by_position_equals_first_rows_of_the_index(spark):
+    path = _multi_file_table(spark)
+    df = spark.read.parquet(path)
+    for n in (0, 1, 59, 60, 61, 300, 1000):
+        head = sorted((r.row_index, r.id) for r in R.head_by_position(df, n).collect())
+        full = sorted((r.row_index, r.id) for r in R.with_row_index(df).where(F.col("row_index") < n).collect())
+        assert head == full, n
