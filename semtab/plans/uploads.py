@@ -62,6 +62,26 @@ def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
                  os.path.join(out, "cells"))
 
 
+def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV records that were not loaded: file, first line, record number and reason.
+
+    Reasons: an unclosed quote (the record runs to the end of its file) or
+    more cells than the file has columns.
+    """
+    files, lines = _catalogue(spark, folder)
+    return load_csv_lines(files, lines).quarantine.select("file_id", "line_no", "record_no", "reason")
+
+
+def arff_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """ARFF records that were not loaded: file, line, record number and reason.
+
+    Reasons: a sparse record, bad quoting, a cell count unlike the attribute
+    count, or a value that breaks its declared type or value list.
+    """
+    files, lines = _catalogue(spark, folder)
+    return load_arff_lines(files, lines).quarantine.select("file_id", "line_no", "record_no", "reason")
+
+
 def infer_physical(spark: SparkSession, folder: str) -> DataFrame:
     """Physical type of every column of every loaded CSV file."""
     files, lines = _catalogue(spark, folder)

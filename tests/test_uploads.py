@@ -168,3 +168,14 @@ def _date_ok(v: str, fmt: str | None) -> bool:
         return True
     except ValueError:
         return False
+
+
+def test_quarantined_records_are_not_loaded(spark, odd):
+    csv_q = {(r.file_id, r.record_no) for r in U.csv_quarantine(spark, odd).collect()}
+    csv_ok = {(r.file_id, r.record_no) for r in U.csv_ingest(spark, odd).select("file_id", "record_no").collect()}
+    assert csv_q and not csv_q & csv_ok
+    arff_q = U.arff_quarantine(spark, odd).collect()
+    arff_ok = {(r.file_id, r.record_no) for r in U.arff_ingest(spark, odd).select("file_id", "record_no").collect()}
+    assert arff_q and not {(r.file_id, r.record_no) for r in arff_q} & arff_ok
+    assert {r.reason for r in arff_q} <= {"sparse record", "bad quoting", "cell count differs from attributes",
+                                          "value breaks its declaration", "no attributes"}
