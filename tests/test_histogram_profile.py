@@ -154,12 +154,13 @@ def test_approx_distinct_exact_for_small_columns(spark):
     [7.0] * 500 + [1.0, 2.0],
 ])
 def test_exact_median_narrowing_matches_numpy(spark, values):
-    long = spark.createDataFrame([("a", float(v)) for v in values] + [("b", float(v) * 2) for v in values[:999]],
-                                 "column_name string, x double")
+    long = spark.createDataFrame([("a", float(v)) for v in values] + [("b", float(v) * 2) for v in values[:999]]
+                                 + [("c", float(v)) for v in values[:9]], "column_name string, x double")
     got = {r.column_name: r.median for r in P.exact_median(long, ["column_name"], "x",
                                                              max_band_rows=50, buckets=20).collect()}
     assert got["a"] == pytest.approx(float(np.median(values)))
     assert got["b"] == pytest.approx(float(np.median([v * 2 for v in values[:999]])))
+    assert got["c"] == pytest.approx(float(np.median(values[:9])))  # small group, solved directly
 
 
 @pytest.mark.parametrize("limit", [10**6, 7])
