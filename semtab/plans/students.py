@@ -10,9 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from semtab.functions import display_text, nan_to_null, parse_number
+from semtab.functions import nan_to_null, parse_number
 from semtab.operators import histogram as H
 from semtab.operators import keys as K
 from semtab.operators import merge as M
