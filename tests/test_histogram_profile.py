@@ -175,3 +175,19 @@ def test_class_counts_rank_small_and_large_groups(spark, limit):
                                                                                ascending=[True, False, True])
     counts["rank"] = counts.groupby("c").cumcount() + 1
     assert got == {(r.c, r.v): (r.n, r.rank) for r in counts.itertuples()}
+
+
+def test_empty_single_row_and_all_null_tables(spark):
+    empty = spark.createDataFrame([], "x double, s string")
+    info = {r.column_name: (r.sem_type, r.n_unique, r.n_total) for r in TY.infer_types(empty).collect()}
+    assert info == {"x": ("Numeric", 0, 0), "s": ("String", 0, 0)}
+    assert H.histogram(empty, "x", 10, "left").count() == 0
+    prof = {r.column_name: r for r in P.profile(empty).collect()}
+    assert prof["x"].n_values == 0 and prof["x"].median is None and prof["s"].mode is None
+
+    one = spark.createDataFrame([(4.0, None)], "x double, s string")
+    prof = {r.column_name: r for r in P.profile(one).collect()}
+    assert (prof["x"].min, prof["x"].median, prof["x"].std) == (4.0, 4.0, None)
+    assert (prof["s"].sem_type, prof["s"].n_nulls, prof["s"].n_unique) == ("Nominal", 1, 0)
+    h = H.histogram(one, "x", 2, "left").orderBy("bin").collect()
+    assert [(r.lower, r.upper, r.n) for r in h] == [(3.5, 4.0, 0), (4.0, 4.5, 1)]
