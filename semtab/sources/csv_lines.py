@@ -207,7 +207,7 @@ class CsvLoad:
 def load_csv_lines(files: DataFrame, lines: DataFrame) -> CsvLoad:
     """Load every CSV file of the catalogue from its stored lines."""
     clean = materialize(file_lines_of(files, lines, ".csv"))
-    dialect = materialize(dialects(files, clean))
+    dialect = dialects(files, clean)
     with_d = clean.join(dialect, "file_id")
     scanned = materialize(
         two_state_scan(_transitions(with_d), "file_id", "line_no", "f0", "f1", counted="starts"))
