@@ -176,3 +176,17 @@ def test_typed_arff_export_attributes(spark, folder):
         else:
             want = (i, "STRING", [])
         assert got[c] == want, c
+
+
+def test_round_trip_laws(spark, folder):
+    from pyspark.sql import functions as F
+
+    habits = spark.read.parquet(os.path.join(folder, "study_habits.parquet"))
+    habits = habits.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c)
+                             for c, t in habits.dtypes])
+    back = U.csv_roundtrip(spark, folder)
+    assert back.exceptAll(habits).count() == 0 and habits.exceptAll(back).count() == 0
+    records = spark.read.parquet(os.path.join(folder, "student_records.parquet"))
+    records = records.withColumn("age", F.when(~F.isnan("age"), F.col("age")))
+    back = U.arff_roundtrip(spark, folder)
+    assert back.exceptAll(records).count() == 0 and records.exceptAll(back).count() == 0
