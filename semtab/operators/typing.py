@@ -291,65 +291,35 @@ def approx_distinct(df: DataFrame, table_name: str | None = None, rsd: float = 0
                     exact_below: int = 100) -> DataFrame:
     """Approximate distinct counts of every column, exact for small ones.
 
-    One pass computes HyperLogLog++ sketches (relative error ``rsd``) for all
-    columns. Columns whose estimate is under ``exact_below`` get an exact count
-    in a second pass; their values are few, so that pass is cheap.
+    All columns are stacked into one (column, value) long form and a
+    HyperLogLog++ sketch (relative error ``rsd``) is kept per column: one
+    narrow sketch per group aggregates far faster than one wide row holding
+    every column's sketch. Values are compared in a text form that is
+    one-to-one with the value (NaN as null, -0.0 as 0.0). Columns whose
+    estimate is under ``exact_below`` get an exact count in a second pass;
+    their values are few, so that pass is cheap.
     """
     cols = df.columns
-    row = df.agg(F.count(F.lit(1)).alias("__n"),
-                 *[F.approx_count_distinct(comparable(df, c), rsd).alias(f"__a{i}")
-                   for i, c in enumerate(cols)]).first()
-    approx = {c: row[f"__a{i}"] for i, c in enumerate(cols)}
-    small = [c for c in cols if approx[c] < exact_below]
+
+    def text(c: str):
+        v = comparable(df, c)
+        if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+            v = F.when(v == 0, F.lit(0.0)).otherwise(v)
+        return v.cast("string")
+
+    items = [F.struct(F.lit(i).alias("i"), text(c).alias("v")) for i, c in enumerate(cols)]
+    long = df.select(F.explode(F.array(*items)).alias("kv")).select("kv.i", "kv.v")
+    approx = {cols[r.i]: r.n for r in long.groupBy("i").agg(
+        F.approx_count_distinct("v", rsd).alias("n")).collect()}
+    n_total = df.count()
+    small = [c for c in cols if approx.get(c, 0) < exact_below]
     if small:
         ex = df.agg(*[F.count_distinct(comparable(df, c)).alias(c) for c in small]).first()
         for c in small:
             approx[c] = ex[c]
-    rows = [(c, int(approx[c]), int(row["__n"])) for c in cols]
+    rows = [(c, int(approx.get(c, 0)), int(n_total)) for c in cols]
     out = df.sparkSession.createDataFrame(
         rows, "column_name string, approx_unique bigint, n_total bigint")
     if table_name is not None:
         out = out.select(F.lit(table_name).alias("table_name"), "*")
     return out
-
-
-def validate_conversion(df: DataFrame, requests: Mapping[str, str],
-                        formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
-    """Check requested type changes in one aggregation.
-
-    Rows: column_name, requested_type, valid, n_invalid. A missing column is
-    invalid; String and Nominal are always valid; Numeric needs every value
-    to be a number once commas become points (a numeric column already is);
-    Date needs one format to parse every value of a text column (a date
-    column already is; a numeric column is refused).
-    """
-    aggs, plan = [], []
-    for i, (c, t) in enumerate(requests.items()):
-        if c not in df.columns:
-            plan.append((c, t, "missing", None))
-            continue
-        dtype = df.schema[c].dataType
-        v = F.col(c)
-        if t == NUMERIC and isinstance(dtype, T.StringType):
-            aggs.append(F.count_if(v.isNotNull() & ~is_number(v, decimal_comma=True)).alias(f"__v{i}"))
-            plan.append((c, t, "count", f"__v{i}"))
-        elif t == DATE and isinstance(dtype, T.StringType):
-            fails = [F.count_if(v.isNotNull() & parse_date(v, f).isNull()) for f in formats]
-            aggs.append((F.least(*fails) if len(fails) > 1 else fails[0]).alias(f"__v{i}"))
-            plan.append((c, t, "count", f"__v{i}"))
-        elif t == DATE and storage_sem_type(dtype) == NUMERIC:
-            plan.append((c, t, "refused", None))
-        elif t == NUMERIC and storage_sem_type(dtype) == DATE:
-            plan.append((c, t, "refused", None))
-        else:
-            plan.append((c, t, "valid", None))
-    row = df.agg(*aggs).first() if aggs else None
-    out = []
-    for c, t, how, name in plan:
-        if how == "count":
-            bad = int(row[name])
-            out.append((c, t, bad == 0, bad))
-        else:
-            out.append((c, t, how == "valid", 0 if how == "valid" else None))
-    return df.sparkSession.createDataFrame(
-        out, "column_name string, requested_type string, valid boolean, n_invalid bigint")
