@@ -120,40 +120,22 @@ def _outer_join(lsel: DataFrame, rsel: DataFrame, lk: list[str], rk: list[str],
     so every pair still meets once); keys present on one side only pass
     through unmatched. Other keys take the plain full outer join.
     """
-    spark = lsel.sparkSession
-    a = key_counts(lsel, lk, "__a")
-    b = key_counts(rsel, rk, "__b").select(*[F.col(f"__k{i}").alias(f"__m{i}") for i in range(len(rk))], "__b")
-    counts = a.join(b, _null_safe([f"__k{i}" for i in range(len(lk))], [f"__m{i}" for i in range(len(rk))]), "full")
-    hot = counts.where(F.greatest(F.coalesce("__a", F.lit(0)), F.coalesce("__b", F.lit(0))) > hot_rows) \
-        .select(*[F.coalesce(F.col(f"__k{i}"), F.col(f"__m{i}")).alias(f"__h{i}") for i in range(len(lk))],
-                F.coalesce("__a", F.lit(0)).alias("__a"), F.coalesce("__b", F.lit(0)).alias("__b")).collect()
     plain = _null_safe(lk, rk)
-    if not hot:
+    found = hot_keys(lsel, rsel, lk, rk, hot_rows)
+    rows = found.collect()  # at most (rows of both sides) / hot_rows rows
+    if not rows:
         return lsel.join(rsel, plain, "full")
-    fields = [T.StructField(f"__h{i}", lsel.schema[k].dataType) for i, k in enumerate(lk)]
-    fields += [T.StructField("__a", T.LongType()), T.StructField("__b", T.LongType()),
-               T.StructField("__s", T.IntegerType())]
-    rows = []
-    for r in hot:
-        salts = min(1024, -(-max(r["__a"], r["__b"]) // hot_rows))  # ceil(rows / hot_rows), at most 1024
-        rows.append(tuple(r[f"__h{i}"] for i in range(len(lk))) + (r["__a"], r["__b"], salts))
-    # one row per hot key: at most (rows of both sides) / hot_rows rows
-    hot_df = F.broadcast(spark.createDataFrame(rows, T.StructType(fields)))
-    hk = [f"__h{i}" for i in range(len(lk))]
-    lf = lsel.join(hot_df, _null_safe(lk, hk), "left").drop(*hk)
-    rf = rsel.join(hot_df, _null_safe(rk, hk), "left").drop(*hk)
+    hot = F.broadcast(lsel.sparkSession.createDataFrame(rows, found.schema))
+    hk = [c for c in found.columns if c.startswith("__h")]
+    lf = lsel.join(hot, _null_safe(lk, hk), "left").drop(*hk)
+    rf = rsel.join(hot, _null_safe(rk, hk), "left").drop(*hk)
     extra = ["__a", "__b", "__s"]
-    cold = lf.where(F.col("__s").isNull()).drop(*extra).join(
-        rf.where(F.col("__s").isNull()).drop(*extra), plain, "full")
-    both = F.col("__s").isNotNull() & (F.col("__a") > 0) & (F.col("__b") > 0)
-    salt = F.array(F.floor(F.rand(17) * F.col("__s")).cast("int"))
-    copies = F.sequence(F.lit(0), F.col("__s") - 1)
-    left_big = F.col("__a") >= F.col("__b")
-    ls = lf.where(both).select(*lsel.columns, F.explode(F.when(left_big, salt).otherwise(copies)).alias("__ls"))
-    rs = rf.where(both).select(*rsel.columns, F.explode(F.when(left_big, copies).otherwise(salt)).alias("__rs"))
-    pairs = ls.join(rs, plain & (F.col("__ls") == F.col("__rs")), "inner").drop("__ls", "__rs")
-    only_l = lf.where(F.col("__s").isNotNull() & (F.col("__b") == 0)).drop(*extra)
-    only_r = rf.where(F.col("__s").isNotNull() & (F.col("__a") == 0)).drop(*extra)
+    is_hot = F.col("__s").isNotNull()
+    cold = lf.where(~is_hot).drop(*extra).join(rf.where(~is_hot).drop(*extra), plain, "full")
+    both = is_hot & (F.col("__a") > 0) & (F.col("__b") > 0)
+    pairs = salted_join(lf.where(both).drop(*extra), rf.where(both).drop(*extra), lk, rk, hot)
+    only_l = lf.where(is_hot & (F.col("__b") == 0)).drop(*extra)
+    only_r = rf.where(is_hot & (F.col("__a") == 0)).drop(*extra)
     return (cold.unionByName(pairs).unionByName(only_l, allowMissingColumns=True)
             .unionByName(only_r, allowMissingColumns=True))
 
