@@ -170,3 +170,18 @@ def test_stream_profile(spark, folder):
         assert r.min_hours == h.min() and r.max_hours == h.max()
         if np.isfinite(h).all():
             assert r.mean_hours == pytest.approx(h.mean())
+
+
+def test_approx_distinct_counts_within_bounds(spark, folder):
+    got = {(r.table_name, r.column_name): (r.approx_unique, r.n_total)
+           for r in S.approx_distinct_counts(spark, folder).collect()}
+    for table in ("student_records", "study_habits"):
+        df = _pd(folder, table)
+        for c in df.columns:
+            exact = df[c].dropna().nunique()
+            approx, total = got[(table, c)]
+            assert total == len(df)
+            if exact <= 10:
+                assert approx == exact, (table, c)
+            else:
+                assert abs(approx - exact) <= 0.05 * exact, (table, c)
