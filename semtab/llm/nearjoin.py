@@ -119,7 +119,7 @@ def _blocked(members: DataFrame, group: str, blocks: str) -> DataFrame:
     mine = F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
     return (members.withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), (F.col(blocks) - 1).cast("int"))))
             .withColumns({"one": F.least("mine", "other"), "two": F.greatest("mine", "other")}).drop("other", blocks)
-            .repartition(group, "one", "two").sortWithinPartitions(group, "one", "two"))
+            .repartition(group, "one", "two").sortWithinPartitions(group, "one", "two", "node"))
 
 
 def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -179,7 +179,7 @@ def _prune(batches: Iterator[pa.RecordBatch], fewest: list[int]) -> Iterator[pa.
         cross = table.column("one").to_numpy() != table.column("two").to_numpy()
         values = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(len(node), -1)
         start = _starts(table, ["band", "one", "two"])
-        found_a, found_b = [], []
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
         for a, b in _pairs(start, np.append(start[1:], len(node)), mine, cross):
             same = np.zeros(len(a), np.int64)
             for look, least in enumerate(fewest):
@@ -187,12 +187,12 @@ def _prune(batches: Iterator[pa.RecordBatch], fewest: list[int]) -> Iterator[pa.
                 same += np.count_nonzero(values[a, part] == values[b, part], axis=1)
                 stay = same >= least
                 a, b, same = a[stay], b[stay], same[stay]
-            root = _roots(len(node), a, b)
-            linked = np.unique(np.concatenate([a, b]))
-            found_a.append(node[linked])
-            found_b.append(node[root[linked]])
-        if found_a:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found_a)), pa.array(np.concatenate(found_b))], ["a", "b"])
+            root, linked = _roots(len(node), a, b), np.unique(np.concatenate([a, b]))
+            found.append((linked, root[linked]))
+        a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+        root, linked = _roots(len(node), a, b), np.unique(np.concatenate([a, b]))
+        # Members are in order of their number, so bands with the same members name the same root.
+        yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[root[linked]])], ["a", "b"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch], words: int, threshold: float) -> Iterator[pa.RecordBatch]:
