@@ -66,13 +66,14 @@ class _Read:
         return np.concatenate([np.where(self.words >= 5, style, NO_VOTE), [np.where(rude, TOXIC, CLEAN)]])
 
     def features(self) -> tuple[np.ndarray, np.ndarray]:
-        """Text and number of every different feature: words, their first four bytes, and measures in steps."""
+        """Text and number of every different feature: words, their first four bytes, and steps of the measures."""
         start, end = self.core
         short = hashes(self.lower, start, np.minimum(end, start + 4))
-        steps = np.minimum(np.sqrt(self.measures / np.array([[1], [1], [1], [40]])) * 12, 12).astype(np.uint64)
-        step = mix(steps + np.arange(1, 5, dtype=np.uint64)[:, None] * np.uint64(1000))
-        number = np.concatenate([self.hash, mix(short + np.uint64(1)), step.ravel()]) >> np.uint64(64 - BITS)
-        doc = np.concatenate([self.core_doc, self.core_doc, np.tile(np.arange(len(self.words)), len(steps))])
+        # A measure has one feature for every step that it reaches, so that high values share what low ones teach.
+        steps = np.sqrt(self.measures / np.array([[1], [1], [1], [40]])) * 12
+        measure, step, text = np.nonzero(steps[:, None, :] >= np.arange(1, 13)[None, :, None])
+        number = np.concatenate([self.hash, mix(short + np.uint64(1)), mix((measure * 100 + step + 1000).astype(np.uint64))]) >> np.uint64(64 - BITS)
+        doc = np.concatenate([self.core_doc, self.core_doc, text])
         both = np.sort(doc << BITS | number.astype(np.int64))
         both = both[np.r_[True, both[1:] != both[:-1]]] if len(both) else both
         return both >> BITS, both & ((1 << BITS) - 1)
@@ -120,7 +121,7 @@ def _chances(weights: np.ndarray, doc: np.ndarray, number: np.ndarray, size: int
     return score / score.sum(axis=1, keepdims=True)
 
 
-def train(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 8, batch: int = 128, rate: float = 0.05) -> np.ndarray:
+def train(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 12, batch: int = 64, rate: float = 0.1) -> np.ndarray:
     """Weights by kind and feature: logistic regression on posterior labels, with a step size for each feature."""
     weights, seen = np.zeros((len(KINDS), 1 << BITS), np.float32), np.full((len(KINDS), 1 << BITS), 1e-2, np.float32)
     rng = np.random.default_rng(1)
