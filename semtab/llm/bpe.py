@@ -25,7 +25,7 @@ from semtab.session import read_table
 
 _NONE = np.int64(1 << 40)
 #: Different words kept with their ids; beyond this the store starts afresh.
-_KEPT = 1_000_000
+_KEPT = 300_000
 #: Control characters that str.split() takes as white space and Unicode does not.
 _ODD_SPACE = regex.compile("[\x1c-\x1f]")
 _SPACE = r"\t-\r \x85\xa0  -     　"
@@ -60,8 +60,13 @@ class WordPairs:
         self.words = regex.compile(pattern)
         self.split = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if self.specials else None
         self.breaks = regex.compile(f"[{_SPACE}]+")
-        self.known: dict[str, int] = {}
-        self.ids: list[np.ndarray] = []
+        self._forget()
+
+    def _forget(self) -> None:
+        """Empty the store of known words: their ids lie end to end, word i from ``begin[i]`` on."""
+        self.known: dict[str, int] = {s: i for i, s in enumerate(self.specials)}
+        self.ids = np.array(list(self.specials.values()), np.int32)
+        self.begin = np.arange(len(self.specials) + 1)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left << 20 | right
@@ -115,9 +120,10 @@ class WordPairs:
         found = [self.words.findall(unicodedata.normalize("NFC", c).replace("Σ", "σ").lower()) for c in chunks]
         new = list(dict.fromkeys(w for ws in found for w in ws))
         ids = dict(zip(new, self.merge([w.encode() for w in new]), strict=True)) if new else {}
-        for chunk, ws in zip(chunks, found, strict=True):
-            self.known[chunk] = len(self.ids)
-            self.ids.append(np.concatenate([ids[w] for w in ws]) if ws else np.empty(0, np.int32))
+        size = [sum(len(ids[w]) for w in ws) for ws in found]
+        self.known.update(zip(chunks, range(len(self.known), len(self.known) + len(chunks)), strict=True))
+        self.ids = np.concatenate([self.ids, *[ids[w] for ws in found for w in ws]])
+        self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(size)])
 
     def _chunks(self, text: str) -> list[str]:
         if self.split is None or "<|" not in text:
@@ -130,24 +136,15 @@ class WordPairs:
     def encode(self, batch: list[str | None]) -> pa.Array:
         """A list column with the ids of each text; null counts as empty."""
         if len(self.known) > _KEPT:
-            self.known, self.ids = {}, []
-        for token, i in self.specials.items():
-            if token not in self.known:
-                self.known[token] = len(self.ids)
-                self.ids.append(np.array([i], np.int32))
+            self._forget()
         chunks = [self._chunks(t) if t else [] for t in batch]
         new = {c for cs in chunks for c in cs if c not in self.known}
         if new:
             self._learn(sorted(new))
         known = self.known
         parts = np.fromiter((known[c] for cs in chunks for c in cs), np.int64, sum(map(len, chunks)))
-        used, place = np.unique(parts, return_inverse=True)
-        pool = [self.ids[i] for i in used]
-        length = np.fromiter(map(len, pool), np.int64, len(pool))
-        begin = np.cumsum(length) - length
-        each = length[place]
-        flat = np.repeat(begin[place] - (np.cumsum(each) - each), each) + np.arange(each.sum())
-        ids = np.concatenate(pool)[flat] if pool else np.empty(0, np.int32)
+        each = np.diff(self.begin)[parts]
+        ids = self.ids[np.repeat(self.begin[parts] - (np.cumsum(each) - each), each) + np.arange(each.sum())]
         bounds = np.concatenate([[0], np.cumsum(each)])[np.cumsum([0, *map(len, chunks)])]
         return lists(np.diff(bounds), pa.array(ids, pa.int32()))
 
@@ -185,7 +182,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _loaded(shared.value)
-        for batch in pieces(batches, text, 8 << 20):
+        for batch in pieces(batches, text, 1 << 20):
             yield batch.append_column(ids, pairs.encode(batch.column(text).to_pylist()))
 
     rest = docs.drop(ids) if ids != text else docs
@@ -200,8 +197,8 @@ def decode(tokens: DataFrame, tokenizer_file: str, ids: str = "ids", decoded: st
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _loaded(shared.value)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, len(batch), 200):
+                part = batch.slice(at, 200)
                 yield part.append_column(decoded, pa.array(pairs.decode(part.column(ids)), pa.string()))
 
     rest = tokens.drop(decoded)

@@ -20,6 +20,8 @@ from semtab.session import read_table
 
 #: Text of benchmark items that one search takes along, in bytes; more items mean more searches.
 BLOCK = 16 << 20
+#: Text that one index covers, in bytes.
+SHARD = 3 << 20
 
 
 class Phrases:
@@ -140,7 +142,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10, cut: b
         shared = docs.sparkSession.sparkContext.broadcast(known)  # at most about BLOCK bytes of text
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared, last=block == blocks - 1) -> Iterator[pa.RecordBatch]:
-            for batch in pieces(batches, text):
+            for batch in pieces(batches, text, SHARD):
                 yield _mark(batch, text, shared.value, cut and last)
 
         marked = marked.mapInArrow(run, schema)
