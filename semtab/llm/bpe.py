@@ -38,6 +38,11 @@ def _byte_characters() -> list[str]:
     return [chr(b) if b in plain else chr(next(rest)) for b in range(256)]
 
 
+def _stretches(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Positions begin[0], begin[0] + 1, ... of ``size[0]`` elements, then those from begin[1] on, and so forth."""
+    return np.repeat(begin - (np.cumsum(size) - size), size) + np.arange(size.sum())
+
+
 class WordPairs:
     """A tokenizer file with its vocabulary as arrays."""
 
@@ -73,8 +78,8 @@ class WordPairs:
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[at] == key, self.ranks[at], _NONE)
 
-    def merge(self, words: list[bytes]) -> list[np.ndarray]:
-        """Ids of each word; words are not empty."""
+    def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words end to end, and how many each has; words are not empty."""
         size = np.fromiter(map(len, words), np.int64, len(words))
         data = np.frombuffer(b"".join(words), np.uint8)
         word = np.repeat(np.arange(len(words)), size)
@@ -105,25 +110,29 @@ class WordPairs:
             stay[hit + 1] = False
             moved = np.cumsum(stay) - 1
             word, symbol, rank = word[stay], symbol[stay], rank[stay]
-            near = np.unique(np.concatenate([moved[hit], moved[hit] - 1]))
-            near = near[near >= 0]
+            changed = np.zeros(len(word) + 1, bool)
+            changed[moved[hit]] = changed[moved[hit] - 1] = True  # a merged symbol and the one before it
+            near = np.flatnonzero(changed[:-1])
             rank[near] = _NONE
             near = near[near < len(word) - 1]
             near = near[word[near] == word[near + 1]]
             rank[near] = self._rank(symbol[near], symbol[near + 1])
         word, symbol = np.concatenate(done_word), np.concatenate(done_symbol)
         order = np.argsort(word, kind="stable")
-        return np.split(symbol[order].astype(np.int32), np.cumsum(np.bincount(word, minlength=len(words)))[:-1])
+        return symbol[order].astype(np.int32), np.bincount(word, minlength=len(words))
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode chunks between white space that are not known yet."""
-        found = [self.words.findall(unicodedata.normalize("NFC", c).replace("Σ", "σ").lower()) for c in chunks]
-        new = list(dict.fromkeys(w for ws in found for w in ws))
-        ids = dict(zip(new, self.merge([w.encode() for w in new]), strict=True)) if new else {}
-        size = [sum(len(ids[w]) for w in ws) for ws in found]
+        clean = unicodedata.normalize("NFC", "\n".join(chunks)).replace("Σ", "σ").lower().split("\n")
+        found = [[c] if c.isalpha() else self.words.findall(c) for c in clean]
+        number: dict[str, int] = {}
+        parts = np.array([number.setdefault(w, len(number)) for ws in found for w in ws], np.int64)
+        ids, size = self.merge([w.encode() for w in number]) if number else (np.empty(0, np.int32), np.zeros(0, np.int64))
+        each = size[parts]
+        self.ids = np.concatenate([self.ids, ids[_stretches((np.cumsum(size) - size)[parts], each)]])
+        ends = np.concatenate([[0], np.cumsum(each)])[np.cumsum([len(ws) for ws in found])]
         self.known.update(zip(chunks, range(len(self.known), len(self.known) + len(chunks)), strict=True))
-        self.ids = np.concatenate([self.ids, *[ids[w] for ws in found for w in ws]])
-        self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(size)])
+        self.begin = np.concatenate([self.begin, self.begin[-1] + ends])
 
     def _chunks(self, text: str) -> list[str]:
         if self.split is None or "<|" not in text:
@@ -144,7 +153,7 @@ class WordPairs:
         known = self.known
         parts = np.fromiter((known[c] for cs in chunks for c in cs), np.int64, sum(map(len, chunks)))
         each = np.diff(self.begin)[parts]
-        ids = self.ids[np.repeat(self.begin[parts] - (np.cumsum(each) - each), each) + np.arange(each.sum())]
+        ids = self.ids[_stretches(self.begin[parts], each)]
         bounds = np.concatenate([[0], np.cumsum(each)])[np.cumsum([0, *map(len, chunks)])]
         return lists(np.diff(bounds), pa.array(ids, pa.int32()))
 

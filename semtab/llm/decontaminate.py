@@ -35,6 +35,8 @@ class Phrases:
         item = owners(start, at)
         self.vocabulary, word = np.unique(hashes(lower, start, end), return_inverse=True)
         word = np.r_[word + 1, np.zeros(width, np.int64)]
+        if not len(self.vocabulary):  # no item has words: an entry that no word matches keeps look-ups simple
+            self.vocabulary = np.zeros(1, np.uint64)
         count = np.bincount(item, minlength=len(items))
         first = np.flatnonzero(np.arange(len(item)) <= (np.cumsum(count) - np.minimum(count, width))[item]) if len(item) else item
         self.length = np.minimum(count[item[first]], width)
