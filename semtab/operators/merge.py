@@ -388,8 +388,9 @@ def merge_check(left: DataFrame, right: DataFrame, left_indexed: DataFrame,
 
 
 def common_columns(left: DataFrame, right: DataFrame, mapping: Mapping[str, str] | None = None) -> list[str]:
-    """Names on both sides plus primary names that a mapping targets, sorted."""
-    return sorted((set(left.columns) & set(right.columns)) | set((mapping or {}).values()))
+    """Names on both sides, and primary names that a mapping gives to an existing secondary column, sorted."""
+    mapped = {to for of, to in (mapping or {}).items() if of in right.columns and to in left.columns}
+    return sorted((set(left.columns) & set(right.columns)) | mapped)
 
 
 def check_mapping(left_types: Mapping[str, str], right_types: Mapping[str, str],

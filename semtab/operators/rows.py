@@ -35,7 +35,8 @@ def with_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
     before = Window.orderBy(_FILE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select(
         _FILE, F.coalesce(F.sum("__file_rows").over(before), F.lit(0)).alias("__file_offset"))
-    return (located.join(offsets, _FILE)
+    # One row per file, and the driver lists all files anyway: the rows stay where they are.
+    return (located.join(F.broadcast(offsets), _FILE)
             .select((F.col("__file_offset") + F.col(_POS)).alias(name), *cols))
 
 

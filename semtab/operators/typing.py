@@ -333,7 +333,8 @@ def validate_conversion(df: DataFrame, requests: Mapping[str, str],
     invalid; String and Nominal are always valid; Numeric needs every value
     to be a number once commas become points (a numeric column already is);
     Date needs one format to parse every value of a text column (a date
-    column already is; a numeric column is refused).
+    column already is). Between stored numbers and stored dates a change is
+    refused, with all values counted as invalid.
     """
     aggs, plan = [], []
     for i, (c, t) in enumerate(requests.items()):
@@ -349,10 +350,10 @@ def validate_conversion(df: DataFrame, requests: Mapping[str, str],
             fails = [F.count_if(v.isNotNull() & parse_date(v, f).isNull()) for f in formats]
             aggs.append((F.least(*fails) if len(fails) > 1 else fails[0]).alias(f"__v{i}"))
             plan.append((c, t, "count", f"__v{i}"))
-        elif t == DATE and storage_sem_type(dtype) == NUMERIC:
-            plan.append((c, t, "refused", None))
-        elif t == NUMERIC and storage_sem_type(dtype) == DATE:
-            plan.append((c, t, "refused", None))
+        elif {t, storage_sem_type(dtype)} == {DATE, NUMERIC}:
+            filled = ~F.isnan(v) if isinstance(dtype, (T.DoubleType, T.FloatType)) else F.lit(True)
+            aggs.append(F.count_if(v.isNotNull() & filled).alias(f"__v{i}"))
+            plan.append((c, t, "refused", f"__v{i}"))
         else:
             plan.append((c, t, "valid", None))
     row = df.agg(*aggs).first() if aggs else None
@@ -362,6 +363,6 @@ def validate_conversion(df: DataFrame, requests: Mapping[str, str],
             bad = int(row[name])
             out.append((c, t, bad == 0, bad))
         else:
-            out.append((c, t, how == "valid", 0 if how == "valid" else None))
+            out.append((c, t, how == "valid", int(row[name]) if how == "refused" else 0 if how == "valid" else None))
     return df.sparkSession.createDataFrame(
         out, "column_name string, requested_type string, valid boolean, n_invalid bigint")

@@ -18,7 +18,7 @@ from semtab.operators import merge as M
 from semtab.operators import profile as P
 from semtab.operators import rows as R
 from semtab.operators import typing as TY
-from semtab.schema import NOMINAL, NUMERIC
+from semtab.schema import DATE, NOMINAL, NUMERIC, STRING
 from semtab.session import new_run_dir, read_table
 
 RECORDS = "student_records"
@@ -90,9 +90,10 @@ def merge_preview(spark: SparkSession, folder: str, rows: int = 100, shown: int
 def merged_outcome_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome counts per performance level over the inner merge, with shares."""
     left, right = _tables(spark, folder)
-    merged = M.merge(left.select(KEY, "outcome"), right.select(KEY, "performance"), KEY, "inner")
-    counts = (merged.where(F.col("performance").isNotNull() & F.col("outcome").isNotNull())
-              .groupBy("performance", "outcome").agg(F.count(F.lit(1)).alias("n")))
+    # Rows are counted per key and class first, so the pairs of the merge are multiplied, never built.
+    a = left.where("outcome is not null").groupBy(F.col(KEY).alias("a"), "outcome").agg(F.count(F.lit(1)).alias("n_a"))
+    b = right.where("performance is not null").groupBy(F.col(KEY).alias("b"), "performance").agg(F.count(F.lit(1)).alias("n_b"))
+    counts = a.join(b, a["a"].eqNullSafe(b["b"])).groupBy("performance", "outcome").agg(F.sum(F.col("n_a") * F.col("n_b")).alias("n"))
     total = F.sum("n").over(Window.partitionBy("performance"))
     return counts.select("performance", "outcome", "n", (F.col("n") / total).alias("share"))
 
@@ -207,7 +208,15 @@ def column_stats_numeric(spark: SparkSession, folder: str) -> DataFrame:
     hours = F.col("study_hours_week")
     b = part(right, HABITS, {"age": (F.col("age").isNotNull(), F.col("age").cast("double")),
                              "study_hours_week": (hours.isNotNull(), parse_number(hours, True, True))})
-    return P.numeric_profile(a.unionByName(b), ["table_name", "column_name"], "x", "present")
+    columns = [(RECORDS, "age"), (RECORDS, "semester"), (HABITS, "age"), (HABITS, "study_hours_week")]
+    return _every_column(P.numeric_profile(a.unionByName(b), ["table_name", "column_name"], "x", "present"), columns)
+
+
+def _every_column(profile: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """``profile`` with a row for each listed column, those of empty tables with counts of 0."""
+    listed = profile.sparkSession.createDataFrame(columns, "table_name string, column_name string")
+    counts = [c for c in profile.columns if c.startswith("n_")]
+    return listed.join(profile, ["table_name", "column_name"], "left").na.fill(0, counts)
 
 
 def _text_long(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,7 +230,8 @@ def _text_long(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_stats_text(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, exact distinct count and mode of every text column of both tables."""
-    return P.text_profile(_text_long(spark, folder), ["table_name", "column_name"])
+    columns = [(name, c) for name in (RECORDS, HABITS) for c in TY.string_columns(read_table(spark, folder, name))]
+    return _every_column(P.text_profile(_text_long(spark, folder), ["table_name", "column_name"]), columns)
 
 
 CLASS_COLUMNS = {RECORDS: ["course", "uses_internet", "outcome"],
@@ -260,7 +270,8 @@ def approx_quantiles(spark: SparkSession, folder: str) -> DataFrame:
                 value_name="x").select(F.lit(RECORDS).alias("table_name"), "column_name", "x")
     b = P.stack(right, ["age"], {"age": F.col("age").cast("double")}, value_name="x") \
         .select(F.lit(HABITS).alias("table_name"), "column_name", "x")
-    q = P.approx_quantiles(a.unionByName(b), ["table_name", "column_name"], "x")
+    q = _every_column(P.approx_quantiles(a.unionByName(b), ["table_name", "column_name"], "x"),
+                      [(RECORDS, "age"), (RECORDS, "semester"), (HABITS, "age")])
     return q.select("table_name", "column_name", "n_values",
                     F.col("__q")[0].alias("q25"), F.col("__q")[1].alias("q50"), F.col("__q")[2].alias("q75"))
 
@@ -286,12 +297,9 @@ def nominal_domain(spark: SparkSession, folder: str) -> DataFrame:
         df = read_table(spark, folder, name)
         types = TY.semantic_types(df)
         cols = [c for c in df.columns if types[c] == NOMINAL]
-        if cols:
-            parts.append(TY.nominal_domain(df, cols, 50, name))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        # a table without Nominal columns gives the columns of the result and no rows
+        parts.append(TY.nominal_domain(df, cols or df.columns[:1], 50, name).where(F.lit(bool(cols))))
+    return parts[0].unionByName(parts[1])
 
 
 def profile_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,13 +328,33 @@ def page(spark: SparkSession, folder: str, number: int = 120, size: int = 200) -
 def page_count(spark: SparkSession, folder: str) -> DataFrame:
     """Pages and last-page rows of both tables for each offered page size."""
     left, right = _tables(spark, folder)
-    counts = (left.select(F.lit(RECORDS).alias("table_name"))
-              .unionByName(right.select(F.lit(HABITS).alias("table_name")))
-              .groupBy("table_name").agg(F.count(F.lit(1)).alias("n_rows")))
+    counts = (left.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(RECORDS).alias("table_name"), "n_rows")
+              .unionByName(right.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(HABITS).alias("table_name"), "n_rows")))
     return R.page_counts(counts).select("table_name", F.col("page_size").cast("int"), "n_rows",
                                         "total_pages", "last_page_rows")
 
 
+def describe_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, columns and relation name of both tables, and whether each holds anything."""
+    parts = [R.describe_table(read_table(spark, folder, name), relation=name).select(
+        F.lit(name).alias("table_name"), "loaded", "n_rows", "n_columns", "relation") for name in (RECORDS, HABITS)]
+    return parts[0].unionByName(parts[1])
+
+
+def validate_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every column of both tables can become Numeric, Date, String or Nominal, and how many values prevent it."""
+    parts = []
+    for name in (RECORDS, HABITS):
+        df = read_table(spark, folder, name)
+        for kind in (NUMERIC, DATE, STRING, NOMINAL):
+            parts.append(TY.validate_conversion(df, dict.fromkeys(df.columns, kind)).select(
+                F.lit(name).alias("table_name"), "column_name", F.col("requested_type").alias("new_type"), "valid", "n_invalid"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def delete_rows(spark: SparkSession, folder: str) -> DataFrame:
     """study_habits without rows 0, 5, 1000 and 99999999999, renumbered."""
     _, right = _tables(spark, folder)

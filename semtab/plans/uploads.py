@@ -292,6 +292,10 @@ def _csv_arff_attributes(spark: SparkSession, folder: str):
     return load, attrs
 
 
+#: Date formats that a converted file may declare; the first is the default.
+ARFF_DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy")
+
+
 def _arff_quote(c: Column) -> Column:
     esc = c
     for a, b in (("\\", "\\\\"), ("'", "\\'"), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")):
@@ -307,21 +311,42 @@ def csv_to_arff_convert(spark: SparkSession, folder: str) -> DataFrame:
     """
     load, attrs = _csv_arff_attributes(spark, folder)
     attrs = _save(attrs, new_run_dir(spark, "csv_to_arff_attributes"))
-    spec = (F.when(F.col("arff_type") == "NOMINAL",
+    # A Date column is declared with the format that reads most of its values; values that do not fit become ?.
+    dates = attrs.where("arff_type = 'DATE'").select("file_id", F.col("attribute").alias("column_name"))
+    fits = load.cells.join(dates, ["file_id", "column_name"]).groupBy("file_id", F.col("column_name").alias("attribute")).agg(
+        *[F.count(parse_date(F.col("value"), f)).alias(f"n{i}") for i, f in enumerate(ARFF_DATE_FORMATS)])
+    best = F.lit(ARFF_DATE_FORMATS[0])
+    for i, f in enumerate(ARFF_DATE_FORMATS[1:], 1):
+        best = F.when(F.col(f"n{i}") > F.greatest(F.lit(-1), *[F.col(f"n{j}") for j in range(i)]), F.lit(f)).otherwise(best)
+    attrs_f = attrs.join(fits.select("file_id", "attribute", best.alias("fmt")), ["file_id", "attribute"], "left") \
+        .na.fill(ARFF_DATE_FORMATS[0], ["fmt"])
+    spec = (F.when(F.col("arff_type") == "DATE", F.concat(F.lit("DATE "), _arff_quote(F.col("fmt"))))
+            .when(F.col("arff_type") == "NOMINAL",
                    F.concat(F.lit("{"), F.array_join(F.transform("domain", _arff_quote), ","), F.lit("}")))
             .otherwise(F.col("arff_type")))
-    attr_lines = attrs.select("file_id", (F.col("position") - 1000000).cast("bigint").alias("line_no"),
+    attr_lines = attrs_f.select("file_id", (F.col("position") - 1000000).cast("bigint").alias("line_no"),
                               F.concat(F.lit("@attribute "), _arff_quote(F.col("attribute")), F.lit(" "), spec).alias("text"))
     rel_lines = attrs.select("file_id", "relation").distinct().select(
         "file_id", F.lit(-2000000).cast("bigint").alias("line_no"),
         F.concat(F.lit("@relation "), _arff_quote(F.col("relation"))).alias("text"))
     data_mark = attrs.select("file_id").distinct().select(
         "file_id", F.lit(-1).cast("bigint").alias("line_no"), F.lit("@data").alias("text"))
-    kinds = attrs.groupBy("file_id").agg(F.array_sort(F.collect_list(F.struct("position", "arff_type"))).alias("k"))
+    kinds = attrs_f.groupBy("file_id").agg(F.array_sort(F.collect_list(F.struct("position", "arff_type", "fmt"))).alias("k"))
+
+    def date_text(v: Column, k: Column) -> Column:
+        out = F.lit(None).cast("string")
+        for f in ARFF_DATE_FORMATS:
+            out = F.when((k["fmt"] == f) & parse_date(v, f).isNotNull(), _arff_quote(strip_blanks(v))).otherwise(out)
+        return F.coalesce(out, F.lit("?"))
+
+    def number_text(v: Column) -> Column:
+        plain = F.replace(strip_blanks(v), F.lit(","), F.lit("."))
+        return F.when(is_number(plain, allow_inf=False), plain).otherwise(F.lit("?"))
+
     body = load.records.join(kinds, "file_id").select(
         "file_id", F.col("record_no").alias("line_no"),
         F.array_join(F.zip_with("values", "k", lambda v, k: F.when(v.isNull(), F.lit("?"))
-                                .when(k["arff_type"] == "NUMERIC", strip_blanks(v))
+                                .when(k["arff_type"] == "NUMERIC", number_text(v)).when(k["arff_type"] == "DATE", date_text(v, k))
                                 .otherwise(_arff_quote(v))), ",").alias("text"))
     _write_per_file(rel_lines.unionByName(attr_lines).unionByName(data_mark).unionByName(body),
                     new_run_dir(spark, "csv_to_arff"))

@@ -120,16 +120,23 @@ def file_lines_of(files: DataFrame, lines: DataFrame, extension: str) -> DataFra
 def _sample(lines: DataFrame) -> DataFrame:
     """The complete lines within the first 8,192 characters of each file.
 
-    The first 8,193 lines per file are a window with a rank limit (applied
-    map-side), then their running character count decides.
+    Characters are first summed per block of line numbers, which shrinks before
+    the shuffle. Only blocks that begin inside the sample go on, so no window
+    sees more of a file than its first blocks, however long the file is.
     """
+    block = F.floor(F.col("line_no") / SAMPLE_CHARS)
+    sizes = lines.groupBy("file_id", block.alias("__block")).agg(
+        F.sum(F.char_length("text") + 1).alias("__chars"), F.max("line_no").alias("__end_line"))
+    blocks = Window.partitionBy("file_id").orderBy("__block")
+    before = F.coalesce(F.sum("__chars").over(blocks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    last = F.max("__end_line").over(Window.partitionBy("file_id"))
+    starts = sizes.select("file_id", "__block", before.alias("__before"), last.alias("__last")).where(F.col("__before") <= SAMPLE_CHARS)
     w = Window.partitionBy("file_id").orderBy("line_no")
-    top = lines.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= SAMPLE_CHARS + 1)
-    run = F.sum(F.char_length("text") + 1).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    last = F.max("__r").over(Window.partitionBy("file_id"))
-    top = top.select("*", run.alias("__end"), last.alias("__last"))
+    top = (lines.withColumn("__block", block).join(starts, ["file_id", "__block"])
+           .select("*", F.row_number().over(w).alias("__r"),
+                   F.sum(F.char_length("text") + 1).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("__end")))
     # a line is complete when its newline is inside the sample, or it ends the file
-    keep = (F.col("__end") <= SAMPLE_CHARS) | ((F.col("__end") - 1 <= SAMPLE_CHARS) & (F.col("__r") == F.col("__last")))
+    keep = (F.col("__end") <= SAMPLE_CHARS) | ((F.col("__end") - 1 <= SAMPLE_CHARS) & (F.col("line_no") == F.col("__last")))
     return top.where(keep).select("file_id", "line_no", "text", F.col("__r").alias("rank"))
 
 
@@ -180,6 +187,19 @@ def dialects(files: DataFrame, lines: DataFrame) -> DataFrame:
                     F.coalesce(F.col("header_choice"), sniffed, F.lit(True)).alias("has_header")))
 
 
+def column_names(cells: Column) -> Column:
+    """Names from header cells: a repeated name gets .1, .2, ... (skipping names that the header holds), an empty one ``Unnamed: i``."""
+    filled = F.transform(cells, lambda c, i: F.when(c == "", F.concat(F.lit("Unnamed: "), i.cast("string"))).otherwise(c))
+
+    def name(c: Column, i: Column) -> Column:
+        earlier = F.size(F.filter(F.slice(filled, 1, i), lambda x: x == c))
+        numbers = F.transform(F.sequence(F.lit(1), F.size(filled) * 2), lambda k: F.concat(c, F.lit("."), k.cast("string")))
+        free = F.filter(numbers, lambda x: ~F.array_contains(filled, x))
+        return F.when(earlier == 0, c).otherwise(F.get(free, earlier - 1))
+
+    return F.when(F.size(F.array_distinct(filled)) == F.size(filled), filled).otherwise(F.transform(filled, name))
+
+
 def _transitions(lines: DataFrame) -> DataFrame:
     """Each line's quoting transition: open at its end, from outside / inside."""
     text, delim = F.col("text"), F.col("delimiter")
@@ -236,7 +256,7 @@ def load_csv_lines(files: DataFrame, lines: DataFrame) -> CsvLoad:
     first = records.where(F.col("rec_id") == 1)
     layout = first.select(
         "file_id",
-        F.when(F.col("has_header"), F.col("cells"))
+        F.when(F.col("has_header"), column_names(F.col("cells")))
         .otherwise(F.transform(F.col("cells"), lambda c, i: F.concat(F.lit("Coluna_"), i.cast("string"))))
         .alias("names"))
     data = records.where(~(F.col("has_header") & (F.col("rec_id") == 1)))

@@ -59,9 +59,15 @@ class ArffAttribute:
 
 
 def arff_attributes(df: DataFrame, types: dict[str, str], domains: dict[str, list[str]] | None = None,
-                    over_cap: Sequence[str] = ()) -> list[ArffAttribute]:
-    """Attributes from semantic types; Nominal columns over the cap are written as STRING."""
-    domains = domains or {}
+                    over_cap: Sequence[str] = (), cap: int | None = NOMINAL_DOMAIN_CAP) -> list[ArffAttribute]:
+    """Attributes from semantic types; Nominal columns with more than ``cap`` values are written as STRING.
+
+    Without ``domains``, the value lists come from the columns. ``cap=None``
+    declares every value, however many there are.
+    """
+    if domains is None:
+        nominal = [c for c in df.columns if types.get(c) == NOMINAL]
+        domains, over_cap = column_domains(df, nominal, cap)
     out = []
     for c in df.columns:
         sem = types.get(c, STRING)
@@ -69,13 +75,26 @@ def arff_attributes(df: DataFrame, types: dict[str, str], domains: dict[str, lis
             out.append(ArffAttribute(c, "NUMERIC"))
         elif sem == DATE:
             out.append(ArffAttribute(c, "DATE", date_format=ARFF_DATE_FORMAT))
-        elif sem == NOMINAL and c not in over_cap and len(domains.get(c, [])) <= NOMINAL_DOMAIN_CAP:
+        elif sem == NOMINAL and c not in over_cap and (cap is None or len(domains.get(c, [])) <= cap):
             out.append(ArffAttribute(c, "NOMINAL", list(domains.get(c) or ["_"])))
         else:
             out.append(ArffAttribute(c, "STRING"))
     return out
 
 
+def column_domains(df: DataFrame, columns: Sequence[str], cap: int | None) -> tuple[dict[str, list[str]], list[str]]:
+    """Sorted different values of each column, and the columns with more than ``cap`` of them."""
+    domains, over = {}, []
+    for c in columns:
+        values = df.select(F.col(f"`{c}`").cast("string").alias("v")).where("v is not null").distinct()
+        found = [r.v for r in (values if cap is None else values.limit(cap + 1)).collect()]
+        if cap is not None and len(found) > cap:
+            over.append(c)
+        else:
+            domains[c] = sorted(found)
+    return domains, over
+
+
 def _quote(text: str) -> str:
     esc = text.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") \
         .replace("\r", "\\r").replace("\t", "\\t")
@@ -191,8 +210,17 @@ def read_arff(spark: SparkSession, path: str, schema: T.StructType | None = None
                                   F.array(*[F.lit(v) for v in a.domain]).cast("array<string>").alias("domain"),
                                   F.lit(a.date_format).cast("string").alias("date_format"))
                          for i, a in enumerate(attrs)])
-    text = spark.read.text(path)
-    data = text.where(~F.col("value").rlike(r"^\s*(%|@)") & (F.trim(F.col("value")) != ""))
+    # The header ends at the first @data line of the first file; later lines are records, whatever they start with.
+    text = spark.read.text(path).select("value", F.col("_metadata.file_name").alias("f"), F.struct(
+        F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("at"))
+    first = text.agg(F.min("f")).first()[0]
+    end = text.where((F.col("f") == first) & F.col("value").rlike(r"(?i)^\s*@data\s*$")).agg(F.min("at").alias("at")).first()["at"]
+    if end is None:
+        text = text.limit(0)
+    else:
+        in_head = (F.col("f") == first) & (F.col("at") <= F.struct(*[F.lit(x).cast("bigint") for x in end]))
+        text = text.where(~in_head)
+    data = text.where(~F.col("value").rlike(r"^\s*%") & (F.trim(F.col("value")) != ""))
     checked = check_records(data.select(F.col("value").alias("text"), attr_col.alias("attrs")))
     good = checked.where(F.col("reason").isNull())
     cols = []
@@ -242,7 +270,8 @@ def detect_dialect(spark: SparkSession, path: str, sep: str | None = None,
     """Delimiter, header flag and whether quoted cells span lines, for a CSV path.
 
     The user's choices win; otherwise the rules of the line loader are run on
-    the first 8,192 characters of the first file.
+    the first 8,192 characters of the first file. Whether cells span lines is
+    read from the whole data.
     """
     import datetime as dt
 
@@ -255,7 +284,9 @@ def detect_dialect(spark: SparkSession, path: str, sep: str | None = None,
     rows = spark.createDataFrame([(1, i + 1, t.rstrip("\r").lstrip("﻿") if i == 0 else t.rstrip("\r"))
                                   for i, t in enumerate(lines)], "file_id bigint, line_no bigint, text string")
     d = dialects(files, rows).first()
-    multiline = sum(t.count('"') for t in lines) % 2 == 1 or any(t.count('"') % 2 for t in lines)
+    # A record goes on in the next line exactly after a line with an odd number of quotes; all lines are looked at.
+    quotes = F.char_length("value") - F.char_length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    multiline = bool(spark.read.text(path).where(quotes % 2 == 1).limit(1).count())
     return (d.delimiter if d else ","), (d.has_header if d else True), multiline
 
 
@@ -268,8 +299,8 @@ def load_csv(spark: SparkSession, path: str, sep: str | None = None, header: boo
     physical type a CSV reader infers without date parsing (bigint, double,
     boolean or text), checked in one aggregation over all columns. Headerless
     files get the names ``Coluna_0 ... Coluna_{n-1}``. Records that span
-    lines are read whole only when the sample shows quoted line breaks, so
-    ordinary files stay splittable. Semantic types are recorded in the schema.
+    lines are read whole only when some line leaves a quote open, so ordinary
+    files stay splittable. Semantic types are recorded in the schema.
     """
     from semtab.functions import CSV_NULL_TOKENS, is_boolean_text, is_integer_text, is_number, null_if_token
     from semtab.operators.typing import typed
@@ -313,15 +344,28 @@ def load_csv(spark: SparkSession, path: str, sep: str | None = None, header: boo
     return typed(cells.select(*out))
 
 
+def load(spark: SparkSession, path: str, sep: str | None = None, header: bool | None = None) -> DataFrame:
+    """Load by extension: ``.csv`` or ``.arff`` in any case; other files are refused."""
+    name = path.lower().rstrip("/")
+    if name.endswith(".csv"):
+        return load_csv(spark, path, sep, header)
+    if name.endswith(".arff"):
+        return read_arff(spark, path)
+    raise ValueError(f"neither .csv nor .arff: {path}")
+
+
 def save(df: DataFrame, path: str, relation: str | None = None,
-         attributes: Sequence[ArffAttribute] | None = None) -> str:
-    """Save by extension: ``.csv`` writes CSV, anything else ARFF. Returns the format."""
+         attributes: Sequence[ArffAttribute] | None = None, cap: int | None = NOMINAL_DOMAIN_CAP) -> str:
+    """Save by extension: ``.csv`` writes CSV, anything else ARFF. Returns the format.
+
+    ``cap`` is the most values that a Nominal column may declare before it becomes STRING (None: no limit).
+    """
     if path.lower().rstrip("/").endswith(".csv"):
         write_csv(df, path)
         return "csv"
     if attributes is None:
         from semtab.operators.typing import semantic_types
 
-        attributes = arff_attributes(df, semantic_types(df))
+        attributes = arff_attributes(df, semantic_types(df), cap=cap)
     write_arff(df, path, relation or "dataset", attributes)
     return "arff"

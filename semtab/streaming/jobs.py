@@ -156,11 +156,12 @@ def stream_file_ingest(spark: SparkSession, folder: str, buckets: int = 64) -> D
     reloads the files it touched from the stored lines of their buckets only
     (partition pruning keeps the other buckets unread) and writes their cells
     under the same batch id. The cell table holds, for every file, the cells
-    from the latest batch that touched it, so repeated lines, out-of-order
+    from the latest batch that touched it (none, if that batch left it without
+    any), so repeated lines, out-of-order
     lines and restarts give the same cells.
     """
     base = _job_dir(spark, "stream_file_ingest", folder)
-    lines_dir, cells_dir = os.path.join(base, "lines"), os.path.join(base, "cells")
+    lines_dir, cells_dir, touched_dir = (os.path.join(base, x) for x in ("lines", "cells", "touched"))
     files = spark.read.parquet(table_path(folder, "source_files"))
     bucket = F.pmod(F.xxhash64("file_id"), F.lit(buckets)).cast("int")
 
@@ -171,6 +172,7 @@ def stream_file_ingest(spark: SparkSession, folder: str, buckets: int = 64) -> D
         hit = [r.b for r in touched.select(bucket.alias("b")).distinct().collect()]  # at most `buckets`
         stored = spark.read.parquet(lines_dir).where(F.col("file_bucket").isin(hit)) \
             .select("file_id", "line_no", "text")
+        touched.write.mode("overwrite").parquet(os.path.join(touched_dir, f"batch={batch_id}"))
         load = load_csv_lines(files.join(touched, "file_id", "left_semi"),
                               stored.join(touched, "file_id", "left_semi"))
         types = column_types(load.cells, load.records).select("file_id", "column_name", "sem_type")
@@ -183,6 +185,6 @@ def stream_file_ingest(spark: SparkSession, folder: str, buckets: int = 64) -> D
          .option("checkpointLocation", os.path.join(base, "checkpoint"))
          .trigger(availableNow=True).start())
     cells = spark.read.parquet(cells_dir)
-    latest = cells.groupBy("file_id").agg(F.max("batch").alias("batch"))
+    latest = spark.read.parquet(touched_dir).groupBy("file_id").agg(F.max("batch").alias("batch"))
     return cells.join(latest, ["file_id", "batch"]).select(
         "file_id", "record_no", "column_name", "value", "sem_type")

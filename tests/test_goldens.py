@@ -1,11 +1,9 @@
-"""Golden checks on two small files shaped like a typical pair of uploads:
-an ARFF file of 15 students with 5 attributes and a CSV file of the same 15
-students with 6 columns. All names and values are made up for the test."""
+"""A small ARFF and a small CSV file about garden plots, loaded, typed and merged.
+
+All rows are made up for the test."""
 
 from __future__ import annotations
 
-import os
-import tempfile
 from collections import Counter
 
 import pytest
@@ -15,85 +13,47 @@ from semtab.operators import profile as P
 from semtab.schema import sem_types
 from semtab.sources import files as FS
 
-NAMES = ["Ana Lima", "Bruno Reis", "Carla Dias", "Davi Melo", "Elisa Rocha", "Fabio Nunes", "Gina Paz",
-         "Hugo Leal", "Iara Sena", "Joao Brito", "Kiko Prado", "Lia Torres", "Mauro Vaz", "Nina Alves",
-         "Otto Reis"]
-COURSES = ["computacao", "administracao", "engenharia", "design"]
-
-
-def _arff_text() -> str:
-    rows = [f"'{n}',{18 + i},{COURSES[i % 4]},{'sim' if i % 3 else 'nao'},{'aprovado' if i % 2 else 'reprovado'}"
-            for i, n in enumerate(NAMES)]
-    return "\n".join(["% made-up class list", "", "@relation alunos", "",
-                      "@attribute nome string", "@attribute idade numeric",
-                      "@attribute curso {computacao,administracao,engenharia,design}",
-                      "@attribute usa_internet {sim,nao}", "@attribute resultado {aprovado,reprovado}", "",
-                      "@data"] + rows)
+SOILS = ["clay", "loam", "peat", "sand"]
+PLOTS = 12
 
 
-def _csv_text() -> str:
-    perf = ["alto", "medio", "baixo"]
-    rows = [f"{n},{18 + i},{'sim' if i % 2 else 'nao'},{(i * 3) % 20},{'nao' if i % 4 else 'sim'},{perf[i % 3]}"
-            for i, n in enumerate(NAMES)]
-    return "\n".join(["nome,idade,participa_projeto,horas_estudo_semana,participa_eventos,desempenho"] + rows)
+@pytest.fixture(scope="module")
+def pair(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("plots")
+    rows = [f"'plot {i}',{i * 2.5},{SOILS[i % 4]},'0{1 + i % 9}.04.2021'" for i in range(PLOTS)]
+    (folder / "plots.arff").write_text("\n".join([
+        "% made-up garden", "@relation plots", "@attribute plot string", "@attribute area numeric",
+        "@attribute soil {clay,loam,peat,sand}", "@attribute sown date 'dd.MM.yyyy'", "@data", *rows]))
+    rows = [f"plot {i};{i};{'high' if i % 3 else 'low'}" for i in range(PLOTS)]
+    (folder / "harvest.csv").write_text("\n".join(["plot;area;yield", *rows]))
+    return FS.load(spark, str(folder / "plots.arff")), FS.load(spark, str(folder / "harvest.csv"))
 
 
-@pytest.fixture(scope="module")
-def pair(spark):
-    folder = tempfile.mkdtemp(prefix="run-")
-    arff, csv = os.path.join(folder, "alunos.arff"), os.path.join(folder, "habitos.csv")
-    with open(arff, "w", encoding="utf-8") as fh:
-        fh.write(_arff_text())
-    with open(csv, "w", encoding="utf-8") as fh:
-        fh.write(_csv_text())
-    left = FS.read_arff(spark, arff)
-    right = FS.load_csv(spark, csv)
-    return left, right
-
-
-def test_loaded_shapes_and_types(pair):
-    left, right = pair
-    assert left.count() == 15 and len(left.columns) == 5
-    assert right.count() == 15 and len(right.columns) == 6
-    rt = sem_types(right)
-    assert rt["idade"] == "Numeric" and rt["horas_estudo_semana"] == "Numeric"
-    # two or three values over 15 rows is not under a tenth: no CSV text column is Nominal
-    assert {rt[c] for c in ("nome", "participa_projeto", "participa_eventos", "desempenho")} == {"String"}
-    lt = sem_types(left)
-    assert (lt["idade"], lt["nome"], lt["curso"]) == ("Numeric", "String", "Nominal")
-    assert left.schema["curso"].metadata["domain"] == COURSES
+def test_types_and_domain(pair):
+    plots, harvest = pair
+    assert [sem_types(plots)[c] for c in plots.columns] == ["String", "Numeric", "Nominal", "Date"]
+    assert plots.schema["soil"].metadata["domain"] == SOILS
+    assert [sem_types(harvest)[c] for c in harvest.columns] == ["String", "Numeric", "String"]
+    assert plots.where("sown is null").count() == 0
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "outer"])
 def test_merge_on_name(pair, how):
-    left, right = pair
-    out = M.merge(left, right, "nome", how)
-    assert out.count() == 15 and len(out.columns) == 10
-    assert "idade_base1" in out.columns and "idade_base2" in out.columns
+    merged = M.merge(*pair, "plot", how)
+    assert merged.count() == PLOTS
+    assert Counter(merged.columns) == Counter(["plot", "area_base1", "soil", "sown", "area_base2", "yield"])
 
 
 def test_cross_merge(pair):
-    left, right = pair
-    out = M.merge(left, right, None, "cross")
-    assert out.count() == 225 and len(out.columns) == 11
-    assert {"nome_base1", "nome_base2", "idade_base1", "idade_base2"} <= set(out.columns)
+    assert M.merge(*pair, None, "cross").count() == PLOTS**2
 
 
 def test_class_counts(pair):
-    left, right = pair
-    long = P.stack(left, ["usa_internet", "resultado"]).unionByName(P.stack(right, ["desempenho"]))
-    got = {(r.column_name, r.value): r.n for r in P.class_counts(long, ["column_name"]).collect()}
-    want = Counter()
-    for i in range(15):
-        want[("usa_internet", "sim" if i % 3 else "nao")] += 1
-        want[("resultado", "aprovado" if i % 2 else "reprovado")] += 1
-        want[("desempenho", ["alto", "medio", "baixo"][i % 3])] += 1
-    assert got == dict(want)
+    got = {r.value: r.n for r in P.class_counts(P.stack(pair[0], ["soil"]), ["column_name"]).collect()}
+    assert got == Counter(SOILS[i % 4] for i in range(PLOTS))
 
 
 def test_mapping_rules(pair):
-    left, right = pair
-    lt, rt = sem_types(left), sem_types(right)
-    assert lt["curso"] == "Nominal" and lt["nome"] == "String"
-    assert M.check_mapping(lt, rt, {"nome": "idade"})      # text onto a number: refused
-    assert not M.check_mapping(lt, rt, {"nome": "curso"})  # String onto Nominal: allowed
+    types = [sem_types(df) for df in pair]
+    assert M.check_mapping(*types, {"plot": "area"}) and not M.check_mapping(*types, {"plot": "soil"})
+    assert M.common_columns(*pair, {"yield": "soil", "yield ": "sown", "plot": "none"}) == ["area", "plot", "soil"]

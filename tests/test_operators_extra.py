@@ -58,7 +58,7 @@ def test_validate_conversion(spark):
         df, {"h": "Numeric", "d": "Date", "n": "Date", "zz": "Numeric", "h2": "String"}).collect()}
     assert got[("h", "Numeric")] == (False, 1)
     assert got[("d", "Date")] == (False, 1)
-    assert got[("n", "Date")] == (False, None)
+    assert got[("n", "Date")] == (False, 3)  # a refused change counts all values
     assert got[("zz", "Numeric")] == (False, None)
 
 

@@ -25,6 +25,18 @@ def _files(folder):
     return files, lines
 
 
+def _unique(header: list[str]) -> list[str]:
+    """Header cells as column names: empty ones numbered by place, repeated ones by number."""
+    names, header = [], [c or f"Unnamed: {i}" for i, c in enumerate(header)]
+    for c in header:
+        name, k = c, 0
+        while name in names or (k and name in header):
+            k += 1
+            name = f"{c}.{k}"
+        names.append(name)
+    return names
+
+
 @pytest.mark.parametrize("which", ["tiny", "odd"])
 def test_csv_cells_match_csv_module(spark, request, which):
     folder = request.getfixturevalue(which)
@@ -45,7 +57,7 @@ def test_csv_cells_match_csv_module(spark, request, which):
             continue  # a file left inside a quote is covered by the unit tests
         delim, header = dialect[f["file_id"]]
         rows = [r for r in csv.reader(io.StringIO(body), delimiter=delim) if r]
-        names = rows[0] if header else [f"Coluna_{i}" for i in range(len(rows[0]))]
+        names = _unique(rows[0]) if header else [f"Coluna_{i}" for i in range(len(rows[0]))]
         want = set()
         for no, r in enumerate(rows[1:] if header else rows, start=1):
             if len(r) > len(names):
