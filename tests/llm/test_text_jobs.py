@@ -25,7 +25,7 @@ def _texts() -> list[tuple[int | None, str | None, str]]:
     """Id, text and a clashing column: copies, near copies, shared lines and passages, empty, null and long texts."""
     rng = random.Random(3)
     words = ["".join(rng.choice("abcdeéñ文") for _ in range(rng.randint(1, 7))) for _ in range(400)]
-    say = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    say = lambda n: " ".join(rng.choice(words) for _ in range(n))
     base, passage = say(120), say(100)
     rows = [say(rng.randint(1, 200)) for _ in range(30)]
     rows += [base, base, base.replace(" ", "  ", 3), base.upper()]
@@ -51,7 +51,7 @@ def _same(got, want) -> None:
 
 
 def test_common_lines_go_and_come_back(docs):
-    key = lambda line: line.strip(BLANK).translate(LOW)
+    key = lambda line: line.strip(BLANK).translate(LOW)
 
     def cleaned(rows, counted):
         often = Counter(k for _, t, _ in counted for k in {key(x) for x in (t or "").split("\n")})
@@ -62,7 +62,7 @@ def test_common_lines_go_and_come_back(docs):
 
     rows = _texts()
     index = linededup.build_index(docs, shards=3)
-    get = lambda i: linededup.drop_common_lines(docs, i, part_lines=20).select("doc_id", "text", "n_lines", "n_dropped").collect()
+    get = lambda i: linededup.drop_common_lines(docs, i, part_lines=20).select("doc_id", "text", "n_lines", "n_dropped").collect()
     _same(get(index), cleaned(rows, rows))
     assert sum(r["n_dropped"] for r in get(index)) >= 12
     some = docs.where("doc_id in (46, 47, 48)")
@@ -75,7 +75,7 @@ def test_benchmark_passages(spark, docs):
     rows = _texts()
     items = [(1, " ".join(rows[50][1].split()[20:45])), (2, "one"), (3, None), (4, "..."), (10, rows[30][1][:200].upper())]
     bench = spark.createDataFrame(items, "item_id int, text string")
-    words = lambda t: WORDS.findall((t or "").translate(LOW))
+    words = lambda t: WORDS.findall((t or "").translate(LOW))
     phrases = defaultdict(set)
     for i, t in items:
         w = words(t)
@@ -90,7 +90,7 @@ def test_benchmark_passages(spark, docs):
                     hit.update(range(k, k + n))
                     found |= phrases[tuple(w[k:k + n])]
         want.append((i, len(w), len(hit), ",".join(sorted(found))))
-    get = lambda: decontaminate.find_passages(docs, bench).select("doc_id", "n_words", "n_hit", F.array_join(F.array_sort("items"), ",")).collect()
+    get = lambda: decontaminate.find_passages(docs, bench).select("doc_id", "n_words", "n_hit", F.array_join(F.array_sort("items"), ",")).collect()
     _same(get(), want)
     cut = decontaminate.find_passages(docs, bench, cut=True)
     assert decontaminate.find_passages(cut, bench).agg(F.sum("n_hit")).first()[0] == 0
@@ -103,7 +103,7 @@ def test_benchmark_passages(spark, docs):
 
 def test_exact_copies(docs):
     groups = defaultdict(list)
-    plain = lambda t: (t or "").translate(str.maketrans("", "", BLANK))
+    plain = lambda t: (t or "").translate(str.maketrans("", "", BLANK))
     for i, t, _ in _texts():
         groups[plain(t)].append((-len(t or ""), i is None, i))
     want = [(i, min(groups[plain(t)])[2], len(groups[plain(t)]), hashlib.sha256(plain(t).encode()).hexdigest()) for i, t, _ in _texts()]
