@@ -49,7 +49,7 @@ def test_date_format_with_inner_quotes(spark):
 
 
 def test_header_names(spark):
-    names = lambda cells: spark.createDataFrame([(cells,)], "c array<string>").select(column_names(F.col("c"))).first()[0]
+    names = lambda cells: spark.createDataFrame([(cells,)], "c array<string>").select(column_names(F.col("c"))).first()[0]
     assert names(["no", "no", "", "no.1", "no"]) == ["no", "no.2", "Unnamed: 2", "no.1", "no.3"]
 
 
@@ -155,7 +155,7 @@ def test_stream_drops_cells_of_a_file_that_lost_them(spark, tiny, tmp_path):
     files = spark.read.parquet(os.path.join(tiny, "source_files.parquet")).limit(2).collect()
     named = [(i + 1, f"{i}.csv", f.uploaded_at, ",", True) for i, f in enumerate(files)]
     spark.createDataFrame(named, spark.read.parquet(os.path.join(tiny, "source_files.parquet")).schema).write.parquet(str(tmp_path / "source_files.parquet"))
-    both = lambda: (sorted(map(str, jobs.stream_file_ingest(spark, str(tmp_path)).collect())), sorted(map(str, uploads.csv_ingest(spark, str(tmp_path)).collect())))
+    both = lambda: (sorted(map(str, jobs.stream_file_ingest(spark, str(tmp_path)).collect())), sorted(map(str, uploads.csv_ingest(spark, str(tmp_path)).collect())))
     streamed, batch = both()
     assert streamed == batch and len(batch) == 3
     spark.createDataFrame([(1, 5, '"open')], kind).write.mode("append").parquet(table)
