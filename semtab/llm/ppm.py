@@ -30,6 +30,8 @@ from semtab.session import read_table
 ORDER = 5
 #: Rows of a file that are scored together.
 BLOCK_ROWS = 8192
+#: Counted keys that may wait before they are summed with the others of their block.
+_LOOSE = 1 << 20
 
 
 def _runs(data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -84,6 +86,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             word, doc = _words(data, at)
             kept[True].append(_summed(word, train[doc]))
             kept[False].append(_summed(_runs(data, at), np.repeat(train, np.diff(at))))
+            for held in kept.values():  # a block holds its different keys and no more than as many again
+                if sum(len(k) for k, _ in held[1:]) > max(_LOOSE, len(held[0][0])):
+                    held[:] = [_summed(*(np.concatenate(x) for x in zip(*held, strict=True)))]
     if block is not None:
         yield flush()
 
