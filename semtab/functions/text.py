@@ -30,10 +30,10 @@ def cut_label(c: Column, limit: int) -> Column:
 def format_edge(v: Column) -> Column:
     """Bin edge as label text.
 
-    Near-integers print as integers; other values with two decimals, trailing
+    Near-integers print as integers (halves as the even one); other values with two decimals, trailing
     zeros and a trailing point removed.
     """
-    r = F.round(v, 0)
+    r = F.bround(v, 0)
     near = F.abs(v - r) <= F.lit(1e-8) + F.lit(1e-5) * F.abs(r)
     two = F.format_string("%.2f", F.bround(v, 2))
     trimmed = F.regexp_replace(F.regexp_replace(two, "0+$", ""), r"\.$", "")

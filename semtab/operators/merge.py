@@ -108,36 +108,39 @@ def _null_safe(a: Sequence[str], b: Sequence[str]) -> Column:
     return cond
 
 
-def _outer_join(lsel: DataFrame, rsel: DataFrame, lk: list[str], rk: list[str], hot_rows: int) -> DataFrame:
-    """Full outer join that splits hot keys over many tasks.
+def _outer_join(lsel: DataFrame, rsel: DataFrame, lk: list[str], rk: list[str], hot_rows: int, kind: str) -> DataFrame:
+    """Full or one-sided outer join that splits hot keys over many tasks.
 
-    Adaptive execution splits skewed partitions for inner and one-sided
-    outer joins, but not for full outer ones. Keys with more than
+    Adaptive execution does not split a side that may be filled with nulls:
+    both sides of a full join, one of a one-sided join. Keys with more than
     ``hot_rows`` rows on a side (found from per-key counts, so their number
     is at most the row count over ``hot_rows``) are taken apart: keys present
     on both sides are joined as an inner join salted across tasks (the larger
     side's rows get a salt, the smaller side's rows are copied once per salt,
     so every pair still meets once); keys present on one side only pass
-    through unmatched. Other keys take the plain full outer join.
+    through unmatched, or are left out where the join asks for a partner.
+    Other keys take the plain outer join.
     """
     plain = _null_safe(lk, rk)
     found = hot_keys(lsel, rsel, lk, rk, hot_rows)
     rows = found.collect()  # at most (rows of both sides) / hot_rows rows
     if not rows:
-        return lsel.join(rsel, plain, "full")
+        return lsel.join(rsel, plain, kind)
     hot = F.broadcast(lsel.sparkSession.createDataFrame(rows, found.schema))
     hk = [c for c in found.columns if c.startswith("__h")]
     lf = lsel.join(hot, _null_safe(lk, hk), "left").drop(*hk)
     rf = rsel.join(hot, _null_safe(rk, hk), "left").drop(*hk)
     extra = ["__a", "__b", "__s"]
     is_hot = F.col("__s").isNotNull()
-    cold = lf.where(~is_hot).drop(*extra).join(rf.where(~is_hot).drop(*extra), plain, "full")
+    cold = lf.where(~is_hot).drop(*extra).join(rf.where(~is_hot).drop(*extra), plain, kind)
     both = is_hot & (F.col("__a") > 0) & (F.col("__b") > 0)
     pairs = salted_join(lf.where(both).drop(*extra), rf.where(both).drop(*extra), lk, rk, hot)
-    only_l = lf.where(is_hot & (F.col("__b") == 0)).drop(*extra)
-    only_r = rf.where(is_hot & (F.col("__a") == 0)).drop(*extra)
-    return (cold.unionByName(pairs).unionByName(only_l, allowMissingColumns=True)
-            .unionByName(only_r, allowMissingColumns=True))
+    out = cold.unionByName(pairs)
+    if kind != "right":
+        out = out.unionByName(lf.where(is_hot & (F.col("__b") == 0)).drop(*extra), allowMissingColumns=True)
+    if kind != "left":
+        out = out.unionByName(rf.where(is_hot & (F.col("__a") == 0)).drop(*extra), allowMissingColumns=True)
+    return out
 
 
 def _stream_static_join(lsel: DataFrame, rsel: DataFrame, lk: list[str], rk: list[str],
@@ -159,7 +162,7 @@ def _stream_static_join(lsel: DataFrame, rsel: DataFrame, lk: list[str], rk: lis
     spark = static.sparkSession
     fields = [T.StructField(f"__h{i}", static.schema[k].dataType) for i, k in enumerate(sk)]
     fields.append(T.StructField("__s", T.IntegerType()))
-    rows = [tuple(r[f"__k{i}"] for i in range(len(sk))) + (min(1024, -(-r["__n"] // hot_rows)),)
+    rows = [tuple(r[f"__k{i}"] for i in range(len(sk))) + (-(-r["__n"] // hot_rows),)
             for r in counts]
     # one row per hot key: at most (static rows) / hot_rows rows
     hot_df = F.broadcast(spark.createDataFrame(rows, T.StructType(fields)))
@@ -196,7 +199,7 @@ def hot_keys(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_
     return j.where(big > hot_rows).select(
         *[F.coalesce(F.col(f"__k{i}"), F.col(f"__m{i}")).alias(f"__h{i}") for i in range(n)],
         F.coalesce("__a", F.lit(0)).alias("__a"), F.coalesce("__b", F.lit(0)).alias("__b"),
-        F.least(F.lit(1024), F.ceil(big / F.lit(hot_rows))).cast("int").alias("__s"))
+        F.ceil(big / F.lit(hot_rows)).cast("int").alias("__s"))
 
 
 def salted_join(lsel: DataFrame, rsel: DataFrame, lk: list[str], rk: list[str], hot: DataFrame,
@@ -236,8 +239,8 @@ def merge(left: DataFrame, right: DataFrame, on: str | Sequence[str] | None,
     secondary columns, in table order. For a right merge the key comes from
     the secondary row; for an outer merge from the primary row when present.
     ``how='cross'`` or an empty key gives every pair of rows. Hot keys are
-    split across tasks by adaptive execution (inner, left, right), or by
-    salting keys with more than ``hot_rows`` rows (full outer, and the static
+    split across tasks by adaptive execution (inner), or by salting keys with
+    more than ``hot_rows`` rows (left, right, full outer, and the static
     side of a stream-static inner merge). ``hot`` gives a fixed hot-key table
     (from ``hot_keys``) for an inner merge of two streams.
     """
@@ -260,8 +263,8 @@ def merge(left: DataFrame, right: DataFrame, on: str | Sequence[str] | None,
         c = F.col(l_alias[lk]).eqNullSafe(F.col(r_alias[rk]))
         cond = c if cond is None else cond & c
     lk_a, rk_a = [l_alias[k] for k in plan.left_keys], [r_alias[k] for k in plan.right_keys]
-    if kind == "full" and not (lsel.isStreaming or rsel.isStreaming):
-        joined = _outer_join(lsel, rsel, lk_a, rk_a, hot_rows)
+    if kind in ("full", "left", "right") and not (lsel.isStreaming or rsel.isStreaming):
+        joined = _outer_join(lsel, rsel, lk_a, rk_a, hot_rows, kind)
     elif kind == "inner" and hot is not None:
         joined = salted_join(lsel, rsel, lk_a, rk_a, hot)
     elif kind == "inner" and lsel.isStreaming != rsel.isStreaming:

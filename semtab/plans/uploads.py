@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from semtab.functions import DATE_FORMATS, is_number, parse_date, parse_number, strip_blanks
+from semtab.functions import (DATE_FORMATS, cut_label, format_edge, is_boolean_text, is_integer_text, is_number, parse_date,
+                              parse_number, strip_blanks)
+from semtab.operators import histogram as H
 from semtab.operators import merge as M
 from semtab.operators import profile as P
 from semtab.operators import typing as TY
 from semtab.schema import DATE, NOMINAL, NOMINAL_DOMAIN_CAP, NUMERIC, STRING, storage_sem_type
-from semtab.session import new_run_dir, read_table
+from semtab.session import materialize, new_run_dir, read_table
 from semtab.sources import files as FS
 from semtab.sources.arff_lines import load_arff_lines
 from semtab.sources.csv_lines import column_types, dialects, file_lines_of, load_csv_lines, physical_types
@@ -102,6 +104,80 @@ def file_column_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return _save(out, new_run_dir(spark, "file_column_profiles"))
 
 
+def file_column_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median and sample standard deviation of every Numeric column of every CSV file.
+
+    True/false cells are no numbers; a column without numbers has nulls. An
+    infinite value counts, and leaves no standard deviation (NaN).
+    """
+    _, cells = _csv_cells_typed(spark, folder)
+    keys = ["file_id", "column_name"]
+    numbers = materialize(cells.where(F.col("sem_type") == NUMERIC).select(
+        *keys, parse_number(F.col("value"), decimal_comma=False, allow_inf=True).alias("x")))
+    return P.numeric_profile(numbers, keys, "x").select(
+        *keys, F.col("n_values").alias("n_numbers"), "min", "max", "mean", "median", "std")
+
+
+def file_chart_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The chart of every column of every CSV file: ten bins of its numbers, or its ten most frequent texts.
+
+    A column is charted by its numbers if it is Numeric, or if its user chose
+    Numeric and it holds a finite number. True counts as 1 and false as 0.
+    The chart table is written and read back.
+    """
+    _, cells = _csv_cells_typed(spark, folder)
+    keys = ["file_id", "column_name"]
+    v, numeric = F.col("value"), F.col("sem_type") == NUMERIC
+    x = F.when(numeric & is_boolean_text(v), (F.lower(v) == "true").cast("double")).otherwise(parse_number(v))
+    chosen = latest_choices(read_table(spark, folder, "type_choices")).where(F.col("chosen_type") == NUMERIC)
+    values = materialize(cells.where(v.isNotNull()).select(*keys, "value", numeric.alias("numeric"), F.when(F.abs(x) != float("inf"), x).alias("x")))
+    kinds = (values.groupBy(*keys).agg(F.first("numeric").alias("numeric"), F.count("x").alias("numbers"))
+             .join(chosen.select(*keys, F.lit(True).alias("chosen")), keys, "left")
+             .select(*keys, (F.col("numeric") | (F.col("chosen").isNotNull() & (F.col("numbers") > 0))).alias("is_numeric")))
+    values = values.join(kinds, keys)
+    bins = H.histograms(values.where("is_numeric"), keys, "x").select(
+        *keys, F.lit(True).alias("is_numeric"), F.col("bin").alias("bar"),
+        F.concat(format_edge(F.col("lower")), F.lit("–"), format_edge(F.col("upper"))).alias("label"), "n")
+    counts = values.where("not is_numeric").groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n"))
+    # A ranked window with a limit keeps ten rows of each column before the shuffle.
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("n"), "value"))
+    texts = counts.withColumn("bar", place).where("bar <= 10").select(
+        *keys, F.lit(False).alias("is_numeric"), "bar", cut_label(v, 20).alias("label"), "n")
+    return _save(bins.unionByName(texts), new_run_dir(spark, "file_chart_data"))
+
+
+#: Columns that make a file a grade sheet, and those that it may have.
+SHEET_COLUMNS, SHEET_EXTRAS = ("student_id", "grade"), ("subject", "exam_date")
+
+
+def grade_sheet_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the uploaded grade sheets, CSV or ARFF, with the student's records.
+
+    Grade sheets are files with the columns ``student_id`` and ``grade``. A
+    record without a known student is kept, with nulls. The merged table and
+    the sheets' quarantined records are written; the table is read back.
+    """
+    files, lines = _catalogue(spark, folder)
+    csv, arff = load_csv_lines(files, lines), load_arff_lines(files, lines)
+    out = new_run_dir(spark, "grade_sheet_merge")
+    sheets, bad = [], []
+    for load, columns in ((csv, csv.columns), (arff, arff.attributes.withColumnRenamed("attribute", "column_name"))):
+        places = columns.groupBy("file_id").agg(*[
+            F.min(F.when(F.col("column_name") == c, F.col("position"))).alias(f"at_{c}") for c in SHEET_COLUMNS + SHEET_EXTRAS])
+        places = places.where(" and ".join(f"at_{c} is not null" for c in SHEET_COLUMNS))
+        cell = {c: F.get("values", F.col(f"at_{c}") - 1) for c in SHEET_COLUMNS + SHEET_EXTRAS}
+        number = cell["student_id"]
+        sheets.append(load.records.join(places, "file_id").select(
+            "file_id", "record_no", F.when(is_integer_text(number), strip_blanks(number).try_cast("bigint")).alias("student_id"),
+            cell["subject"].alias("subject"), parse_number(cell["grade"]).alias("grade"), cell["exam_date"].alias("exam_date")))
+        bad.append(load.quarantine.join(places, "file_id", "left_semi"))
+    bad[0].unionByName(bad[1]).write.parquet(os.path.join(out, "quarantine"))
+    sheet = sheets[0].unionByName(sheets[1])
+    students = read_table(spark, folder, "student_records")
+    merged = sheet.join(students, "student_id", "left")
+    return _save(merged.select(*sheet.columns, *[c for c in students.columns if c != "student_id"]), os.path.join(out, "merged"))
+
+
 def arff_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of every ARFF file with its declared type; bad records quarantined."""
     files, lines = _catalogue(spark, folder)

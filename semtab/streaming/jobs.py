@@ -10,6 +10,7 @@ stop, a restart neither loses nor repeats input, because file sinks and
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 
@@ -148,6 +149,41 @@ def merged_table_refresh(spark: SparkSession, folder: str, hot_rows: int = 5_000
     return spark.read.parquet(out)
 
 
+def latest_rows(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """Per ``key`` the row with the latest ``time``; of equal times, the first in the order of the other columns.
+
+    Nulls come first. One aggregate that keeps a row per key, combined before the shuffle.
+    """
+    rest = [c for c in rows.columns if c not in (key, time)]
+    age = F.lit(dt.datetime(1970, 1, 1)).cast(rows.schema[time].dataType) - F.col(time)  # smallest for the latest row
+    best = rows.groupBy(key).agg(F.min(F.struct(age.alias("__age"), *rest, time)).alias("r"))
+    return best.select(*[F.col(key) if c == key else F.col(f"r.{c}") for c in rows.columns])
+
+
+def student_snapshot_refresh(spark: SparkSession, folder: str, state: str | None = None, files_per_batch: int = 1000) -> DataFrame:
+    """A stored table of every student's latest record, kept current as rows arrive.
+
+    Each batch is merged with the table that the batch before it left, and
+    stored under its own number: a batch that is run again after a stop
+    writes the same table. Late and repeated rows change nothing. ``state``
+    names the job's folder; by default one below the work folder.
+    """
+    base = state or _job_dir(spark, "student_snapshot_refresh", folder)
+    tables = os.path.join(base, "snapshot")
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        new = latest_rows(batch, "student_id", "updated_at")
+        if batch_id > 0:
+            new = latest_rows(new.unionByName(spark.read.parquet(os.path.join(tables, f"batch={batch_id - 1}"))), "student_id", "updated_at")
+        new.write.mode("overwrite").parquet(os.path.join(tables, f"batch={batch_id}"))
+
+    _run(read_stream(spark, folder, "student_records", files_per_batch).writeStream.foreachBatch(refresh)
+         .option("checkpointLocation", os.path.join(base, "checkpoint")).trigger(availableNow=True).start())
+    stored = spark.read.parquet(tables)
+    last = stored.agg(F.max("batch")).first()[0]
+    return spark.read.parquet(os.path.join(tables, f"batch={last or 0}"))
+
+
 def stream_file_ingest(spark: SparkSession, folder: str, buckets: int = 64) -> DataFrame:
     """File lines, as they arrive, loaded into the typed CSV cell table.
 

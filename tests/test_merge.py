@@ -4,6 +4,7 @@ checked against a brute-force pairing in plain Python."""
 from __future__ import annotations
 
 import itertools
+from collections import Counter
 
 import pytest
 
@@ -132,3 +133,18 @@ def test_outer_merge_splits_hot_keys_without_changing_rows(spark):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
     plain = M.merge(left, right, "k", "outer", hot_rows=10**9)
     assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("how", ["left", "right"])
+def test_one_sided_merge_splits_common_and_null_keys(spark, how):
+    """One key and null hold most rows of both sides; the same rows come out as without splitting."""
+    left = spark.createDataFrame([(k, i) for i, k in enumerate([1] * 9 + [None] * 7 + [2, 3, 4])], "k int, a int")
+    right = spark.createDataFrame([(k, i) for i, k in enumerate([1] * 8 + [5] * 6 + [None] * 6 + [3, 6])], "k int, b int")
+    only_left, only_right = left.where("k is not null"), right.where("k is not null")
+    for one, two in ((left, right), (only_left, right), (left, only_right)):
+        got = [tuple(r) for r in M.merge(one, two, "k", how, hot_rows=3).collect()]
+        a, b = one.collect(), two.collect()
+        pairs = [(x.k, x.a, y.b) for x in a for y in b if x.k == y.k]
+        alone = [(x.k, x.a, None) for x in a if x.k not in {y.k for y in b}] if how == "left" else \
+            [(y.k, None, y.b) for y in b if y.k not in {x.k for x in a}]
+        assert Counter(got) == Counter(pairs + alone)

@@ -144,3 +144,21 @@ def test_head_by_position_equals_first_rows_of_the_index(spark):
         head = sorted((r.row_index, r.id) for r in R.head_by_position(df, n).collect())
         full = sorted((r.row_index, r.id) for r in R.with_row_index(df).where(F.col("row_index") < n).collect())
         assert head == full, n
+
+
+def test_student_snapshot_with_late_and_repeated_rows(spark):
+    """Three deliveries, the second with an older row, a repeated one and an equal time; the last run adds nothing."""
+    kind = "student_id bigint, name string, age double, updated_at timestamp_ntz"
+    day = [dt.datetime(2024, 1, d) for d in range(1, 6)]
+    folder = tempfile.mkdtemp(prefix="run-")
+    table, state = os.path.join(folder, "student_records.parquet"), os.path.join(folder, "state")
+    deliveries = [
+        ([(1, "ana", 20.0, day[2]), (2, "bo", None, day[1])], {(1, "ana", 20.0, day[2]), (2, "bo", None, day[1])}),
+        ([(1, "ana", 19.0, day[0]), (2, "bo", None, day[1]), (2, "al", float("nan"), day[1]), (2, "al", 7.0, day[1])],
+         {(1, "ana", 20.0, day[2]), (2, "al", 7.0, day[1])}),
+        ([(1, None, None, day[4]), (3, "cy", 1.0, day[0])], {(1, None, None, day[4]), (2, "al", 7.0, day[1]), (3, "cy", 1.0, day[0])})]
+    for rows, want in deliveries:
+        spark.createDataFrame(rows, kind).coalesce(1).write.mode("append").parquet(table)
+        for _ in range(2):
+            got = [tuple(r) for r in J.student_snapshot_refresh(spark, folder, state=state).collect()]
+            assert len(got) == len(want) and set(got) == want

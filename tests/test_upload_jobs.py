@@ -190,3 +190,73 @@ def test_round_trip_laws(spark, folder):
     records = records.withColumn("age", F.when(~F.isnan("age"), F.col("age")))
     back = U.arff_roundtrip(spark, folder)
     assert back.exceptAll(records).count() == 0 and records.exceptAll(back).count() == 0
+
+
+def _number(v, comma):
+    if v is None or not _is_num(v, comma):
+        return None
+    return float(v.strip().replace(",", ".") if comma else v.strip())
+
+
+def test_file_column_medians(spark, folder):
+    want = {}
+    for key, cells in _cells(spark, folder).items():
+        if cells[0][1] == "Numeric":
+            x = pd.Series([n for n in (_number(v, False) for v, _ in cells) if n is not None], dtype=float)
+            want[key] = (len(x), x.median(), x.std()) if len(x) else (0, None, None)
+    got = {(r.file_id, r.column_name): r for r in U.file_column_medians(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for key, (n, median, std) in want.items():
+        assert got[key].n_numbers == n
+        assert (got[key].median is None) == (n == 0) and (got[key].std is None) == (n < 2)
+        if n:
+            assert got[key].median == pytest.approx(median, nan_ok=True)
+        if n > 1:
+            assert got[key].std == pytest.approx(std, nan_ok=True, rel=1e-6, abs=1e-9)
+
+
+def test_file_chart_data(spark, folder):
+    chosen = {(r.file_id, r.column_name) for r in U.type_choice_latest(spark, folder).collect() if r.chosen_type == "Numeric"}
+    got = defaultdict(list)
+    for r in U.file_chart_data(spark, folder).orderBy("bar").collect():
+        got[(r.file_id, r.column_name)].append((r.is_numeric, r.bar, r.label, r.n))
+    charted = set()
+    for key, cells in _cells(spark, folder).items():
+        values = [v for v, _ in cells if v is not None]
+        numeric = cells[0][1] == "Numeric"
+        x = [float(v.lower() == "true") if numeric and v.lower() in ("true", "false") else _number(v, True) for v in values]
+        x = [n for n in x if n is not None and math.isfinite(n)]
+        if numeric or (key in chosen and x):
+            assert [b[:2] for b in got[key]] == ([(True, i) for i in range(1, 11)] if x else [])
+            if x:
+                low, high = (min(x), max(x)) if min(x) < max(x) else (x[0] - 0.5, x[0] + 0.5)
+                edges = [low + i * ((high - low) / 10) for i in range(10)]
+                bins = Counter(max(i for i, e in enumerate(edges, 1) if e <= n) for n in x)
+                assert [b[3] for b in got[key]] == [bins[i] for i in range(1, 11)]
+        else:
+            top = sorted(Counter(values).items(), key=lambda c: (-c[1], c[0]))[:10]
+            assert got[key] == [(False, i, v if len(v) <= 20 else v[:17] + "...", n) for i, (v, n) in enumerate(top, 1)]
+        if got[key]:
+            charted.add(key)
+    assert {k for k, v in got.items() if v} == charted
+
+
+def test_grade_sheet_merge(spark, folder):
+    students = defaultdict(list)
+    for r in spark.read.parquet(os.path.join(folder, "student_records.parquet")).collect():
+        students[r.student_id].append((r.name, r.course, r.semester, r.updated_at))
+    sheets = defaultdict(dict)
+    for r in U.csv_ingest(spark, folder).collect():
+        sheets[(r.file_id, r.record_no)][r.column_name] = r.value
+    for r in U.arff_ingest(spark, folder).collect():
+        sheets[(r.file_id, r.record_no)][r.attribute] = r.value
+    want = Counter()
+    for (file, record), cells in sheets.items():
+        if "student_id" in cells and "grade" in cells:
+            number = (cells["student_id"] or "").strip()
+            number = int(number) if INTEGER.match(number) and -2**63 <= int(number) < 2**63 else None
+            for student in students.get(number) or [(None,) * 4]:
+                want[(file, record, number, cells.get("subject"), _number(cells["grade"], True), cells.get("exam_date"), *student)] += 1
+    got = U.grade_sheet_merge(spark, folder).select(
+        "file_id", "record_no", "student_id", "subject", "grade", "exam_date", "name", "course", "semester", "updated_at")
+    assert Counter(tuple(r) for r in got.collect()) == want and want
