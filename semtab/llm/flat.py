@@ -50,7 +50,7 @@ def texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0]:at[-1]], at - at[0]
 
 
-def pieces(batches: Iterator[pa.RecordBatch], text: str, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterator[pa.RecordBatch], text: str, most: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with about ``most`` bytes of text; a longer text is a run of its own."""
     for batch in batches:
         sizes = np.diff(texts(batch.column(batch.schema.get_field_index(text)))[1])
