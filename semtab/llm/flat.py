@@ -107,8 +107,15 @@ class Prefix:
         return (self.sums[end] - self.sums[start]) * self.inverse[start]
 
 
-def hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, which: int = 0) -> np.ndarray:
-    return mix(Prefix(data, which).of(start, end) + (end - start).astype(np.uint64))
+def hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, which: int = 0, stretch: int = 1 << 19) -> np.ndarray:
+    """Hash of every span. Prefix hashes take many times the room of the bytes, so spans are hashed one ``stretch`` of data at a time."""
+    out = np.empty(len(start), np.uint64)
+    cuts = (np.flatnonzero(np.diff(start // stretch)) + 1).tolist()
+    for a, b in zip([0, *cuts], [*cuts, len(start)], strict=True):
+        if b > a:
+            low, high = start[a:b].min(), end[a:b].max()
+            out[a:b] = Prefix(data[low:high], which).of(start[a:b] - low, end[a:b] - low)
+    return mix(out + (end - start).astype(np.uint64))
 
 
 def lists(counts: np.ndarray, values: pa.Array) -> pa.Array:
