@@ -45,8 +45,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with the token ids of their text, and the text that the ids decode to."""
-    file = bpe.word_tokenizer_file()
-    return bpe.decode(bpe.encode(docs, file), file)
+    return bpe.encode(docs, bpe.word_tokenizer_file(), decoded="decoded")
 
 
 STAGES = [

@@ -181,21 +181,27 @@ def _loaded(tokenizer_json: str) -> WordPairs:
     return _LOADED[key]
 
 
-def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of each whole text in ``ids``; a null or empty text has none.
 
-    The file is read on the driver and sent to the tasks once. A column already named ``ids`` is replaced.
+    With ``decoded``, that column holds the text that the ids stand for, made in the
+    same pass, so that a task needs one Python process instead of the two that a
+    call of ``decode`` on the result takes. The file is read on the driver and sent
+    to the tasks once. Columns already named like the new ones are replaced.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())  # a vocabulary file of a few MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _loaded(shared.value)
-        for batch in pieces(batches, text, 1 << 20):
-            yield batch.append_column(ids, pairs.encode(batch.column(text).to_pylist()))
+        for batch in pieces(batches, text):
+            made = pairs.encode(batch.column(text).to_pylist())
+            batch = batch.append_column(ids, made)
+            yield batch.append_column(decoded, pa.array(pairs.decode(made), pa.string())) if decoded else batch
 
-    rest = docs.drop(ids) if ids != text else docs
-    return rest.mapInArrow(run, rest.withColumn(ids, F.lit(None).cast("array<int>")).schema)
+    rest = docs.drop(*{ids, decoded or ids} - {text})
+    schema = rest.withColumn(ids, F.lit(None).cast("array<int>"))
+    return rest.mapInArrow(run, (schema.withColumn(decoded, F.lit(None).cast("string")) if decoded else schema).schema)
 
 
 def decode(tokens: DataFrame, tokenizer_file: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -222,8 +228,7 @@ def word_tokenizer_file(folder: str | None = None) -> str:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, and hashes of its ids and of the text they decode to."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    tokens = encode(docs, word_tokenizer_file()).select("doc_id", "ids")
-    return decode(tokens, word_tokenizer_file()).select(
+    return encode(docs, word_tokenizer_file(), decoded="decoded").select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -157,6 +157,8 @@ def test_encoding_equals_the_tokenizers_library(docs):
         ids = theirs.encode(t or "", add_special_tokens=False).ids
         want.append((i, tuple(ids), theirs.decode(ids, skip_special_tokens=False)))
     _same([(r["doc_id"], tuple(r["ids"]), r["decoded"]) for r in got], want)
+    at_once = bpe.encode(docs, file, decoded="decoded").select("doc_id", "ids", "decoded").collect()
+    _same([(r["doc_id"], tuple(r["ids"]), r["decoded"]) for r in at_once], want)
 
 
 def test_shards_are_even_and_gapless(docs):
