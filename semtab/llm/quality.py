@@ -20,10 +20,14 @@ from semtab.session import materialize, read_table
 
 KINDS = ("clean", "junk", "toxic")
 CLEAN, JUNK, TOXIC, NO_VOTE = 0, 1, 2, 3
-#: Plain insults; one of them makes the labeller vote "toxic".
+#: Plain English insults; one of them makes the labeller vote "toxic", and without one it has no say.
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 #: Labellers on the text, in the order of their votes; people's labels, where there are any, vote last.
-LABELLERS = ("symbols", "capitals", "repeated words", "word length", "insults")
+LABELLERS = ("symbols", "capitals", "repeated words", "word length", "insults", "toxic words")
+#: A word marks toxic texts of its language if so many labelled ones hold it, and so large a share of all labelled texts with it is toxic.
+MARK_TEXTS, MARK_SHARE = 3, 0.8
+#: Different marks that make the labeller vote "toxic"; a single one is often chance.
+MARKS = 2
 #: Bits of a feature number.
 BITS = 18
 _SYMBOL = np.isin(np.arange(256), list(b"#$%&*+<=>@\\^_`{|}~!"))
@@ -63,7 +67,11 @@ class _Read:
         rude[self.core_doc[np.isin(self.hash, _INSULT_HASHES)]] = True
         style = np.stack([np.where(symbols > 0.03, JUNK, CLEAN), np.where(capitals > 0.4, JUNK, CLEAN), np.where(again > 0.2, JUNK, CLEAN),
                           np.where(length > 15, JUNK, CLEAN)])
-        return np.concatenate([np.where(self.words >= 5, style, NO_VOTE), [np.where(rude, TOXIC, CLEAN)]])
+        return np.concatenate([np.where(self.words >= 5, style, NO_VOTE), [np.where(rude, TOXIC, NO_VOTE)]])
+
+    def in_language(self, language: np.ndarray) -> np.ndarray:
+        """A key for every word and the language of its text."""
+        return mix(self.hash ^ language.view(np.uint64)[self.core_doc])
 
     def features(self) -> tuple[np.ndarray, np.ndarray]:
         """Text and number of every different feature: words, their first four bytes, and steps of the measures."""
@@ -87,11 +95,35 @@ def _word_hashes(words: tuple[str, ...]) -> np.ndarray:
 _INSULT_HASHES = _word_hashes(INSULTS)
 
 
-def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many labelled texts, and how many toxic ones, hold each word of a language."""
     for batch in pieces(batches, "text"):
-        votes = _Read(batch.column("text")).votes()
-        code = sum(v.astype(np.int64) * 4**i for i, v in enumerate(votes))
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(code, pa.int32())], ["id", "votes"])
+        read = _Read(batch.column("text"))
+        key, doc = read.in_language(batch.column("language").to_numpy()), read.core_doc
+        order = np.lexsort((doc, key))
+        key, doc = key[order], doc[order]
+        once = np.r_[True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])] if len(key) else np.empty(0, bool)
+        some, place = np.unique(key[once], return_inverse=True)
+        toxic = batch.column("said").to_numpy()[doc[once]] == TOXIC
+        yield pa.RecordBatch.from_arrays([pa.array(some.view(np.int64)), pa.array(np.bincount(place, minlength=len(some)), pa.int64()),
+                                          pa.array(np.bincount(place, toxic, len(some)).astype(np.int64))], ["word", "n", "toxic"])
+
+
+def toxic_words(docs: DataFrame, said: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of words that mark toxic texts, learned from all labelled ones, and for whom each word counts.
+
+    ``docs``: ``id``, ``text``, ``language``; ``said``: ``id``, ``said``. A label must not
+    vouch for itself, so a labelled text is judged by the labels of all others: bit 0
+    is set if the word is a mark for texts without a label, bit 1 for those labelled
+    as not toxic, bit 2 for those labelled as toxic.
+    """
+    counted = docs.join(said, "id").select("text", "language", "said").mapInArrow(_count_words, "word bigint, n bigint, toxic bigint")
+    marks = (counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+             .where((F.col("toxic") >= MARK_TEXTS) & (F.col("toxic") >= MARK_SHARE * (F.col("n") - 1))).toArrow())
+    word, n, toxic = (marks.column(c).to_numpy() for c in ("word", "n", "toxic"))
+    use = sum(((t >= MARK_TEXTS) & (t >= MARK_SHARE * m)).astype(np.int64) << bit for bit, (t, m) in enumerate(((toxic, n), (toxic, n - 1), (toxic - 1, n - 1))))
+    order = np.argsort(word.view(np.uint64))
+    return word.view(np.uint64)[order], use[order]
 
 
 def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
@@ -99,16 +131,20 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> tupl
 
     ``patterns``: a row for each pattern, a column for each labeller. At the start
     a vote for a problem weighs more than one for a clean text, as most labellers
-    see only one kind of problem.
+    see only one kind of problem. A labeller that never votes for clean texts speaks up
+    or stays silent; how often it is silent is estimated for each kind, like a vote.
+    For the others a missing vote tells nothing.
     """
+    votes, silent = (CLEAN, JUNK, TOXIC, NO_VOTE), ~(patterns == CLEAN).any(axis=0)
     weight = np.stack([(patterns == k).sum(axis=1) * (1.0 if k == CLEAN else 2.0 * patterns.shape[1]) for k in range(len(KINDS))], axis=1) + 0.1
     posterior = weight / weight.sum(axis=1, keepdims=True)
     for _ in range(rounds):
         mass = posterior * counts[:, None]
         prior = (mass.sum(axis=0) + 1) / (counts.sum() + len(KINDS))
-        right = np.stack([[mass[patterns[:, j] == v].sum(axis=0) for v in range(len(KINDS))] for j in range(patterns.shape[1])]) + 0.5
+        right = np.stack([[mass[patterns[:, j] == v].sum(axis=0) for v in votes] for j in range(patterns.shape[1])]) + 0.5
+        right[~silent, NO_VOTE] = 0
         right /= right.sum(axis=1, keepdims=True)  # labeller, vote, kind
-        log = np.log(prior) + sum(np.where((patterns[:, j] != NO_VOTE)[:, None], np.log(right[j][np.minimum(patterns[:, j], TOXIC)]), 0)
+        log = np.log(prior) + sum(np.log(np.where(right[j] > 0, right[j], 1))[patterns[:, j]]
                                   for j in range(patterns.shape[1]))
         posterior = np.exp(log - log.max(axis=1, keepdims=True))
         posterior /= posterior.sum(axis=1, keepdims=True)
@@ -139,23 +175,47 @@ def train(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 12, batch: i
     return weights
 
 
-def judge(docs: DataFrame, labels: DataFrame | None = None, sample: int = 12_000, text: str = "text", ident: str = "doc_id") -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame | None = None, sample: int = 12_000, text: str = "text", ident: str = "doc_id",
+          lang: str = "lang") -> DataFrame:
     """``docs`` with ``kind`` (``clean``, ``junk`` or ``toxic``) and the chances ``p_clean``, ``p_junk``, ``p_toxic``.
 
     ``labels`` (``doc_id``, ``quality`` 0/1, ``toxic`` 0/1) holds people's labels of some
     documents; they count as one more labeller, trusted as far as it agrees with the
-    others. Votes and estimates cover all documents; the scorer is fitted on a random
+    others. They also teach which words mark toxic texts, in each language by itself if
+    ``docs`` has a column ``lang``. Votes and estimates cover all documents; the scorer is fitted on a random
     ``sample`` of about that many. A null or empty text has no words and is judged
     by its measures alone. Columns already named like the new ones are replaced.
     """
     spark = docs.sparkSession
-    votes = docs.select(F.col(ident).alias("id"), F.col(text).alias("text")).mapInArrow(_vote, f"id {docs.schema[ident].dataType.simpleString()}, votes int")
-    top = 4 ** len(LABELLERS)
-    if labels is None:
-        votes = votes.withColumn("votes", F.col("votes") + NO_VOTE * top)
-    else:
+    language = F.xxhash64(lang) if lang in docs.columns else F.lit(0).cast("bigint")
+    read = docs.select(F.col(ident).alias("id"), F.col(text).alias("text"), language.alias("language"))
+    said, marks = None, (np.empty(0, np.uint64), np.empty(0, np.int64))
+    if labels is not None:
         said = labels.groupBy(F.col("doc_id").alias("id")).agg(F.when(F.max("toxic") == 1, TOXIC).when(F.min("quality") == 0, JUNK).otherwise(CLEAN).alias("said"))
-        votes = votes.join(said, "id", "left").select("id", (F.col("votes") + top * F.coalesce("said", F.lit(NO_VOTE))).cast("int").alias("votes"))
+        marks = toxic_words(read, said)
+    known = spark.sparkContext.broadcast(marks)
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, use = known.value
+        for batch in pieces(batches, "text"):
+            seen = _Read(batch.column("text"))
+            code = sum(v.astype(np.int64) * 4**i for i, v in enumerate(seen.votes()))
+            marked = np.zeros(len(batch), np.int64)
+            if len(words):
+                key = seen.in_language(batch.column("language").to_numpy())
+                place = np.minimum(np.searchsorted(words, key), len(words) - 1)
+                hit = words[place] == key
+                doc, place = np.unique(np.stack([seen.core_doc[hit], place[hit]]), axis=1)
+                for bit in range(3):
+                    marked |= (np.bincount(doc, use[place] >> bit & 1, len(batch)) >= MARKS).astype(np.int64) << bit
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(code, pa.int32()), pa.array(marked, pa.int32())], ["id", "votes", "marked"])
+
+    votes = read.mapInArrow(vote, f"id {docs.schema[ident].dataType.simpleString()}, votes int, marked int")
+    top = 4 ** len(LABELLERS)
+    votes = votes.join(said, "id", "left") if said is not None else votes.withColumn("said", F.lit(None).cast("int"))
+    bit = F.when(F.col("said").isNull(), 1).when(F.col("said") != TOXIC, 2).otherwise(4)
+    words_say = F.when(F.col("marked").bitwiseAND(bit) > 0, TOXIC).otherwise(NO_VOTE)
+    votes = votes.select("id", (F.col("votes") + top // 4 * words_say + top * F.coalesce("said", F.lit(NO_VOTE))).cast("int").alias("votes"))
     votes = materialize(votes)
     found = votes.groupBy("votes").count().collect()  # at most 4 to the number of labellers
     code, counts = np.array([r["votes"] for r in found], np.int64), np.array([r["count"] for r in found], float)
@@ -195,5 +255,5 @@ def judge(docs: DataFrame, labels: DataFrame | None = None, sample: int = 12_000
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its kind, the chance of each kind, and whether it is kept."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return judge(docs, read_table(spark, folder, "labels")).drop("text").withColumn("kept", F.col("kind") == "clean")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    return judge(docs, read_table(spark, folder, "labels")).drop("text", "lang").withColumn("kept", F.col("kind") == "clean")

@@ -194,6 +194,14 @@ def test_quality_on_labels_that_training_did_not_see(spark, tiny):
     assert sum(clean) >= 0.97 * len(clean) and sum(junk) >= 0.85 * len(junk)
 
 
+def test_toxic_texts_are_found_in_every_language(spark, data_root):
+    docs, labels = (spark.read.parquet(os.path.join(data_root, "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
+    judged = quality.judge(docs, labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1 and quality = 1"), "doc_id")
+    found = {(r["lang"], r["toxic"]): r["found"] for r in judged.groupBy("lang", "toxic").agg(F.avg((F.col("kind") == "toxic").cast("int")).alias("found")).collect()}
+    for lang in ("de", "en", "es", "fr"):
+        assert found[lang, 1] >= 0.45 and found[lang, 0] <= 0.03, (lang, found)
+
+
 def test_url_verdicts(spark):
     rows = [(1, "https://Shop.example.com/en/1?x", '<a href="http://bad.net/">'), (2, "http://www.example.com/en/", None), (3, "http://a.bad.net/es/1#t", ""),
             (4, None, None), (5, "no host", ""), (6, "http://friend.org/x", "<a href='http://a.bad.net/es/1'>"), (7, "http://quiet.org", "")]
