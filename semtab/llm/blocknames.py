@@ -28,7 +28,7 @@ _REMEMBERED = 64 << 20
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per block. Content stands only where a task meets it first; later ones refer to that place."""
-    seen: dict[bytes, int] = {}
+    seen: dict[bytes, tuple[int, int]] = {}
     size = 0
     for batch in pieces(batches, "text"):
         data, at = texts(batch.column("text"))
@@ -41,7 +41,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             many = max(1, -(-len(text) // BLOCK))
             for k in range(many):
                 block = text[k * BLOCK:(k + 1) * BLOCK]
-                here = row << 20 | k
+                here = (row, k)
                 first = seen.setdefault(block, here)
                 if first == here:
                     size += len(block)
@@ -55,8 +55,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen, size = {}, 0
         first_row = pa.array([i if d else None for i, d in zip(owner, digest, strict=True)], pa.int32())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(place, pa.int64()), pa.array(same, pa.int64()), pa.array(content, pa.binary()), pa.array(count, pa.int32()),
-             pa.array(digest, pa.string()), batch.column("doc").take(first_row)], ["place", "same", "block", "blocks", "sha", "doc"])
+            [*(pa.array([x[i] for x in where], pa.int64()) for where in (place, same) for i in (0, 1)), pa.array(content, pa.binary()), pa.array(count, pa.int32()),
+             pa.array(digest, pa.string()), batch.column("doc").take(first_row)], ["row", "at", "same_row", "same_at", "block", "blocks", "sha", "doc"])
 
 
 def _numbered(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -92,11 +92,10 @@ def group_copies(docs: DataFrame, text: str = "text", ident: str = "doc_id") ->
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"),
                        F.struct(*[F.col(f"`{c}`") for c in columns], chars.alias("__chars")).alias("doc"))
     doc_type = rows.schema["doc"].dataType.simpleString()
-    blocks = stored(rows.mapInArrow(_blocks, f"place bigint, same bigint, block binary, blocks int, sha string, doc {doc_type}"), "text-blocks")
+    blocks = stored(rows.mapInArrow(_blocks, f"row bigint, at bigint, same_row bigint, same_at bigint, block binary, blocks int, sha string, doc {doc_type}"), "text-blocks")
 
-    names = _numbered(blocks.where("block is not null").select(F.col("place").alias("same"), "block"), ["block"])
-    parts = blocks.select("place", "same", "blocks").join(names, "same").select(F.shiftright("place", 20).alias("row"),
-                                                                              F.col("place").bitwiseAND((1 << 20) - 1).alias("at"), "blocks", "name")
+    names = _numbered(blocks.where("block is not null").select(F.col("row").alias("same_row"), F.col("at").alias("same_at"), "block"), ["block"])
+    parts = blocks.select("row", "at", "same_row", "same_at", "blocks").join(names, ["same_row", "same_at"]).select("row", "at", "blocks", "name")
     one, more = parts.where("blocks = 1").select("row", "blocks", "name"), materialize(parts.where("blocks > 1"))
     finished = [materialize(one)]
     while more.limit(1).count():
@@ -113,7 +112,7 @@ def group_copies(docs: DataFrame, text: str = "text", ident: str = "doc_id") ->
     for part in finished[1:]:
         identity = identity.union(part)
 
-    known = blocks.where("sha is not null").select(F.shiftright("place", 20).alias("row"), "sha", "doc").join(identity, "row")
+    known = blocks.where("sha is not null").select("row", "sha", "doc").join(identity, "row")
     known = materialize(known)
     order = F.struct(-F.col("doc.__chars"), F.col(f"doc.`{ident}`").isNull(), F.col(f"doc.`{ident}`").alias("id"), F.col("row").alias("row"))
     groups = known.groupBy("blocks", "name").agg(F.count(F.lit(1)).alias("group_size"), F.min(order).alias("stays"))

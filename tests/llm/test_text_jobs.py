@@ -11,6 +11,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,6 +113,13 @@ def test_exact_copies(docs):
     assert got.where("kept").count() == len(groups)
 
 
+def test_blocks_of_rows_from_late_partitions():
+    row = 1500 << 33  # a row number of partition 1500
+    batch = pa.RecordBatch.from_pydict({"row": [row, row + 1], "text": ["a b", "ab"], "doc": [1, 2]})
+    got = pa.Table.from_batches(blocknames._blocks(iter([batch]))).to_pylist()
+    assert [(r["row"], r["at"], r["same_row"], r["same_at"], r["block"]) for r in got] == [(row, 0, row, 0, b"ab"), (row + 1, 0, row, 0, None)]
+
+
 def test_near_copies(docs):
     sets = []
     for i, t, _ in _texts():
