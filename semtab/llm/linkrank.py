@@ -3,7 +3,9 @@
 Path rules settle the pages they fit. For all other pages their host decides:
 personalised PageRank from the hosts of allowed pages follows links forwards
 (who is linked from trusted hosts earns trust), and from the hosts of blocked
-pages backwards (who links to blocked hosts earns distrust).
+pages backwards (who links to blocked hosts earns distrust). Distrust counts only where it
+outweighs what the unblocked pages of the same hosts spread, and the background:
+what a host would get if distrust started from all hosts alike.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ RULES = (
     ("block", "net", "/fr/"),
 )
 
+#: Share of a host's rank that its links pass on.
+DAMPING = 0.85
+
 
 def host_of(url: Column) -> Column:
     """Lower-cased host after the first ``://``; empty without one."""
@@ -63,15 +68,16 @@ def host_links(pages: DataFrame, host: str = "host", html: str = "html") -> Data
             .groupBy("src", "dst").agg(F.sum("count").cast("double").alias("weight")))
 
 
-def pagerank(links: DataFrame, seeds: DataFrame, rounds: int = 8, damping: float = 0.85) -> DataFrame:
-    """Personalised PageRank: ``host``, ``rank`` after ``rounds`` steps from ``seeds`` (``host``, ``mass``)."""
+def pagerank(links: DataFrame, seeds: DataFrame, rounds: int = 8, damping: float = DAMPING) -> DataFrame:
+    """Personalised PageRank from ``seeds``: ``host`` and a rank for each other column, which holds the mass at the start."""
+    kinds = [c for c in seeds.columns if c != "host"]
     out = links.groupBy("src").agg(F.sum("weight").alias("out"))
     shares = materialize(links.join(out, "src").select("src", "dst", (damping * F.col("weight") / F.col("out")).alias("share")))
-    start = materialize(seeds.select("host", ((1 - damping) * F.col("mass")).alias("rank")))
+    start = materialize(seeds.select("host", *[((1 - damping) * F.col(k)).alias(k) for k in kinds]))
     ranks = start
     for step in range(rounds):
-        moved = shares.join(ranks, shares["src"] == ranks["host"]).select(F.col("dst").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
-        ranks = start.union(moved).groupBy("host").agg(F.sum("rank").alias("rank"))
+        moved = shares.join(ranks, shares["src"] == ranks["host"]).select(F.col("dst").alias("host"), *[(F.col(k) * F.col("share")).alias(k) for k in kinds])
+        ranks = start.union(moved).groupBy("host").agg(*[F.sum(k).alias(k) for k in kinds])
         if step % 4 == 3:  # keeps plans short
             ranks = materialize(ranks)
     return ranks
@@ -81,8 +87,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
                url: str = "url", html: str = "html") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``).
 
-    A host is blocked if distrust makes up more than ``threshold`` of its trust
-    and distrust together; a host that neither reaches is allowed. A null url,
+    Distrust starts from blocked pages. A host is blocked if distrust makes up more
+    than ``threshold`` of all that reaches it (trust, distrust, and what the other
+    pages of hosts with blocked ones spread the same way), and is more than the
+    background from other hosts; a host that none reaches is allowed. A null url,
     or one without ``://``, has an empty host and path, fits no rule and is
     allowed. Columns already named like the new ones are replaced.
     """
@@ -90,16 +98,23 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     named = pages.withColumns(new).withColumn("__rule", best_rule(F.col("host"), F.col("path"), rules))
     counts = materialize(named.groupBy("host").agg(
         F.count_if(F.col("__rule.verdict") == "allow").alias("allow"),
-        F.count_if(F.col("__rule.verdict") == "block").alias("block")))
+        F.count_if(F.col("__rule.verdict") == "block").alias("block"), F.count(F.lit(1)).alias("pages")).where("host != ''"))
     all_ = counts.agg(F.sum("allow"), F.sum("block")).first()
     links = materialize(host_links(named.select("host", F.col(html).alias("html"))))
-    back = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
-    seeds = [counts.where(F.col("host") != "").where(F.col(k) > 0).select("host", (F.col(k) / F.lit(float(n or 1))).alias("mass"))
-             for k, n in (("allow", all_[0]), ("block", all_[1]))]
-    trust = pagerank(links, seeds[0]).withColumnRenamed("rank", "__trust")
-    distrust = pagerank(back, seeds[1]).withColumnRenamed("rank", "__distrust")
-    bad = (trust.join(distrust, "host", "full").na.fill(0.0, ["__trust", "__distrust"])
-           .where(F.col("__distrust") > threshold * (F.col("__trust") + F.col("__distrust"))).select("host", F.lit("block").alias("__host")))
+    hosts = materialize(counts.select("host").union(links.select("src")).union(links.select("dst")).distinct().join(counts, "host", "left").na.fill(0))
+    n = hosts.count()
+    # Both directions are followed at once: a host stands in the graph once for each.
+    ahead, back = (lambda c: F.concat(F.lit(">"), c)), (lambda c: F.concat(F.lit("<"), c))
+    both = links.select(ahead("src").alias("src"), ahead("dst").alias("dst"), "weight").union(links.select(back("dst"), back("src"), "weight"))
+    zero, blocked = F.lit(0.0), F.lit(float(all_[1] or 1))
+    seeds = hosts.where("allow > 0").select(ahead("host").alias("host"), (F.col("allow") / F.lit(float(all_[0] or 1))).alias("trust"),
+                                            zero.alias("distrust"), zero.alias("spared"), zero.alias("level")).union(
+        hosts.select(back("host"), zero, F.col("block") / blocked, F.when(F.col("block") > 0, (F.col("pages") - F.col("block")) / blocked).otherwise(0.0),
+                     F.lit(1.0 / max(n, 1))))
+    ranks = pagerank(both, seeds).groupBy(F.expr("substring(host, 2)").alias("host")).agg(*[F.sum(k).alias(k) for k in ("trust", "distrust", "spared", "level")])
+    others = F.col("level") - (1 - DAMPING) / max(n, 1)  # without the host's own start
+    bad = ranks.where((F.col("distrust") > threshold * (F.col("trust") + F.col("distrust") + F.col("spared"))) & (F.col("distrust") > others)) \
+        .select("host", F.lit("block").alias("__host"))
     keep = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
     return (named.join(materialize(bad), "host", "left")
             .select(*[F.col(f"`{c}`") for c in keep], "host", "path", F.col("__rule.rule").alias("rule"),

@@ -220,6 +220,12 @@ def test_url_verdicts(spark):
     assert got[6]["verdict"] == "block" and got[7]["verdict"] == "allow"
 
 
+def test_some_blocked_pages_do_not_block_their_host(spark):
+    rows = [(0, "http://shop.net/es/1", ""), *[(i, f"http://shop.net/en/{i}", "") for i in range(1, 4)], (4, "http://other.org/", "")]
+    got = {r["page_id"]: r["verdict"] for r in linkrank.judge_urls(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got == {0: "block", 1: "allow", 2: "allow", 3: "allow", 4: "allow"}
+
+
 def test_empty_table(spark, tmp_path):
     path = str(tmp_path / "none.parquet")
     spark.createDataFrame([], "doc_id bigint, text string").write.parquet(path)
