@@ -68,19 +68,27 @@ def host_links(pages: DataFrame, host: str = "host", html: str = "html") -> Data
             .groupBy("src", "dst").agg(F.sum("count").cast("double").alias("weight")))
 
 
-def pagerank(links: DataFrame, seeds: DataFrame, rounds: int = 8, damping: float = DAMPING) -> DataFrame:
-    """Personalised PageRank from ``seeds``: ``host`` and a rank for each other column, which holds the mass at the start."""
+def pagerank(links: DataFrame, seeds: DataFrame, tolerance: float = 1e-4, damping: float = DAMPING) -> DataFrame:
+    """Personalised PageRank from ``seeds``: ``host`` and a rank for each other column, which holds the mass at the start.
+
+    Rounds go on until four of them change the ranks by less than ``tolerance`` in
+    sum and reach no further host.
+    """
     kinds = [c for c in seeds.columns if c != "host"]
     out = links.groupBy("src").agg(F.sum("weight").alias("out"))
     shares = materialize(links.join(out, "src").select("src", "dst", (damping * F.col("weight") / F.col("out")).alias("share")))
     start = materialize(seeds.select("host", *[((1 - damping) * F.col(k)).alias(k) for k in kinds]))
-    ranks = start
-    for step in range(rounds):
-        moved = shares.join(ranks, shares["src"] == ranks["host"]).select(F.col("dst").alias("host"), *[(F.col(k) * F.col("share")).alias(k) for k in kinds])
-        ranks = start.union(moved).groupBy("host").agg(*[F.sum(k).alias(k) for k in kinds])
-        if step % 4 == 3:  # keeps plans short
-            ranks = materialize(ranks)
-    return ranks
+    ranks, before = start, None
+    while True:
+        for _ in range(4):
+            moved = shares.join(ranks, shares["src"] == ranks["host"]).select(F.col("dst").alias("host"), *[(F.col(k) * F.col("share")).alias(k) for k in kinds])
+            ranks = start.union(moved).groupBy("host").agg(*[F.sum(k).alias(k) for k in kinds])
+        ranks = materialize(ranks)  # keeps plans short
+        # Ranks only grow from round to round, so the growth of their sum is the summed change.
+        now = ranks.agg(F.count(F.lit(1)), F.sum(sum(F.col(k) for k in kinds))).first()
+        if before and now[0] == before[0] and (now[1] or 0) - (before[1] or 0) < tolerance:
+            return ranks
+        before = now
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, threshold: float = 0.5,

@@ -226,6 +226,12 @@ def test_some_blocked_pages_do_not_block_their_host(spark):
     assert got == {0: "block", 1: "allow", 2: "allow", 3: "allow", 4: "allow"}
 
 
+def test_ranks_reach_the_end_of_a_long_chain(spark):
+    links = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1.0) for i in range(14)], "src string, dst string, weight double")
+    got = {r["host"]: r["mass"] for r in linkrank.pagerank(links, spark.createDataFrame([("h0", 1.0)], "host string, mass double")).collect()}
+    assert got == pytest.approx({f"h{i}": 0.15 * 0.85**i for i in range(15)})
+
+
 def test_empty_table(spark, tmp_path):
     path = str(tmp_path / "none.parquet")
     spark.createDataFrame([], "doc_id bigint, text string").write.parquet(path)
