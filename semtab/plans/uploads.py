@@ -368,10 +368,6 @@ def _csv_arff_attributes(spark: SparkSession, folder: str):
     return load, attrs
 
 
-#: Date formats that a converted file may declare; the first is the default.
-ARFF_DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy")
-
-
 def _arff_quote(c: Column) -> Column:
     esc = c
     for a, b in (("\\", "\\\\"), ("'", "\\'"), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")):
@@ -379,6 +375,39 @@ def _arff_quote(c: Column) -> Column:
     return F.concat(F.lit("'"), esc, F.lit("'"))
 
 
+def _declared_format(counts: list[Column]) -> Column:
+    """Format for a Date column, from the number of cells that each of ``DATE_FORMATS`` reads.
+
+    One with a time where any cell has one, else the format that reads most cells.
+    """
+    timed = [i for i, f in enumerate(DATE_FORMATS) if "HH" in f]
+    best = F.lit(DATE_FORMATS[0])
+    for i, f in enumerate(DATE_FORMATS[1:], 1):
+        best = F.when(counts[i] > F.greatest(F.lit(0), *counts[:i]), F.lit(f)).otherwise(best)
+    for i in timed:
+        best = F.when(counts[i] > 0, F.lit(DATE_FORMATS[i])).otherwise(best)
+    return best
+
+
+def _date_as(v: Column, fmt: Column, month_first: Column) -> Column:
+    """A date in any of ``DATE_FORMATS`` as text in the format ``fmt``; null if it is none.
+
+    A cell that ``fmt`` reads stays as it is. ``month_first`` decides between day
+    and month where both orders are possible.
+    """
+    read = {f: parse_date(v, f) for f in DATE_FORMATS}
+    day, month = read["dd/MM/yyyy"], read["MM/dd/yyyy"]
+    slashed = F.when(month_first, F.coalesce(month, day)).otherwise(F.coalesce(day, month))
+    text = F.coalesce(read["yyyy-MM-dd"], read["yyyy-MM-dd HH:mm:ss"], slashed).cast("string")  # yyyy-MM-dd HH:mm:ss
+    y, m, d = F.substring(text, 1, 4), F.substring(text, 6, 2), F.substring(text, 9, 2)
+    written = {"yyyy-MM-dd": F.substring(text, 1, 10), "yyyy-MM-dd HH:mm:ss": text,
+               "dd/MM/yyyy": F.concat_ws("/", d, m, y), "MM/dd/yyyy": F.concat_ws("/", m, d, y)}
+    out = F.lit(None).cast("string")
+    for f in DATE_FORMATS:
+        out = F.when(fmt == f, F.when(read[f].isNotNull(), strip_blanks(v)).when(text.isNotNull(), written[f])).otherwise(out)
+    return out
+
+
 def csv_to_arff_convert(spark: SparkSession, folder: str) -> DataFrame:
     """Every CSV file as an ARFF file; attributes from the latest type choice or the values.
 
@@ -387,15 +416,14 @@ def csv_to_arff_convert(spark: SparkSession, folder: str) -> DataFrame:
     """
     load, attrs = _csv_arff_attributes(spark, folder)
     attrs = _save(attrs, new_run_dir(spark, "csv_to_arff_attributes"))
-    # A Date column is declared with the format that reads most of its values; values that do not fit become ?.
+    # A Date column declares one format; dates in other formats are rewritten in it.
     dates = attrs.where("arff_type = 'DATE'").select("file_id", F.col("attribute").alias("column_name"))
     fits = load.cells.join(dates, ["file_id", "column_name"]).groupBy("file_id", F.col("column_name").alias("attribute")).agg(
-        *[F.count(parse_date(F.col("value"), f)).alias(f"n{i}") for i, f in enumerate(ARFF_DATE_FORMATS)])
-    best = F.lit(ARFF_DATE_FORMATS[0])
-    for i, f in enumerate(ARFF_DATE_FORMATS[1:], 1):
-        best = F.when(F.col(f"n{i}") > F.greatest(F.lit(-1), *[F.col(f"n{j}") for j in range(i)]), F.lit(f)).otherwise(best)
-    attrs_f = attrs.join(fits.select("file_id", "attribute", best.alias("fmt")), ["file_id", "attribute"], "left") \
-        .na.fill(ARFF_DATE_FORMATS[0], ["fmt"])
+        *[F.count(parse_date(F.col("value"), f)).alias(f"n{i}") for i, f in enumerate(DATE_FORMATS)])
+    n = [F.col(f"n{i}") for i in range(len(DATE_FORMATS))]
+    month_first = n[DATE_FORMATS.index("MM/dd/yyyy")] > n[DATE_FORMATS.index("dd/MM/yyyy")]
+    attrs_f = attrs.join(fits.select("file_id", "attribute", _declared_format(n).alias("fmt"), month_first.alias("month_first")),
+                         ["file_id", "attribute"], "left").na.fill({"fmt": DATE_FORMATS[0], "month_first": False})
     spec = (F.when(F.col("arff_type") == "DATE", F.concat(F.lit("DATE "), _arff_quote(F.col("fmt"))))
             .when(F.col("arff_type") == "NOMINAL",
                    F.concat(F.lit("{"), F.array_join(F.transform("domain", _arff_quote), ","), F.lit("}")))
@@ -407,13 +435,10 @@ def csv_to_arff_convert(spark: SparkSession, folder: str) -> DataFrame:
         F.concat(F.lit("@relation "), _arff_quote(F.col("relation"))).alias("text"))
     data_mark = attrs.select("file_id").distinct().select(
         "file_id", F.lit(-1).cast("bigint").alias("line_no"), F.lit("@data").alias("text"))
-    kinds = attrs_f.groupBy("file_id").agg(F.array_sort(F.collect_list(F.struct("position", "arff_type", "fmt"))).alias("k"))
+    kinds = attrs_f.groupBy("file_id").agg(F.array_sort(F.collect_list(F.struct("position", "arff_type", "fmt", "month_first"))).alias("k"))
 
     def date_text(v: Column, k: Column) -> Column:
-        out = F.lit(None).cast("string")
-        for f in ARFF_DATE_FORMATS:
-            out = F.when((k["fmt"] == f) & parse_date(v, f).isNotNull(), _arff_quote(strip_blanks(v))).otherwise(out)
-        return F.coalesce(out, F.lit("?"))
+        return F.coalesce(_arff_quote(_date_as(v, k["fmt"], k["month_first"])), F.lit("?"))
 
     def number_text(v: Column) -> Column:
         plain = F.replace(strip_blanks(v), F.lit(","), F.lit("."))

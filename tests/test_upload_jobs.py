@@ -8,6 +8,7 @@ import math
 import os
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -140,6 +141,22 @@ def test_csv_to_arff_attributes(spark, folder):
         assert got[key] == want, key
 
 
+def test_converted_dates_are_all_kept(spark, tmp_path):
+    lines = ["seen,born,due", "2024-01-05 10:30:00,01/02/2024,2024-03-01", "2024-01-06,12/25/2024,31/12/2024", "07/01/2024,11/30/2023,2024-03-02", "soon,2024-05-06,"]
+    now = dt.datetime(2024, 1, 1)
+    spark.createDataFrame([(1, "dates.csv", now, ",", True)], "file_id bigint, file_name string, uploaded_at timestamp, sep_choice string, header_choice boolean") \
+        .write.parquet(str(tmp_path / "source_files.parquet"))
+    spark.createDataFrame([(1, i, t) for i, t in enumerate(lines, 1)], "file_id bigint, line_no bigint, text string").write.parquet(str(tmp_path / "file_lines.parquet"))
+    spark.createDataFrame([(1, c, "Date", now) for c in ("seen", "born", "due")], "file_id bigint, column_name string, chosen_type string, chosen_at timestamp") \
+        .write.parquet(str(tmp_path / "type_choices.parquet"))
+    U.csv_to_arff_convert(spark, str(tmp_path))
+    newest = max(Path(spark.conf.get("spark.checkpoint.dir")).glob("csv_to_arff-*"), key=os.path.getmtime)
+    text = [x for part in sorted(newest.glob("file_id=1/part-*")) for x in part.read_text().splitlines()]
+    assert text[1:4] == ["@attribute 'seen' DATE 'yyyy-MM-dd HH:mm:ss'", "@attribute 'born' DATE 'MM/dd/yyyy'", "@attribute 'due' DATE 'yyyy-MM-dd'"]
+    assert text[5:] == ["'2024-01-05 10:30:00','01/02/2024','2024-03-01'", "'2024-01-06 00:00:00','12/25/2024','2024-12-31'",
+                        "'2024-01-07 00:00:00','11/30/2023','2024-03-02'", "?,'05/06/2024',?"]
+
+
 def test_arff_to_csv_lines(spark, folder):
     attrs = defaultdict(list)
     for r in U.arff_header_schema(spark, folder).orderBy("file_id", "position").collect():
