@@ -30,6 +30,8 @@ from semtab.session import read_table
 ORDER = 5
 #: Rows of a file that are scored together.
 BLOCK_ROWS = 8192
+#: The symbol after the last byte of a text: a capital letter, as texts are lower-cased and hold none.
+END = ord("E")
 #: Counted keys that may wait before they are summed with the others of their block.
 _LOOSE = 1 << 20
 
@@ -47,6 +49,11 @@ def _runs(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return run
 
 
+def _ended(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lower-cased texts with the end symbol after each."""
+    return np.insert(data, at[1:], END), at + np.arange(len(at))
+
+
 def _words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     start, end = spans(~SPACE[data], at)
     return hashes(data, start, end), owners(start, at)
@@ -85,6 +92,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             train = part.column("train").to_numpy(zero_copy_only=False).astype(np.int64)
             word, doc = _words(data, at)
             kept[True].append(_summed(word, train[doc]))
+            data, at = _ended(data, at)
             kept[False].append(_summed(_runs(data, at), np.repeat(train, np.diff(at))))
             for held in kept.values():  # a block holds its different keys and no more than as many again
                 if sum(len(k) for k, _ in held[1:]) > max(_LOOSE, len(held[0][0])):
@@ -168,6 +176,7 @@ def _score(docs: pa.Table, known: pa.Table, tokens: int, different: int, train_d
         size = len(batch)
         norm = np.log10(tokens + different + 1)
         words = np.bincount(doc, minlength=size)
+        data, at = _ended(data, at)
         cost = costs[cost_of.find(_runs(data, at))] if len(data) else np.empty(0)
         sums = np.concatenate([[0.0], np.cumsum(cost)])[at]
         out.append(pa.table({
@@ -183,10 +192,10 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text") -> DataFrame
 
     ``docs`` must read Parquet files directly; ``train`` is true for rows to learn
     from (null: false). A-Z are lower-cased. ``score`` is the sum over the text's
-    bytes under the byte model; ``base_score`` the sum over its words and one end
+    bytes and its end under the byte model; ``base_score`` the sum over its words and one end
     mark under word counts with one added; ``n_tokens`` counts words and the end,
     ``n_known`` those seen in training, ``train_tokens`` all of training. A null or
-    empty text has the end mark alone and score 0. Columns already named like the
+    empty text has the end alone. Columns already named like the
     new ones are replaced.
     """
     new = ("n_tokens", "n_known", "train_tokens", "base_score", "score", text.lower())

@@ -6,11 +6,13 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -184,13 +186,23 @@ def test_shards_are_even_and_gapless(docs):
 
 def test_text_scores_form_a_distribution(spark, docs, tmp_path):
     got = {r["doc_id"]: r for r in ppm.score_texts(docs, F.col("doc_id") % 2 == 0).collect()}
-    assert got[next(i for i, t, _ in _texts() if t == "")]["score"] == 0
-    # After one byte of context, the chances of all bytes add up to at most one.
+    assert got[next(i for i, t, _ in _texts() if t == "")]["score"] < 0
+    # The chances of different texts, the empty one too, add up to at most one.
     path = str(tmp_path / "bytes.parquet")
-    spark.createDataFrame([(0, "abracadabra")] + [(i, "a" + chr(i)) for i in range(1, 128)] + [(200, "a")], "doc_id int, text string").write.parquet(path)
-    rows = {r["doc_id"]: r["score"] for r in ppm.score_texts(spark.read.parquet(path), F.col("doc_id") == 0).collect()}
-    total = sum(10 ** (rows[i] - rows[200]) for i in range(1, 128) if not 65 <= i <= 90)
-    assert 0.5 < total <= 1.0 + 1e-9 and rows[ord("b")] > rows[ord("z")]
+    spark.createDataFrame([(0, "abracadabra"), (200, "a"), (201, ""), (202, "")] + [(i, "a" + chr(i)) for i in range(1, 128)], "doc_id int, text string").write.parquet(path)
+    rows = {r["doc_id"]: r["score"] for r in ppm.score_texts(spark.read.parquet(path), F.col("doc_id").isin(0, 202)).collect()}
+    total = sum(10 ** x for i, x in rows.items() if not 65 <= i <= 90 and i != 202)
+    assert rows[201] == pytest.approx(math.log10(0.25))  # one of two texts to learn from is empty; half the chance is left for other first bytes
+    assert 0.25 < total <= 1.0 + 1e-9 and rows[ord("b")] > rows[ord("z")]
+    # After one byte of context, the chances of all bytes and the end add up to at most one.
+    data = np.frombuffer(b"abracadabra", np.uint8)
+    data, at = ppm._ended(data, np.array([0, len(data)]))
+    seen, pairs = ppm._runs(data, at), np.zeros((256, 256))
+    np.add.at(pairs, (np.r_[0, data[:-1]], data), 1)
+    after = np.uint64(ord("a") << 8) | np.arange(256, dtype=np.uint64)
+    run = np.unique(np.r_[seen, after])
+    chances = 10 ** ppm._costs(run, np.isin(run, seen).astype(float), pairs)[np.isin(run, after)]
+    assert len(chances) == 256 and 0.5 < chances.sum() <= 1.0 + 1e-9
 
 
 def test_quality_on_labels_that_training_did_not_see(spark, tiny):
