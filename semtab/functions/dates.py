@@ -57,3 +57,11 @@ def parse_date(c: Column, fmt: str, trim: bool = True) -> Column:
 
 def parses_as_date(c: Column, fmt: str) -> Column:
     return parse_date(c, fmt).isNotNull()
+
+
+def fits_format(c: Column, fmt: Column) -> Column:
+    """True where text is a date in the row's own format ``fmt``; a null format fits nothing."""
+    test = F.try_to_timestamp(strip_blanks(c), fmt).isNotNull()
+    for known in _SHAPES:
+        test = F.when(fmt == known, parse_date(c, known).isNotNull()).otherwise(test)
+    return F.coalesce(test, F.lit(False))

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from semtab.operators.rows import number_rows, with_row_index
 from semtab.schema import key_family
 
 JOIN_KINDS = {"inner": "inner", "left": "left", "right": "right", "outer": "full",
@@ -289,6 +290,21 @@ def merge(left: DataFrame, right: DataFrame, on: str | Sequence[str] | None,
     return _carry_meta(joined.select(*cols), left, right, plan)
 
 
+def ordered_merge(left: DataFrame, right: DataFrame, on: str | Sequence[str] | None, how: str = "inner",
+                  mapping: Mapping[str, str] | None = None, suffixes: tuple[str, str] = ("_base1", "_base2")) -> DataFrame:
+    """``merge`` with its rows numbered in table order: ``row_no`` from 1, then the merged columns.
+
+    Inner, left and cross merges follow the primary rows' stored order, right
+    merges the secondary rows'; among partners of one row, the other table's
+    order decides. An outer merge is ordered by its keys first. Both tables must
+    read their files directly, so that rows have a stored place.
+    """
+    names = [*resolve(left, right, on, how, mapping, suffixes).left_keys]
+    merged = merge(with_row_index(left, "__left_place"), with_row_index(right, "__right_place"), on, how, mapping, suffixes)
+    order = ["__right_place", "__left_place"] if how == "right" else ["__left_place", "__right_place"]
+    return number_rows(merged, names + order if JOIN_KINDS[how] == "full" else order).drop("__left_place", "__right_place")
+
+
 def _carry_meta(df: DataFrame, left: DataFrame, right: DataFrame, plan: MergePlan) -> DataFrame:
     """Re-attach semantic types: primary types win, suffixed columns keep theirs."""
     meta = {}

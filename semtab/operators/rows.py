@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from semtab.functions import cut_label, display_text, strip_blanks
+from semtab.session import materialize
 
 _FILE = "__row_file"
 _POS = "__row_pos"
@@ -40,6 +41,22 @@ def with_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
             .select((F.col("__file_offset") + F.col(_POS)).alias(name), *cols))
 
 
+def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_no") -> DataFrame:
+    """Prefix ``df`` with a gap-free number from 1 in the order of the columns ``order``.
+
+    Rows are range-partitioned and sorted in their partitions; only one row for
+    each partition, with its size, passes through a window.
+    """
+    cols, keys = df.columns, [F.col(f"`{c}`") for c in order]
+    placed = materialize(df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("__at", F.monotonically_increasing_id()))
+    parts = placed.groupBy(F.shiftright("__at", 33).alias("__part")).agg(F.count(F.lit(1)).alias("__rows"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("__part", (F.coalesce(F.sum("__rows").over(before), F.lit(0)) + 1).alias("__offset"))
+    within = F.col("__at") - F.shiftleft("__part", 33)
+    return (placed.withColumn("__part", F.shiftright("__at", 33)).join(F.broadcast(offsets), "__part")  # a row for each partition
+            .select((F.col("__offset") + within).alias(name), *cols))
+
+
 def head_by_position(df: DataFrame, n: int, name: str = "row_index") -> DataFrame:
     """The first ``n`` rows in stored order, with their row index, reading few files.
 

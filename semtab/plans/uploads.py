@@ -24,6 +24,7 @@ from semtab.session import materialize, new_run_dir, read_table
 from semtab.sources import files as FS
 from semtab.sources.arff_lines import load_arff_lines
 from semtab.sources.csv_lines import column_types, dialects, file_lines_of, load_csv_lines, physical_types
+from semtab.sources.folders import load_folder, own_path, write_files
 
 
 def _catalogue(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -197,6 +198,25 @@ def arff_header_schema(spark: SparkSession, folder: str) -> DataFrame:
         "file_id", "relation", "position", "attribute", "declared_type", "domain", "date_format")
 
 
+def upload_files_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Every upload written out as a real file, then all files loaded from disk by their extension.
+
+    Each file lies in a folder of its own under the last part of its name.
+    Quarantined records and the files that were not loaded are written beside
+    the cell table, which is read back.
+    """
+    files, lines = _catalogue(spark, folder)
+    paths = files.select("file_id", own_path(F.col("file_id"), F.col("file_name")).alias("path"))
+    run = new_run_dir(spark, "upload_files_load")
+    stored = paths.join(lines.dropDuplicates(["file_id", "line_no"]), "file_id", "left")
+    write_files(stored.select("path", F.coalesce("line_no", F.lit(0)).alias("line_no"), "text"), os.path.join(run, "files"))
+    own_folder = F.regexp_extract("path", r"/([0-9]+)/[^/]*$", 1).cast("bigint")
+    load = load_folder(spark, os.path.join(run, "files"), own_folder, files)
+    load.quarantine.write.parquet(os.path.join(run, "quarantine"))
+    load.problems.write.parquet(os.path.join(run, "problems"))
+    return _save(load.cells, os.path.join(run, "cells"))
+
+
 def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """One row per uploaded file: format, line count, and columns and rows as loaded."""
     files, lines = _catalogue(spark, folder)
@@ -368,13 +388,6 @@ def _csv_arff_attributes(spark: SparkSession, folder: str):
     return load, attrs
 
 
-def _arff_quote(c: Column) -> Column:
-    esc = c
-    for a, b in (("\\", "\\\\"), ("'", "\\'"), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")):
-        esc = F.replace(esc, F.lit(a), F.lit(b))
-    return F.concat(F.lit("'"), esc, F.lit("'"))
-
-
 def _declared_format(counts: list[Column]) -> Column:
     """Format for a Date column, from the number of cells that each of ``DATE_FORMATS`` reads.
 
@@ -424,21 +437,21 @@ def csv_to_arff_convert(spark: SparkSession, folder: str) -> DataFrame:
     month_first = n[DATE_FORMATS.index("MM/dd/yyyy")] > n[DATE_FORMATS.index("dd/MM/yyyy")]
     attrs_f = attrs.join(fits.select("file_id", "attribute", _declared_format(n).alias("fmt"), month_first.alias("month_first")),
                          ["file_id", "attribute"], "left").na.fill({"fmt": DATE_FORMATS[0], "month_first": False})
-    spec = (F.when(F.col("arff_type") == "DATE", F.concat(F.lit("DATE "), _arff_quote(F.col("fmt"))))
+    spec = (F.when(F.col("arff_type") == "DATE", F.concat(F.lit("DATE "), FS.quoted(F.col("fmt"))))
             .when(F.col("arff_type") == "NOMINAL",
-                   F.concat(F.lit("{"), F.array_join(F.transform("domain", _arff_quote), ","), F.lit("}")))
+                   F.concat(F.lit("{"), F.array_join(F.transform("domain", FS.quoted), ","), F.lit("}")))
             .otherwise(F.col("arff_type")))
     attr_lines = attrs_f.select("file_id", (F.col("position") - 1000000).cast("bigint").alias("line_no"),
-                              F.concat(F.lit("@attribute "), _arff_quote(F.col("attribute")), F.lit(" "), spec).alias("text"))
+                              F.concat(F.lit("@attribute "), FS.quoted(F.col("attribute")), F.lit(" "), spec).alias("text"))
     rel_lines = attrs.select("file_id", "relation").distinct().select(
         "file_id", F.lit(-2000000).cast("bigint").alias("line_no"),
-        F.concat(F.lit("@relation "), _arff_quote(F.col("relation"))).alias("text"))
+        F.concat(F.lit("@relation "), FS.quoted(F.col("relation"))).alias("text"))
     data_mark = attrs.select("file_id").distinct().select(
         "file_id", F.lit(-1).cast("bigint").alias("line_no"), F.lit("@data").alias("text"))
     kinds = attrs_f.groupBy("file_id").agg(F.array_sort(F.collect_list(F.struct("position", "arff_type", "fmt", "month_first"))).alias("k"))
 
     def date_text(v: Column, k: Column) -> Column:
-        return F.coalesce(_arff_quote(_date_as(v, k["fmt"], k["month_first"])), F.lit("?"))
+        return F.coalesce(FS.quoted(_date_as(v, k["fmt"], k["month_first"])), F.lit("?"))
 
     def number_text(v: Column) -> Column:
         plain = F.replace(strip_blanks(v), F.lit(","), F.lit("."))
@@ -448,7 +461,7 @@ def csv_to_arff_convert(spark: SparkSession, folder: str) -> DataFrame:
         "file_id", F.col("record_no").alias("line_no"),
         F.array_join(F.zip_with("values", "k", lambda v, k: F.when(v.isNull(), F.lit("?"))
                                 .when(k["arff_type"] == "NUMERIC", number_text(v)).when(k["arff_type"] == "DATE", date_text(v, k))
-                                .otherwise(_arff_quote(v))), ",").alias("text"))
+                                .otherwise(FS.quoted(v))), ",").alias("text"))
     _write_per_file(rel_lines.unionByName(attr_lines).unionByName(data_mark).unionByName(body),
                     new_run_dir(spark, "csv_to_arff"))
     return attrs

@@ -37,6 +37,11 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**_csv_options()).option("quoteAll", "false").csv(path)
 
 
+def csv_line(columns: Sequence[str]) -> Column:
+    """The columns of a row as one line of CSV, written as ``write_csv`` writes it."""
+    return F.to_csv(F.struct(*[F.col(f"`{c}`") for c in columns]), _csv_options())
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by ``write_csv`` with the given column types.
 
@@ -116,7 +121,8 @@ def header_lines(relation: str, attributes: Sequence[ArffAttribute]) -> list[str
     return lines
 
 
-def _quote_col(c: Column) -> Column:
+def quoted(c: Column) -> Column:
+    """Text as an ARFF token in single quotes, with backslash escapes."""
     esc = c
     for a, b in (("\\", "\\\\"), ("'", "\\'"), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")):
         esc = F.replace(esc, F.lit(a), F.lit(b))
@@ -143,9 +149,9 @@ def encode_cell(c: Column, dtype: T.DataType, attr: ArffAttribute) -> Column:
         else:
             ts = c
         fmt = ARFF_DATE_FORMAT if not isinstance(dtype, T.StringType) else (attr.date_format or ARFF_DATE_FORMAT)
-        text = _quote_col(F.date_format(ts, fmt))
+        text = quoted(F.date_format(ts, fmt))
     else:
-        text = _quote_col(c.cast("string"))
+        text = quoted(c.cast("string"))
     return F.coalesce(text, F.lit("?"))
 
 
