@@ -29,11 +29,13 @@ from semtab.session import read_table
 #: Bytes of context; a run is a context and the byte after it.
 ORDER = 5
 #: Rows of a file that are scored together.
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 4096
 #: The symbol after the last byte of a text: a capital letter, as texts are lower-cased and hold none.
 END = ord("E")
 #: Counted keys that may wait before they are summed with the others of their block.
-_LOOSE = 1 << 20
+_LOOSE = 1 << 19
+#: Runs that are priced together, as long as a context of three bytes has no more.
+_HELD_RUNS = 1 << 17
 
 
 def _runs(data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -107,59 +109,101 @@ def _sums(keys: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, np.nd
     return some, place, [np.bincount(place, v, len(some)) for v in values]
 
 
-def _costs(run: np.ndarray, count: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+class Short:
+    """Counts after contexts of up to two bytes, from those of all runs of three bytes in training texts.
+
+    There are at most 2**24 such runs, whatever the size of the corpus.
+    """
+
+    def __init__(self, runs: np.ndarray, counts: np.ndarray):
+        order = np.argsort(runs)
+        self.runs, self.counts = runs[order], counts[order].astype(float)
+        context, pair = self.runs >> 8, self.runs & 0xFFFF
+        self.pairs = np.bincount(pair, self.counts, 1 << 16).reshape(256, 256)
+        self.singles = self.pairs.sum(axis=0)
+        self.total, self.kinds = np.bincount(context, self.counts, 1 << 16), np.bincount(context, minlength=1 << 16)
+        #: What is ruled out after one byte or none: the bytes seen after the next longer context.
+        self.gone_one = np.bincount(context, self.pairs.ravel()[pair], 1 << 16)
+        self.gone_none = (self.pairs > 0) @ self.singles
+
+    def triples(self, run: np.ndarray) -> np.ndarray:
+        """Occurrences of the last three bytes of each run."""
+        if not len(self.runs):
+            return np.zeros(len(run))
+        code = (run & np.uint64(0xFFFFFF)).astype(np.int64)
+        place = np.minimum(np.searchsorted(self.runs, code), len(self.runs) - 1)
+        return np.where(self.runs[place] == code, self.counts[place], 0)
+
+
+def _costs(run: np.ndarray, count: np.ndarray, short: Short) -> np.ndarray:
     """log10 of the probability of the last byte of each run after the bytes before it.
 
-    ``run`` holds every run that shares the last two bytes of context with any run
-    in it; ``pairs[a, b]`` is the number of bytes b after a in all training texts.
+    ``run`` holds every run that shares the last three bytes of context with any run in it.
     """
-    singles = pairs.sum(axis=0)
     byte, last = (run & np.uint64(255)).astype(np.int64), (run >> np.uint64(8) & np.uint64(255)).astype(np.int64)
-    levels = []  # from the longest context: occurrences of the byte, all occurrences and different bytes, without those ruled out
-    longer = None
-    for size in range(ORDER, -1, -1):
-        if size >= 2:
-            node = run & np.uint64((1 << 8 * (size + 1)) - 1)
-            _, at_node, (n,) = _sums(node, [count])
-            context, of, _ = _sums(node >> np.uint64(8), [count])
-            first = np.unique(at_node, return_index=True)[1]  # one run for each node
-            n_run = n[at_node]
-            total, kinds = (np.bincount(of[first], x, len(context)) for x in (n, n > 0))
-            total, kinds = total[of], kinds[of]
-        elif size == 1:
-            n_run, total, kinds = pairs[last, byte], pairs.sum(axis=1)[last], (pairs > 0).sum(axis=1)[last]
-        else:
-            n_run, total, kinds = singles[byte], np.full(len(run), singles.sum()), np.full(len(run), (singles > 0).sum())
-        if longer is not None:  # bytes seen after the longer context are ruled out here
-            first_l, of_l, seen_l, kinds_l, contexts = longer
-            if size == 0:
-                gone = ((pairs > 0) @ singles)[last]
-            else:
-                gone = np.bincount(of_l[first_l], np.where(seen_l[first_l] > 0, n_run[first_l], 0), contexts)[of_l]
-            total, kinds_left = total - gone, kinds - kinds_l
-        else:
-            kinds_left = kinds
-        levels.append((n_run, total, kinds_left))
-        longer = (first, of, n_run, kinds, len(context)) if size >= 2 else (None, None, None, kinds, 0)
+    two = (run >> np.uint64(8) & np.uint64(0xFFFF)).astype(np.int64)
     cost, open_ = np.zeros(len(run)), np.ones(len(run), bool)
-    for n, total, kinds in levels:
+
+    def level(n: np.ndarray, total: np.ndarray, kinds: np.ndarray) -> None:
+        """Bytes that this context has seen find their probability; the others escape to the next shorter one."""
+        nonlocal open_
         found = open_ & (n > 0)
         cost[found] += np.log10(n[found] / (total + kinds)[found])
         open_ &= n == 0
         escape = open_ & (kinds > 0)
         cost[escape] += np.log10(kinds[escape] / (total + kinds)[escape])
-    cost[open_] -= np.log10(256 - (singles > 0).sum()) if open_.any() else 0
+
+    longer = None
+    for size in range(ORDER, 2, -1):
+        node = run & np.uint64((1 << 8 * (size + 1)) - 1)
+        _, at_node, (n,) = _sums(node, [count])
+        context, of, _ = _sums(node >> np.uint64(8), [])
+        first = np.unique(at_node, return_index=True)[1]  # one run for each node
+        total, kinds = (np.bincount(of[first], x, len(context))[of] for x in (n, n > 0))
+        n = n[at_node]
+        gone, known = _ruled_out(longer, n)
+        level(n, total - gone, kinds - known)
+        longer = (first, of, n, kinds, len(context))
+    n = short.triples(run)
+    gone, known = _ruled_out(longer, n)
+    level(n, short.total[two] - gone, short.kinds[two] - known)
+    one = (short.pairs > 0).sum(axis=1)[last]
+    level(short.pairs[last, byte], short.pairs.sum(axis=1)[last] - short.gone_one[two], one - short.kinds[two])
+    seen = (short.singles > 0).sum()
+    level(short.singles[byte], short.singles.sum() - short.gone_none[last], seen - one)
+    cost[open_] -= np.log10(256 - seen) if open_.any() else 0
     return cost
 
 
-def _price(batches: Iterator[pa.RecordBatch], pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Costs of all runs of a task; runs with equal last two bytes of context are in one task."""
-    held = [b for b in batches if len(b)]
-    if held:
+def _ruled_out(longer: tuple | None, n: np.ndarray) -> tuple[np.ndarray | int, np.ndarray | int]:
+    """Occurrences and number of the bytes that the longer context has seen, among those of this one."""
+    if longer is None:
+        return 0, 0
+    first, of, seen, kinds, contexts = longer
+    return np.bincount(of[first], np.where(seen[first] > 0, n[first], 0), contexts)[of], kinds
+
+
+def _price(batches: Iterator[pa.RecordBatch], short: Short) -> Iterator[pa.RecordBatch]:
+    """Costs of all runs, which come sorted by the last three bytes of context; a few contexts are held at a time."""
+    held: list[pa.RecordBatch] = []
+
+    def priced() -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(held)
-        cost = _costs(table.column("key").to_numpy().view(np.uint64), table.column("n").to_numpy().astype(float), pairs)
+        cost = _costs(table.column("key").to_numpy().view(np.uint64), table.column("n").to_numpy().astype(float), short)
         yield from table.drop_columns(["n"]).append_column("value", pa.array(cost)).to_batches()
 
+    for batch in batches:
+        context = batch.column("key").to_numpy() >> 8 & 0xFFFFFF
+        cuts = np.flatnonzero(np.diff(context, prepend=held[-1].column("key")[-1].as_py() >> 8 & 0xFFFFFF if held else context[:1]))
+        if len(cuts) and sum(map(len, held)) + cuts[-1] >= _HELD_RUNS:  # all contexts but the last are complete
+            held.append(batch.slice(0, cuts[-1]))
+            yield from priced()
+            held, batch = [], batch.slice(cuts[-1])
+        if len(batch):
+            held.append(batch)
+    if held:
+        yield from priced()
+
 
 def _score(docs: pa.Table, known: pa.Table, tokens: int, different: int, train_docs: int) -> pa.Table:
     """Sum the costs of each document of a block; ``known`` has the block's words and runs."""
@@ -207,11 +251,12 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text") -> DataFrame
     keys = stored(counted.groupBy("word", "key").agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks")), "text-counts")
     words = keys.where("word").agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
     train_docs = rows.where("train").count()
-    pairs = np.zeros((256, 256))
-    for r in (keys.where("not word").groupBy(F.col("key").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).collect()):
-        pairs[r["pair"] >> 8, r["pair"] & 255] = r["n"]  # at most 65,536 rows
-    priced = (keys.where("not word").select("word", "key", "n", "blocks").repartition(F.shiftright("key", 8).bitwiseAND(0xFFFF))
-              .mapInArrow(lambda b: _price(b, pairs), "word boolean, key bigint, blocks array<bigint>, value double"))
+    triples = (keys.where("not word and n > 0").groupBy(F.col("key").bitwiseAND(0xFFFFFF).cast("bigint").alias("run"))
+               .agg(F.sum("n").alias("n")).toArrow())  # at most 2**24 rows
+    short = Short(triples.column("run").to_numpy(), triples.column("n").to_numpy())
+    context = F.shiftright("key", 8).bitwiseAND(0xFFFFFF)
+    priced = (keys.where("not word").select("word", "key", "n", "blocks").repartition(context).sortWithinPartitions(context)
+              .mapInArrow(lambda b: _price(b, short), "word boolean, key bigint, blocks array<bigint>, value double"))
     answers = (keys.where("word").select("word", "key", "blocks", F.col("n").cast("double").alias("value")).union(
         priced.select("word", "key", "blocks", "value")).select("word", "key", "value", F.explode("blocks").alias("block")))
     tokens, different = (words[0] or 0) + train_docs, words[1] + (train_docs > 0)
