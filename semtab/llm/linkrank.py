@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from semtab.llm.stored import discard, stored
 from semtab.session import materialize, read_table
 
 #: Verdict, host (and its subdomains), start of the path.
@@ -28,6 +29,8 @@ RULES = (
 
 #: Share of a host's rank that its links pass on.
 DAMPING = 0.85
+#: Hosts or links of a graph that one task handles.
+PART_ROWS = 1_000_000
 
 
 def host_of(url: Column) -> Column:
@@ -72,21 +75,27 @@ def pagerank(links: DataFrame, seeds: DataFrame, tolerance: float = 1e-4, dampin
     """Personalised PageRank from ``seeds``: ``host`` and a rank for each other column, which holds the mass at the start.
 
     Rounds go on until four of them change the ranks by less than ``tolerance`` in
-    sum and reach no further host.
+    sum and reach no further host. Ranks are stored every four rounds, in as many
+    files as the graph needs, and those of earlier rounds are removed.
     """
     kinds = [c for c in seeds.columns if c != "host"]
     out = links.groupBy("src").agg(F.sum("weight").alias("out"))
-    shares = materialize(links.join(out, "src").select("src", "dst", (damping * F.col("weight") / F.col("out")).alias("share")))
-    start = materialize(seeds.select("host", *[((1 - damping) * F.col(k)).alias(k) for k in kinds]))
-    ranks, before = start, None
+    shares = stored(links.join(out, "src").select("src", "dst", (damping * F.col("weight") / F.col("out")).alias("share")), "link-shares")
+    parts = -(-max(shares.count(), seeds.count(), 1) // PART_ROWS)
+    start = stored(seeds.select("host", *[((1 - damping) * F.col(k)).alias(k) for k in kinds]).coalesce(parts), "rank-start")
+    ranks, old, before = start, None, None
     while True:
         for _ in range(4):
             moved = shares.join(ranks, shares["src"] == ranks["host"]).select(F.col("dst").alias("host"), *[(F.col(k) * F.col("share")).alias(k) for k in kinds])
-            ranks = start.union(moved).groupBy("host").agg(*[F.sum(k).alias(k) for k in kinds])
-        ranks = materialize(ranks)  # keeps plans short
+            ranks = start.union(moved).groupBy("host").agg(*[F.sum(k).alias(k) for k in kinds]).coalesce(parts)
+        ranks = stored(ranks, "ranks")  # keeps plans short
+        if old is not None:
+            discard(old)
+        old = ranks
         # Ranks only grow from round to round, so the growth of their sum is the summed change.
         now = ranks.agg(F.count(F.lit(1)), F.sum(sum(F.col(k) for k in kinds))).first()
         if before and now[0] == before[0] and (now[1] or 0) - (before[1] or 0) < tolerance:
+            discard(shares, start)
             return ranks
         before = now
 
