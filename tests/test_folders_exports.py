@@ -164,6 +164,11 @@ def test_long_value_lists_are_declared_whole(spark, tmp_path):
     again = folders.load_folder(spark, _latest(spark, "arff_retyped_export"))
     assert again.quarantine.count() == 0
     assert {r["value"] for r in again.cells.where("column_name = 't'").collect()} == {v.strip(" ") for v in values}
+    (file,) = glob.glob(_latest(spark, "arff_retyped_export") + "/*/*")
+    with open(file, "a", encoding="utf-8") as f:
+        f.write("'v1',?,?,?\n'no such value',?,?,?\n")
+    refused = folders.load_folder(spark, _latest(spark, "arff_retyped_export")).quarantine.collect()
+    assert [(r["record_no"], r["reason"]) for r in refused] == [(len(texts) + 2, "value breaks its declaration")]
 
 
 def test_ordered_merge_is_saved_as_one_file(spark, tiny):
