@@ -1,8 +1,8 @@
 """Removal of long byte strings that occur more than once, in any document.
 
-A string of ``LENGTH`` bytes is repeated if it also starts elsewhere. Every such
-window is filed under its anchor, the run of ``ANCHOR`` bytes in it with the
-smallest hash, so equal windows always meet. All windows with one anchor form a
+A string of a given length is repeated if it also starts elsewhere. Every such
+window is filed under its anchor, the short run of bytes in it with the smallest
+hash, so equal windows always meet. All windows with one anchor form a
 context, somewhat longer than a window.
 
 1. Anchors found once in the corpus are done with: their windows are unique.
@@ -16,22 +16,37 @@ context, somewhat longer than a window.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from semtab.llm.flat import Prefix, lists, mix, owners, pieces, texts
+from semtab.llm.flat import SPACE, Prefix, lists, mix, owners, pieces, spans, texts
 from semtab.llm.nearjoin import _groups
 from semtab.llm.rowplace import file_key, row_in_file
-from semtab.llm.stored import stored
+from semtab.llm.stored import discard, stored
 from semtab.llm.suffixsort import Contexts
 from semtab.session import read_table
 
-LENGTH, ANCHOR = 400, 100
-#: Windows that can share an anchor, and the narrower ranges for crowded anchors.
-RANGES = (LENGTH - ANCHOR + 1, 43, 7, 1)
+
+class Window(NamedTuple):
+    """Bytes of a repeated string that counts, and of the anchors that equal ones share."""
+
+    length: int = 400
+    anchor: int = 100
+
+    @property
+    def ranges(self) -> tuple[int, ...]:
+        """Windows that can share an anchor, and the narrower ranges for crowded anchors."""
+        return self.length - self.anchor + 1, 43, 7, 1
+
+
+#: Repeated passages of more than so many words are also reported where they are shorter than what is removed.
+PASSAGE_WORDS = 50
+#: The shortest repeated string that is looked at for them: four bytes a word, its space included.
+PASSAGE = Window(4 * PASSAGE_WORDS, 60)
 #: Different contexts that one task compares for an anchor.
 CROWD = 4096
 _PLACE = "key bigint, context1 bigint, context2 bigint, file bigint, at bigint, start int, size int, top int"
@@ -39,12 +54,12 @@ _POSITION = 28
 
 
 def _filed(batch: pa.RecordBatch, prefix: tuple[Prefix, Prefix], doc: np.ndarray, base: np.ndarray, start: np.ndarray, count: np.ndarray,
-           anchor: np.ndarray, reach: int) -> pa.RecordBatch:
+           anchor: np.ndarray, reach: int, length: int) -> pa.RecordBatch:
     """Rows for runs of ``count`` windows from ``start``; ``reach``: windows that may be filed under one key."""
     top = anchor - start  # the first window starts so many bytes before the anchor
     cell = (top - count + 1) // reach
-    common = prefix[0].of(anchor - cell * reach, np.maximum(anchor - (cell + 1) * reach + 1 + LENGTH, anchor - cell * reach))
-    end = start + count - 1 + LENGTH
+    common = prefix[0].of(anchor - cell * reach, np.maximum(anchor - (cell + 1) * reach + 1 + length, anchor - cell * reach))
+    end = start + count - 1 + length
     return pa.RecordBatch.from_arrays([
         pa.array(mix(common + cell.astype(np.uint64) * np.uint64(7)).view(np.int64)),
         *[pa.array(mix(p.of(start, end) + top.astype(np.uint64)).view(np.int64)) for p in prefix],
@@ -53,28 +68,28 @@ def _filed(batch: pa.RecordBatch, prefix: tuple[Prefix, Prefix], doc: np.ndarray
         [c.split(" ")[0] for c in _PLACE.split(", ")])
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchors(batches: Iterator[pa.RecordBatch], window: Window) -> Iterator[pa.RecordBatch]:
     """All windows of all texts, as runs that share an anchor."""
     for batch in pieces(batches, "text"):
         data, at = texts(batch.column("text"))
-        if len(data) < LENGTH:
+        if len(data) < window.length:
             continue
         prefix = Prefix(data), Prefix(data, 1)
-        places = np.arange(len(data) - ANCHOR + 1)
-        value = mix(prefix[0].of(places, places + ANCHOR)) >> np.uint64(_POSITION) << np.uint64(_POSITION) | places.astype(np.uint64)
-        # Smallest value in each stretch of RANGES[0], from minima to both sides inside blocks of that size.
-        wide = RANGES[0]
+        places = np.arange(len(data) - window.anchor + 1)
+        value = mix(prefix[0].of(places, places + window.anchor)) >> np.uint64(_POSITION) << np.uint64(_POSITION) | places.astype(np.uint64)
+        # Smallest value in each stretch of a range, from minima to both sides inside blocks of that size.
+        wide = window.ranges[0]
         padded = np.full(-(-len(value) // wide) * wide + wide, np.uint64(0xFFFFFFFFFFFFFFFF))
         padded[:len(value)] = value
         rows = padded.reshape(-1, wide)
         ahead = np.minimum.accumulate(rows, axis=1).ravel()
         back = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
-        windows = len(data) - LENGTH + 1
+        windows = len(data) - window.length + 1
         anchor = (np.minimum(back[:windows], ahead[wide - 1:wide - 1 + windows]) & np.uint64((1 << _POSITION) - 1)).astype(np.int64)
         inside = np.zeros(len(data) + 1, np.int64)
-        long = np.diff(at) >= LENGTH
+        long = np.diff(at) >= window.length
         np.add.at(inside, at[:-1][long], 1)
-        np.add.at(inside, at[1:][long] - LENGTH + 1, -1)
+        np.add.at(inside, at[1:][long] - window.length + 1, -1)
         valid = np.flatnonzero(np.cumsum(inside)[:windows])
         if not len(valid):
             continue
@@ -82,22 +97,22 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (valid[1:] != valid[:-1] + 1)])
         count, start = np.diff(np.append(first, len(valid))), valid[first]
         doc = owners(start, at)
-        yield _filed(batch, prefix, doc, at[doc], start, count, anchor[first], wide)
+        yield _filed(batch, prefix, doc, at[doc], start, count, anchor[first], wide, window.length)
 
 
-def _narrower(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+def _narrower(batches: Iterator[pa.RecordBatch], reach: int, length: int) -> Iterator[pa.RecordBatch]:
     """Contexts cut into runs of at most ``reach`` windows, aligned at the anchor."""
     for batch in pieces(batches, "text"):
         data, at = texts(batch.column("text"))
         spot, doc = batch.column("spots").flatten(), np.repeat(np.arange(len(batch)), batch.column("spots").value_lengths().to_numpy())
         start, size, top = (spot.field(n).to_numpy().astype(np.int64) for n in ("start", "size", "top"))
-        low = top - (size - LENGTH)  # distances of windows from the anchor: low to top
+        low = top - (size - length)  # distances of windows from the anchor: low to top
         cells = top // reach - low // reach + 1
         which = np.repeat(np.arange(len(start)), cells)
         cell = (low // reach)[which] + np.arange(len(which)) - np.repeat(np.cumsum(cells) - cells, cells)
         near, far = np.maximum(low[which], cell * reach), np.minimum(top[which], (cell + 1) * reach - 1)
         anchor = (at[doc] + start + top)[which]
-        yield _filed(batch, (Prefix(data), Prefix(data, 1)), doc[which], at[doc[which]], anchor - far, far - near + 1, anchor, reach)
+        yield _filed(batch, (Prefix(data), Prefix(data, 1)), doc[which], at[doc[which]], anchor - far, far - near + 1, anchor, reach, length)
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +126,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([whole[a:a + n] for a, n in zip(start, size, strict=True)], pa.binary())], ["key", "file", "at", "start", "top", "bytes"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Repeated stretches of different contexts with one key, from suffix order and common extensions."""
     for table in _groups(batches, ["key"]):
         held = table.column("bytes").to_pylist()
@@ -128,7 +143,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while len(left_of):
             a, b = order[left_of], order[left_of + apart]
             before = contexts.left(a, b)
-            long = np.flatnonzero(before + same >= LENGTH)
+            long = np.flatnonzero(before + same >= length)
             long = long[contexts.verified(a[long], b[long], before[long], same[long])]
             for x in (a[long], b[long]):
                 np.add.at(edge, contexts.anchor[x] - before[long], 1)
@@ -137,7 +152,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             apart += 1
             stay = left_of + apart < len(order)
             left_of, same = left_of[stay], np.minimum(same[stay], near[left_of[stay] + apart - 1])
-            stay = (same > 0) & (same + top[order[left_of]] >= LENGTH) & (key[order[left_of]] == key[order[left_of + apart]])
+            stay = (same > 0) & (same + top[order[left_of]] >= length) & (key[order[left_of]] == key[order[left_of + apart]])
             left_of, same = left_of[stay], same[stay]
         covered = np.r_[False, np.cumsum(edge)[:-1] > 0, False]
         change = np.flatnonzero(covered[1:] != covered[:-1])
@@ -154,28 +169,33 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array(start + shift, pa.int32()), pa.array(end + shift, pa.int32())], ["file", "at", "start", "end"])
 
 
+def _covered(spans_: pa.Array, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which bytes the listed ranges of each text cover, and the start and end of every covered run."""
+    doc, flat = np.repeat(np.arange(len(at) - 1), spans_.value_lengths().fill_null(0).to_numpy()), spans_.flatten()
+    edge = np.zeros(at[-1] + 1, np.int64)
+    np.add.at(edge, at[doc] + flat.field("start").to_numpy(), 1)
+    np.add.at(edge, at[doc] + flat.field("end").to_numpy(), -1)
+    inside = np.cumsum(edge)[:-1] > 0
+    return inside, *spans(inside, at)
+
+
+def _listed(start: np.ndarray, end: np.ndarray, at: np.ndarray) -> pa.Array:
+    owner = owners(start, at)
+    runs = pa.StructArray.from_arrays([pa.array(start - at[owner], pa.int32()), pa.array(end - at[owner], pa.int32())], ["start", "end"])
+    return lists(np.bincount(owner, minlength=len(at) - 1), runs)
+
+
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "text"):
         data, at = texts(batch.column("text"))
-        spans = batch.column("repeats")
-        doc, flat = np.repeat(np.arange(len(batch)), spans.value_lengths().fill_null(0).to_numpy()), spans.flatten()
-        edge = np.zeros(len(data) + 1, np.int64)
-        np.add.at(edge, at[doc] + flat.field("start").to_numpy(), 1)
-        np.add.at(edge, at[doc] + flat.field("end").to_numpy(), -1)
-        gone = np.cumsum(edge)[:-1] > 0
-        first = gone.copy()
-        first[1:] &= ~gone[:-1]
-        begin = at[:-1][at[:-1] < len(data)]
-        first[begin] = gone[begin]
-        start = np.flatnonzero(first)
-        last = np.r_[gone[1:] & ~first[1:], False] if len(gone) else gone
-        end = np.flatnonzero(gone & ~last) + 1
-        owner = owners(start, at)
+        gone, *removed = _covered(batch.column("repeats"), at)
         left = np.concatenate([[0], np.cumsum(~gone)])[at]
         kept = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(left.astype(np.int64)), pa.py_buffer(data[~gone])])
-        runs = pa.StructArray.from_arrays([pa.array(start - at[owner], pa.int32()), pa.array(end - at[owner], pa.int32())], ["start", "end"])
-        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(np.diff(at)), lists(np.bincount(owner, minlength=len(batch)), runs),
-                                          kept.cast(pa.binary())], ["doc", "n_bytes", "removed", "kept_bytes"])
+        _, start, end = _covered(batch.column("passages"), at)
+        words = np.concatenate([[0], np.cumsum(np.bincount(spans(~SPACE[data], at)[0], minlength=len(data)))])
+        long = words[end] - words[start] > PASSAGE_WORDS
+        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(np.diff(at)), _listed(*removed, at), _listed(start[long], end[long], at),
+                                          kept.cast(pa.binary())], ["doc", "n_bytes", "removed", "passages", "kept_bytes"])
 
 
 def _with_text(rows: DataFrame, spots: DataFrame) -> DataFrame:
@@ -184,24 +204,17 @@ def _with_text(rows: DataFrame, spots: DataFrame) -> DataFrame:
     return rows.select("file", "at", "text").join(listed, ["file", "at"])
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD) -> DataFrame:
-    """Every row of ``docs`` without ``text``, with ``n_bytes``, ``removed`` and ``kept_bytes``.
+def find_repeats(rows: DataFrame, window: Window, crowd: int = CROWD) -> DataFrame:
+    """Byte ranges covered by strings of ``window.length`` bytes that also start elsewhere: ``file``, ``at`` and a list of them.
 
-    ``removed`` lists the byte ranges of the text (UTF-8) covered by strings of 400
-    bytes that also start elsewhere, in the same document or another; all is judged
-    on the texts as given. ``kept_bytes`` is the rest; cuts may fall inside a
-    character. ``docs`` must read Parquet files directly. Null texts are empty,
-    repeated rows repeat each other, and columns already named like the new ones
-    are replaced.
+    ``rows`` has ``file``, ``at`` and ``text``. The result is stored; what led to it is removed.
     """
-    columns = [c for c in docs.columns if c.lower() not in ("n_bytes", "removed", "kept_bytes", text.lower())]
-    rows = docs.select(file_key().alias("file"), row_in_file().alias("at"), F.col(text).alias("text"),
-                       F.struct(F.lit(0), *[F.col(f"`{c}`") for c in columns]).alias("doc"))
-    filed = stored(rows.select("file", "at", "text").mapInArrow(_anchors, _PLACE), "anchors")
-    repeats = []
-    for level, reach in enumerate(RANGES):
+    filed = stored(rows.select("file", "at", "text").mapInArrow(lambda b: _anchors(b, window), _PLACE), "anchors")
+    repeats, used = [], [filed]
+    for level, reach in enumerate(window.ranges):
         shared = filed.join(filed.groupBy("key").count().where("count > 1").select("key"), "key")
         shared = stored(shared, "shared-anchors")
+        discard(used.pop())
         contexts = shared.groupBy("key", "context1", "context2").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("file", "at", "start", "size", "top")).alias("one"))
         contexts = stored(contexts, "contexts")
         again = contexts.where("n > 1").select("key", "context1", "context2")
@@ -209,20 +222,43 @@ def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD) -> D
         crowds = contexts.groupBy("key").count().where("count > 1")
         several = contexts.join(crowds, "key").select("key", "one.*", (F.col("count") > crowd).alias("crowded"))
         several = stored(several, "different-contexts")
+        used = [shared, contexts, several, *used]
         pieces_ = _with_text(rows, several.where("not crowded")).mapInArrow(_cut_out, "key bigint, file bigint, at bigint, start int, top int, bytes binary")
-        repeats.append(pieces_.repartition("key").sortWithinPartitions("key").mapInArrow(_compare, "file bigint, at bigint, start int, end int"))
+        repeats.append(pieces_.repartition("key").sortWithinPartitions("key").mapInArrow(lambda b: _compare(b, window.length), "file bigint, at bigint, start int, end int"))
         if reach == 1 or not several.where("crowded").limit(1).count():
             break
-        narrow = RANGES[level + 1]
-        filed = stored(_with_text(rows, several.where("crowded")).mapInArrow(lambda b, n=narrow: _narrower(b, n), _PLACE), "anchors")
+        narrow = window.ranges[level + 1]
+        filed = stored(_with_text(rows, several.where("crowded")).mapInArrow(lambda b, n=narrow: _narrower(b, n, window.length), _PLACE), "anchors")
+        used.append(filed)
     found = repeats[0]
     for part in repeats[1:]:
         found = found.union(part)
-    found = found.groupBy("file", "at").agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
+    found = stored(found.groupBy("file", "at").agg(F.collect_list(F.struct("start", "end")).alias("repeats")), "repeats")
+    discard(*used)
+    return found
+
+
+def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD) -> DataFrame:
+    """Every row of ``docs`` without ``text``, with ``n_bytes``, ``removed``, ``passages`` and ``kept_bytes``.
+
+    ``removed`` lists the byte ranges of the text (UTF-8) covered by strings of 400
+    bytes that also start elsewhere, in the same document or another; all is judged
+    on the texts as given. ``kept_bytes`` is the rest; cuts may fall inside a
+    character. ``passages`` lists repeated stretches of more than ``PASSAGE_WORDS``
+    words, many of which are shorter than 400 bytes and are kept. ``docs`` must read
+    Parquet files directly. Null texts are empty, repeated rows repeat each other, and
+    columns already named like the new ones are replaced.
+    """
+    columns = [c for c in docs.columns if c.lower() not in ("n_bytes", "removed", "passages", "kept_bytes", text.lower())]
+    rows = docs.select(file_key().alias("file"), row_in_file().alias("at"), F.col(text).alias("text"),
+                       F.struct(F.lit(0), *[F.col(f"`{c}`") for c in columns]).alias("doc"))
+    found, passages = find_repeats(rows, Window(), crowd), find_repeats(rows, PASSAGE, crowd).withColumnRenamed("repeats", "passages")
     kind = rows.schema["doc"].dataType.simpleString()
-    out = rows.join(found, ["file", "at"], "left").select("doc", "text", "repeats").mapInArrow(
-        _without, f"doc {kind}, n_bytes bigint, removed array<struct<start:int,end:int>>, kept_bytes binary")
-    return out.select(*[F.col(f"doc.`{c}`").alias(c) for c in columns], "n_bytes", "removed", "kept_bytes")
+    listed = "array<struct<start:int,end:int>>"
+    both = found.join(passages, ["file", "at"], "full")
+    out = rows.join(both, ["file", "at"], "left").select("doc", "text", "repeats", "passages").mapInArrow(
+        _without, f"doc {kind}, n_bytes bigint, removed {listed}, passages {listed}, kept_bytes binary")
+    return out.select(*[F.col(f"doc.`{c}`").alias(c) for c in columns], "n_bytes", "removed", "passages", "kept_bytes")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,4 +266,4 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
     size = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, r: n + r["end"] - r["start"])
     return found.select("doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
-                        F.sha2("kept_bytes", 256).alias("kept_sha256"))
+                        F.sha2("kept_bytes", 256).alias("kept_sha256"), F.size("passages").cast("bigint").alias("n_passages"))

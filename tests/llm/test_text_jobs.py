@@ -142,19 +142,31 @@ def test_near_copies(docs):
     assert len(group) == 15 and sum(r["kept"] for r in group) == 1
 
 
+def _repeated(data: list[tuple[int | None, bytes]], length: int) -> list[bytes]:
+    """For each text a byte string with 1 where a string of ``length`` bytes that starts elsewhere too covers it."""
+    often = Counter(b[k:k + length] for _, b in data for k in range(len(b) - length + 1))
+    marks = []
+    for _, b in data:
+        gone = bytearray(len(b))
+        for k in range(len(b) - length + 1):
+            if often[b[k:k + length]] > 1:
+                gone[k:k + length] = b"\1" * length
+        marks.append(bytes(gone))
+    return marks
+
+
 def test_repeated_strings(docs):
     data = [(i, (t or "").encode()) for i, t, _ in _texts()]
-    often = Counter(b[k:k + 400] for _, b in data for k in range(len(b) - 399))
     want = []
-    for i, b in data:
-        gone = bytearray(len(b))
-        for k in range(len(b) - 399):
-            if often[b[k:k + 400]] > 1:
-                gone[k:k + 400] = b"\1" * 400
-        want.append((i, len(b), sum(gone), len(re.findall(b"\1+", bytes(gone))), bytes(c for c, g in zip(b, gone, strict=True) if not g)))
+    for (i, b), gone, near in zip(data, _repeated(data, 400), _repeated(data, 200), strict=True):
+        words = {m.start() for m in re.finditer(rb"[^ \t\n\v\f\r]+", b)}
+        long = [m.span() for m in re.finditer(b"\1+", near) if len(words & set(range(*m.span()))) > 50]
+        want.append((i, len(b), sum(gone), len(re.findall(b"\1+", gone)), tuple(long), bytes(c for c, g in zip(b, gone, strict=True) if not g)))
+    assert sum(len(w[4]) > 0 for w in want) > 20
     for crowd in (suffixdedup.CROWD, 2):
         got = suffixdedup.remove_repeats(docs, crowd=crowd).collect()
-        _same([(r["doc_id"], r["n_bytes"], sum(x["end"] - x["start"] for x in r["removed"]), len(r["removed"]), bytes(r["kept_bytes"])) for r in got], want)
+        _same([(r["doc_id"], r["n_bytes"], sum(x["end"] - x["start"] for x in r["removed"]), len(r["removed"]),
+                tuple(tuple(x) for x in r["passages"]), bytes(r["kept_bytes"])) for r in got], want)
 
 
 def test_encoding_equals_the_tokenizers_library(docs):
@@ -197,11 +209,11 @@ def test_text_scores_form_a_distribution(spark, docs, tmp_path):
     # After one byte of context, the chances of all bytes and the end add up to at most one.
     data = np.frombuffer(b"abracadabra", np.uint8)
     data, at = ppm._ended(data, np.array([0, len(data)]))
-    seen, pairs = ppm._runs(data, at), np.zeros((256, 256))
-    np.add.at(pairs, (np.r_[0, data[:-1]], data), 1)
+    seen = ppm._runs(data, at)
+    short = ppm.Short(*np.unique((seen & np.uint64(0xFFFFFF)).astype(np.int64), return_counts=True))
     after = np.uint64(ord("a") << 8) | np.arange(256, dtype=np.uint64)
     run = np.unique(np.r_[seen, after])
-    chances = 10 ** ppm._costs(run, np.isin(run, seen).astype(float), pairs)[np.isin(run, after)]
+    chances = 10 ** ppm._costs(run, np.isin(run, seen).astype(float), short)[np.isin(run, after)]
     assert len(chances) == 256 and 0.5 < chances.sum() <= 1.0 + 1e-9
 
 
