@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from semtab.llm.components import components
 from semtab.llm.flat import LOWER, WORD, hashes, mix, owners, pieces, spans, texts
-from semtab.llm.stored import stored
+from semtab.llm.stored import discard, stored
 from semtab.session import read_table
 
 #: Bands of MinHash values and values in a band: of 10,000 pairs at similarity 0.8 all but one share a band.
@@ -270,6 +270,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, words: int = 5, toleran
 
     known = stored(sets.join(groups, "node", "left").select("set1", "set2", "first", F.coalesce("root", "node").alias("root"),
                                                             F.coalesce("n_links", F.lit(0)).alias("n_links")), "known-sets")
+    discard(sets, values, clusters, whole, links)
     best = known.groupBy("root").agg(F.min("first").alias("best"))
     known = known.join(best, "root").drop("root")
     out = signed.drop("values").join(known, ["set1", "set2"], "left")

@@ -19,7 +19,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     lost executor costs a re-read, and steps that read it twice see the same rows.
     """
     path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     back = df.sparkSession.read.schema(df.schema).parquet(path)
     _FOLDERS[back] = path
     return back
