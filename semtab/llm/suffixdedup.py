@@ -51,6 +51,8 @@ PASSAGE = Window(4 * PASSAGE_WORDS, 60)
 CROWD = 4096
 _PLACE = "key bigint, context1 bigint, context2 bigint, file bigint, at bigint, start int, size int, top int"
 _POSITION = 28
+#: Bytes of text that a task hashes at a time.
+_PIECE = 1 << 18
 
 
 def _filed(batch: pa.RecordBatch, prefix: tuple[Prefix, Prefix], doc: np.ndarray, base: np.ndarray, start: np.ndarray, count: np.ndarray,
@@ -70,7 +72,7 @@ def _filed(batch: pa.RecordBatch, prefix: tuple[Prefix, Prefix], doc: np.ndarray
 
 def _anchors(batches: Iterator[pa.RecordBatch], window: Window) -> Iterator[pa.RecordBatch]:
     """All windows of all texts, as runs that share an anchor."""
-    for batch in pieces(batches, "text"):
+    for batch in pieces(batches, "text", _PIECE):
         data, at = texts(batch.column("text"))
         if len(data) < window.length:
             continue
@@ -102,7 +104,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: Window) -> Iterator[pa.R
 
 def _narrower(batches: Iterator[pa.RecordBatch], reach: int, length: int) -> Iterator[pa.RecordBatch]:
     """Contexts cut into runs of at most ``reach`` windows, aligned at the anchor."""
-    for batch in pieces(batches, "text"):
+    for batch in pieces(batches, "text", _PIECE):
         data, at = texts(batch.column("text"))
         spot, doc = batch.column("spots").flatten(), np.repeat(np.arange(len(batch)), batch.column("spots").value_lengths().to_numpy())
         start, size, top = (spot.field(n).to_numpy().astype(np.int64) for n in ("start", "size", "top"))
@@ -117,7 +119,7 @@ def _narrower(batches: Iterator[pa.RecordBatch], reach: int, length: int) -> Ite
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the listed contexts."""
-    for batch in pieces(batches, "text"):
+    for batch in pieces(batches, "text", _PIECE):
         data, at = texts(batch.column("text"))
         spot, doc = batch.column("spots").flatten(), np.repeat(np.arange(len(batch)), batch.column("spots").value_lengths().to_numpy())
         whole, start, size = data.tobytes(), (at[doc] + spot.field("start").to_numpy()).tolist(), spot.field("size").to_pylist()
@@ -186,7 +188,7 @@ def _listed(start: np.ndarray, end: np.ndarray, at: np.ndarray) -> pa.Array:
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in pieces(batches, "text"):
+    for batch in pieces(batches, "text", _PIECE):
         data, at = texts(batch.column("text"))
         gone, *removed = _covered(batch.column("repeats"), at)
         left = np.concatenate([[0], np.cumsum(~gone)])[at]
