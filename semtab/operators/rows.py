@@ -57,30 +57,46 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_no") -> Da
             .select((F.col("__offset") + within).alias(name), *cols))
 
 
-def head_by_position(df: DataFrame, n: int, name: str = "row_index") -> DataFrame:
-    """The first ``n`` rows in stored order, with their row index, reading few files.
+def file_places(df: DataFrame) -> DataFrame:
+    """Where each file of a table stands in stored order: ``file``, ``first`` (its first row's index) and ``rows``.
 
-    Per-file row counts (one row per file) locate the files that hold the
-    first ``n`` rows; only those files are scanned, by a filter on the file
-    path that Spark applies when listing files.
+    The counts come from the files' footers. Stored once, the result serves every
+    later page of a table that does not change.
     """
-    cols = df.columns
-    located = df.select("*", F.col("_metadata.file_path").alias(_FILE),
-                        F.col("_metadata.row_index").alias(_POS))
-    counts = located.groupBy(_FILE).agg(F.count(F.lit(1)).alias("__n")).orderBy(_FILE).collect()
-    picked, offset = [], 0
-    for r in counts:
-        if offset >= n:
-            break
-        picked.append((r[_FILE], offset))
-        offset += r["__n"]
+    per_file = df.select(F.col("_metadata.file_path").alias("file")).groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
+    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
+    return per_file.select("file", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first"), "rows")
+
+
+def rows_between(df: DataFrame, low: int, high: int, name: str = "row_index", places: DataFrame | None = None) -> DataFrame:
+    """Rows ``low`` to ``high`` - 1 in stored order, with their index, read from the files that hold them and no others.
+
+    ``df`` must read files directly. ``places`` is its ``file_places``, worked out here if not given.
+    """
+    places = file_places(df) if places is None else places
+    hit = places.where((F.col("first") < high) & (F.col("first") + F.col("rows") > low))
+    picked = [(r["file"], r["first"]) for r in hit.collect()]  # no more files than rows asked for
+    index = (F.col("__first") + F.col(_POS)).alias(name)
     if not picked:
-        return df.limit(0).select(F.lit(0).cast("bigint").alias(name), *cols)
-    offsets = df.sparkSession.createDataFrame(picked, f"{_FILE} string, __off bigint")
-    # at most n files, built from collected counts
-    sub = located.where(F.col(_FILE).isin([p for p, _ in picked])).join(F.broadcast(offsets), _FILE)
-    index = (F.col("__off") + F.col(_POS)).alias(name)
-    return sub.select(index, *cols).where(F.col(name) < n)
+        return df.limit(0).select(F.lit(0).cast("bigint").alias(name), *df.columns)
+    # Spark leaves out files by a filter on their path before it reads anything.
+    located = (df.select("*", F.col("_metadata.file_path").alias(_FILE), F.col("_metadata.row_index").alias(_POS))
+               .where(F.col(_FILE).isin([f for f, _ in picked])))
+    firsts = df.sparkSession.createDataFrame(picked, f"{_FILE} string, __first bigint")
+    return located.join(F.broadcast(firsts), _FILE).select(index, *df.columns).where((F.col(name) >= low) & (F.col(name) < high))
+
+
+def head_by_position(df: DataFrame, n: int, name: str = "row_index") -> DataFrame:
+    """The first ``n`` rows in stored order, with their row index, reading few files."""
+    return rows_between(df, 0, n, name)
+
+
+def page_by_position(df: DataFrame, number: int, size: int = 50, name: str = "row_index", places: DataFrame | None = None) -> DataFrame:
+    """One page of a stored table; only the files that hold it are read. The number is clamped to the existing pages."""
+    places = file_places(df) if places is None else places
+    total = places.agg(F.sum("rows")).first()[0] or 0
+    number = min(max(number, 0), page_count(total, size) - 1)
+    return rows_between(df, number * size, number * size + size, name, places)
 
 
 def page_count(n_rows: int, size: int) -> int:
@@ -116,21 +132,37 @@ def page_counts(counts: DataFrame, sizes: Sequence[int] = (10, 25, 50, 100, 200)
         .otherwise(F.col("n_rows") - (total - 1) * F.col("page_size")).alias("last_page_rows"))
 
 
-def delete_rows(df: DataFrame, positions: Sequence[int], index: str = "row_index") -> DataFrame:
+def delete_rows(df: DataFrame, positions: Sequence[int] | DataFrame, index: str = "row_index") -> DataFrame:
     """Drop rows at the given positions and renumber the rest without gaps.
 
-    Positions outside the table are ignored. The new index is the old one
-    less the number of deleted positions before it, so no reshuffle is needed.
+    ``positions`` is a list or, for any number of them, a table with one column.
+    Positions outside the table, nulls and repeated ones are ignored. Deleted
+    positions become one bitmap for each stretch of 32,768 rows; a row's new index
+    is the old one less the bits before it: those of earlier stretches, summed over
+    a row for each stretch, and those in its own.
     """
-    pos = sorted({int(p) for p in positions if int(p) >= 0})
-    if not pos:
-        return df
-    arr = F.array(*[F.lit(p).cast("bigint") for p in pos])
-    old = F.col(index)
-    shift = F.size(F.filter(arr, lambda p: p < old))
+    if not isinstance(positions, DataFrame):
+        positions = df.sparkSession.createDataFrame([(int(p),) for p in positions], "position bigint")
+    at = F.col(positions.columns[0]).cast("bigint")
+    gone = positions.select((at + 1).alias("at")).where("at > 0")  # bitmaps count from 1
+    bitmaps = gone.groupBy(F.bitmap_bucket_number("at").alias("__stretch")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("__gone"))
+    earlier = Window.orderBy("__stretch").rowsBetween(Window.unboundedPreceding, -1)
+    counts = bitmaps.select("__stretch", F.coalesce(F.sum(F.bitmap_count("__gone")).over(earlier), F.lit(0)).alias("__before"))
+    stretches = bitmaps.join(counts, "__stretch")
+    # A stretch without deletions takes the count of the last one before it.
+    starts = (df.select(F.bitmap_bucket_number(F.col(index) + 1).alias("__stretch")).distinct().join(stretches, "__stretch", "full")
+              .withColumn("__until", F.col("__before") + F.bitmap_count("__gone")))
+    last = F.coalesce(F.last("__until", ignorenulls=True).over(earlier), F.lit(0))
+    starts = starts.select("__stretch", "__gone", last.alias("__before"))
+    bit = F.bitmap_bit_position(F.col(index) + 1).cast("int")
+    byte = F.floor(bit / 8).cast("int")
+    own = F.conv(F.hex(F.substring("__gone", byte + 1, F.lit(1))), 16, 10).cast("int")
+    shift = F.when(F.col("__gone").isNull(), 0).otherwise(
+        F.bitmap_count(F.substring("__gone", F.lit(1), byte)) + F.bit_count(own.bitwiseAND(F.expr("shiftleft(1, __bit) - 1"))))
     rest = [c for c in df.columns if c != index]
-    return (df.where(~old.isin(pos))
-            .select((old - shift).cast("bigint").alias(index), *rest))
+    placed = df.withColumn("__stretch", F.bitmap_bucket_number(F.col(index) + 1)).join(starts, "__stretch").withColumn("__bit", bit % 8)
+    kept = F.col("__gone").isNull() | (own.bitwiseAND(F.expr("shiftleft(1, __bit)")) == 0)
+    return placed.where(kept).select((F.col(index) - F.col("__before") - shift).cast("bigint").alias(index), *rest)
 
 
 def to_display(df: DataFrame) -> DataFrame:

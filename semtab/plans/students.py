@@ -322,7 +322,7 @@ def with_row_index(spark: SparkSession, folder: str) -> DataFrame:
 def page(spark: SparkSession, folder: str, number: int = 120, size: int = 200) -> DataFrame:
     """One page of study_habits by stored position (page 120 of 200 rows, clamped)."""
     _, right = _tables(spark, folder)
-    return R.page(R.with_row_index(right), number, size)
+    return R.page_by_position(right, number, size)
 
 
 def page_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,8 +15,8 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from semtab.functions import parse_number
 from semtab.operators import merge as M
@@ -45,7 +45,7 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
 
 # Version of the state layout: a job whose stored state or outputs change
 # shape gets a new folder instead of resuming from an incompatible one.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 
 def _job_dir(spark: SparkSession, job: str, folder: str) -> str:
@@ -117,36 +117,36 @@ def stream_enrich_habits(spark: SparkSession, folder: str, hot_rows: int = 5_000
     return spark.read.parquet(out)
 
 
-def merged_table_refresh(spark: SparkSession, folder: str, hot_rows: int = 5_000_000,
-                         state: str | None = None) -> DataFrame:
+def merged_table_refresh(spark: SparkSession, folder: str, state: str | None = None, files_per_batch: int = 1000) -> DataFrame:
     """A stored inner merge of the student tables, kept current as rows are added.
 
-    Both tables are streams; a stream-stream join keeps each side's rows in
-    its state store, so a new row on either side meets every stored row of
-    the other, and only new input is processed per run. The merged rows are
-    appended to a file sink; a run without new rows adds nothing. Keys with
-    more than ``hot_rows`` rows when the job first runs are salted across
-    state partitions; that key list is stored beside the checkpoint and
-    reused on every later run, so the state stays consistent. ``state``
+    New rows of both tables arrive in one stream. A batch stores its new rows and
+    merges them with the rows that both tables had before it, and with each other;
+    rows that were there before never meet again. What is kept between runs are
+    plain stored tables, no stream state. Everything is stored under the batch's
+    number, so that a batch run again after a stop writes the same rows. ``state``
     names the job's folder; by default one below the work folder.
     """
     base = state or _job_dir(spark, "merged_table_refresh", folder)
-    out, hot_path = os.path.join(base, "merged"), os.path.join(base, "hot_keys")
-    try:
-        hot = spark.read.parquet(hot_path)
-    except AnalysisException:
-        # first run: fix the hot keys for the life of this job's state
-        records = spark.read.parquet(table_path(folder, "student_records"))
-        habits = spark.read.parquet(table_path(folder, "study_habits"))
-        M.hot_keys(records, habits, ["student_id"], ["student_id"], hot_rows).write.parquet(hot_path)
-        hot = spark.read.parquet(hot_path)
-    left = read_stream(spark, folder, "student_records")
-    right = read_stream(spark, folder, "study_habits")
-    merged = M.merge(left, right, "student_id", "inner", hot=hot)
-    _run(merged.writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", os.path.join(base, "checkpoint"))
-         .trigger(availableNow=True).start())
-    return spark.read.parquet(out)
+    names = ("student_records", "study_habits")
+    streams = [read_stream(spark, folder, n, files_per_batch) for n in names]
+    rows = [s.select(F.struct(*s.columns).alias(n)) for n, s in zip(names, streams, strict=True)]
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        old, new = [], []
+        for name, table in zip(names, streams, strict=True):
+            path = os.path.join(base, name)
+            batch.where(F.col(name).isNotNull()).select(f"{name}.*").write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+            # Read by the job's own session: merges there split hot keys as they run.
+            stored = spark.read.schema(T.StructType([*table.schema, T.StructField("batch", T.IntegerType())])).parquet(path)
+            old.append(stored.where(F.col("batch") < batch_id).drop("batch"))
+            new.append(stored.where(F.col("batch") == batch_id).drop("batch"))
+        merged = M.merge(new[0], old[1].unionByName(new[1]), "student_id").unionByName(M.merge(old[0], new[1], "student_id"))
+        merged.write.mode("overwrite").parquet(os.path.join(base, "merged", f"batch={batch_id}"))
+
+    _run(rows[0].unionByName(rows[1], allowMissingColumns=True).writeStream.foreachBatch(refresh)
+         .option("checkpointLocation", os.path.join(base, "checkpoint")).trigger(availableNow=True).start())
+    return spark.read.parquet(os.path.join(base, "merged")).drop("batch")
 
 
 def latest_rows(rows: DataFrame, key: str, time: str) -> DataFrame:

@@ -128,13 +128,52 @@ def test_stream_enrichment_with_hot_keys_equals_batch(spark, tiny):
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
 
 
-def test_stream_refresh_with_all_keys_hot_equals_batch(spark, tiny):
-    """A fresh state folder and a threshold of one row: every key is salted."""
-    batch = S.merge_inner(spark, tiny)
-    state = os.path.join(tempfile.mkdtemp(prefix="run-"), "refresh")
-    got = J.merged_table_refresh(spark, tiny, hot_rows=1, state=state)
-    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
-    assert J.merged_table_refresh(spark, tiny, hot_rows=1, state=state).count() == batch.count()
+def test_stored_merge_follows_new_rows_and_survives_a_repeated_batch(spark):
+    """Rows are added to either table or both; each run only sees the new ones, and a batch lost at its end is run again."""
+    folder = tempfile.mkdtemp(prefix="run-")
+    state = os.path.join(folder, "state")
+    kinds = {"student_records": "student_id bigint, name string, age double", "study_habits": "student_id bigint, name string, hours string"}
+    deliveries = [({"student_records": [(1, "a", 1.0), (1, "b", 2.0), (None, "n", None)], "study_habits": [(1, "x", "7"), (2, "y", None)]}),
+                  ({"study_habits": [(1, "x", "7"), (None, "z", "1")]}), ({"student_records": [(2, "c", 0.0)]}),
+                  ({"student_records": [(2, "d", 0.0), (1, "a", 1.0)], "study_habits": [(2, "w", "0"), (3, "v", "0")]})]
+    tables = {name: os.path.join(folder, f"{name}.parquet") for name in kinds}
+    for delivery in deliveries:
+        for name, rows in delivery.items():
+            spark.createDataFrame(rows, kinds[name]).coalesce(1).write.mode("append").parquet(tables[name])
+        want = M.merge(*[spark.read.parquet(t) for t in tables.values()], "student_id")
+        for run in range(3):
+            got = J.merged_table_refresh(spark, folder, state=state)
+            assert got.columns == want.columns and sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+            if run == 1:  # as if the job had stopped before it noted the end of its last batch
+                commits = os.path.join(state, "checkpoint", "commits")
+                last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+                for name in (last, f".{last}.crc"):
+                    if os.path.exists(os.path.join(commits, name)):
+                        os.remove(os.path.join(commits, name))
+
+
+def test_a_page_reads_only_the_files_that_hold_it(spark):
+    path = _multi_file_table(spark)
+    df = spark.read.parquet(path)
+    places = R.file_places(df).checkpoint()
+    every = {r.row_index: r.id for r in R.with_row_index(df).collect()}
+    assert {r.row_index: r.id for r in R.page_by_position(df, 1, 100, places=places).collect()} == {i: every[i] for i in range(100, 200)}
+    assert {r.row_index for r in R.page_by_position(df, 99, 90).collect()} == set(range(270, 300))
+    files = sorted(places.collect(), key=lambda r: r["first"])
+    for r in files[1:]:  # pages of the first file don't need the others
+        os.remove(r["file"].removeprefix("file:").removeprefix("//"))
+    assert {r.row_index: r.id for r in R.page_by_position(df, 1, 20, places=places).collect()} == {i: every[i] for i in range(20, 40)}
+    assert R.page_by_position(df, 0, 5, places=places.limit(0)).count() == 0
+
+
+def test_many_deletions_renumber_the_rest(spark):
+    ix = spark.range(200_000).select(F.col("id").alias("row_index"), (F.col("id") * 2).alias("v"))
+    gone = [p for p in range(0, 200_000) if (p // 40_000) % 2 == 0 and p % 3 or p in (32_767, 32_768, 99_999)]
+    table = spark.createDataFrame([(p,) for p in [*gone, gone[0], -1, 10**15, None]], "p bigint")
+    kept = [(r.row_index, r.v) for r in R.delete_rows(ix, table).orderBy("row_index").collect()]
+    drop = set(gone)
+    assert kept == list(enumerate(2 * p for p in range(200_000) if p not in drop))
+    assert R.delete_rows(ix, []).count() == 200_000 and R.delete_rows(ix, ix.select("row_index")).count() == 0
 
 
 def test_head_by_position_equals_first_rows_of_the_index(spark):
