@@ -20,10 +20,8 @@ from semtab.session import materialize, read_table
 
 KINDS = ("clean", "junk", "toxic")
 CLEAN, JUNK, TOXIC, NO_VOTE = 0, 1, 2, 3
-#: Plain English insults; one of them makes the labeller vote "toxic", and without one it has no say.
-INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 #: Labellers on the text, in the order of their votes; people's labels, where there are any, vote last.
-LABELLERS = ("symbols", "capitals", "repeated words", "word length", "insults", "toxic words")
+LABELLERS = ("symbols", "capitals", "repeated words", "word length", "toxic words")
 #: A word marks toxic texts of its language if so many labelled ones hold it, and so large a share of all labelled texts with it is toxic.
 MARK_TEXTS, MARK_SHARE = 3, 0.8
 #: Different marks that make the labeller vote "toxic"; a single one is often chance.
@@ -63,11 +61,9 @@ class _Read:
     def votes(self) -> np.ndarray:
         """A row of votes for each labeller; short texts get none on style."""
         symbols, capitals, again, length = self.measures
-        rude = np.zeros(len(self.words), bool)
-        rude[self.core_doc[np.isin(self.hash, _INSULT_HASHES)]] = True
         style = np.stack([np.where(symbols > 0.03, JUNK, CLEAN), np.where(capitals > 0.4, JUNK, CLEAN), np.where(again > 0.2, JUNK, CLEAN),
                           np.where(length > 15, JUNK, CLEAN)])
-        return np.concatenate([np.where(self.words >= 5, style, NO_VOTE), [np.where(rude, TOXIC, NO_VOTE)]])
+        return np.where(self.words >= 5, style, NO_VOTE)
 
     def in_language(self, language: np.ndarray) -> np.ndarray:
         """A key for every word and the language of its text."""
@@ -87,14 +83,6 @@ class _Read:
         return both >> BITS, both & ((1 << BITS) - 1)
 
 
-def _word_hashes(words: tuple[str, ...]) -> np.ndarray:
-    data, at = texts(pa.array(words))
-    return hashes(data, at[:-1], at[1:])
-
-
-_INSULT_HASHES = _word_hashes(INSULTS)
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many labelled texts, and how many toxic ones, hold each word of a language."""
     for batch in pieces(batches, "text"):
@@ -232,11 +220,12 @@ def judge(docs: DataFrame, labels: DataFrame | None = None, sample: int = 12_000
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             doc, number = _Read(batch.column("text")).features()
-            yield pa.RecordBatch.from_arrays([batch.column("votes"), lists(np.bincount(doc, minlength=len(batch)), pa.array(number, pa.int32()))], ["votes", "numbers"])
+            yield pa.RecordBatch.from_arrays([batch.column("votes"), batch.column("place"), lists(np.bincount(doc, minlength=len(batch)), pa.array(number, pa.int32()))],
+                                             ["votes", "place", "numbers"])
 
-    picked = docs.select(F.col(ident).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")  # about ``sample`` ids
-    rows = picked.select("votes", "text").mapInArrow(features, "votes int, numbers array<int>").toArrow()
-    order = np.lexsort((rows.column("numbers").combine_chunks().value_lengths().to_numpy(), rows.column("votes").to_numpy())) if len(rows) else []
+    picked = docs.select(F.col(ident).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id").withColumn("place", F.xxhash64("id", "text"))  # about ``sample`` ids
+    rows = picked.select("votes", "place", "text").mapInArrow(features, "votes int, place bigint, numbers array<int>").toArrow()
+    order = np.argsort(rows.column("place").to_numpy())  # the same rows are always learned from in the same order
     numbers = [np.asarray(x.values) for x in (rows.column("numbers")[int(i)] for i in order)]
     weights = train(numbers, np.stack([by_code[rows.column("votes")[int(i)].as_py()] for i in order])) if len(rows) else np.zeros((len(KINDS), 1 << BITS), np.float32)
     shared = spark.sparkContext.broadcast(weights)  # a fixed size
