@@ -4,12 +4,14 @@ checked against a brute-force pairing in plain Python."""
 from __future__ import annotations
 
 import itertools
+import os
 from collections import Counter
 
 import pytest
 
 from semtab.operators import keys as K
 from semtab.operators import merge as M
+from semtab.plans import students
 
 LEFT = [(1, "a", 1.0), (None, "b", 2.0), (2, "c", float("nan")), (2, "c", float("nan")), (7, None, 3.0)]
 RIGHT = [(None, "x", 10), (2, "y", 20), (2, "z", 30), (9, "w", 40), (None, "v", 50)]
@@ -148,3 +150,14 @@ def test_one_sided_merge_splits_common_and_null_keys(spark, how):
         alone = [(x.k, x.a, None) for x in a if x.k not in {y.k for y in b}] if how == "left" else \
             [(y.k, None, y.b) for y in b if y.k not in {x.k for x in a}]
         assert Counter(got) == Counter(pairs + alone)
+
+
+def test_merge_preview_rows(spark, tiny):
+    """Partners among the first 100 rows of both tables, in table order, every cell as text."""
+    left, right = (spark.read.parquet(os.path.join(tiny, f"{t}.parquet")).limit(100).collect() for t in ("student_records", "study_habits"))
+    pairs = [(a, b) for a in left for b in right if a["student_id"] == b["student_id"]][:10]
+    got = students.merge_preview(spark, tiny).orderBy("row_no").collect()
+    assert pairs and [r["row_no"] for r in got] == list(range(1, len(pairs) + 1))
+    for r, (a, b) in zip(got, pairs, strict=True):
+        assert (r["student_id"], r["name_base1"], r["course"], r["name_base2"], r["comment"]) == (
+            str(a["student_id"]), a["name"] or "", a["course"] or "", b["name"] or "", b["comment"] or "")
