@@ -18,6 +18,7 @@ from semtab.operators import merge as M
 from semtab.operators import profile as P
 from semtab.operators import rows as R
 from semtab.operators import typing as TY
+from semtab.operators.as_of import merge_as_of
 from semtab.schema import DATE, NOMINAL, NUMERIC, STRING
 from semtab.session import new_run_dir, read_table
 
@@ -56,6 +57,12 @@ def merge_left(spark: SparkSession, folder: str) -> DataFrame:
     return M.merge(left, right, KEY, "left")
 
 
+def habits_merge_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every habits row with the student's record in force when the row was recorded."""
+    records, habits = _tables(spark, folder)
+    return merge_as_of(habits, records, KEY, "recorded_at", "updated_at")
+
+
 def merge_multi_key(spark: SparkSession, folder: str) -> DataFrame:
     """Inner merge on student_id and name, both null-safe, names compared exactly."""
     left, right = _tables(spark, folder)
@@ -434,6 +441,18 @@ SELECT l.student_id, {_MERGE_COLUMNS}
 FROM student_records l LEFT JOIN study_habits r ON l.student_id IS NOT DISTINCT FROM r.student_id
 """
 
+HABITS_MERGE_AS_OF_SQL = """
+WITH versions AS (
+  SELECT * FROM student_records
+  QUALIFY row_number() OVER (PARTITION BY student_id, updated_at
+                             ORDER BY name NULLS FIRST, age NULLS FIRST, course NULLS FIRST, uses_internet NULLS FIRST,
+                                      outcome NULLS FIRST, semester NULLS FIRST, enrolled_on NULLS FIRST) = 1)
+SELECT h.student_id, h.name AS name_base1, h.age AS age_base1, h.in_project, h.study_hours_week, h.attends_events, h.performance,
+       h.last_exam, h.registered_on, h.comment, h.recorded_at, v.name AS name_base2, v.age AS age_base2, v.course, v.uses_internet,
+       v.outcome, v.semester, v.enrolled_on, v.updated_at
+FROM study_habits h ASOF LEFT JOIN versions v ON h.student_id = v.student_id AND h.recorded_at >= v.updated_at
+"""
+
 MERGE_RIGHT_SQL = f"""
 SELECT r.student_id, {_MERGE_COLUMNS}
 FROM student_records l RIGHT JOIN study_habits r ON l.student_id IS NOT DISTINCT FROM r.student_id

@@ -9,6 +9,7 @@ that save files write below the session's work folder
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -147,6 +148,29 @@ def file_chart_data(spark: SparkSession, folder: str) -> DataFrame:
     return _save(bins.unionByName(texts), new_run_dir(spark, "file_chart_data"))
 
 
+def whole_number(text: Column) -> Column:
+    """Text as a 64-bit whole number, else null; a plus sign, leading zeros and outer blanks don't matter."""
+    return F.when(is_integer_text(text), strip_blanks(text).try_cast("bigint"))
+
+
+def records_with(spark: SparkSession, folder: str, needed: Sequence[str], extras: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Records of all uploaded files, CSV and ARFF, that have the columns ``needed``, and their quarantined records.
+
+    Gives ``file_id``, ``record_no`` and the named cells as text; null where a file
+    lacks one of ``extras``.
+    """
+    files, lines = _catalogue(spark, folder)
+    csv, arff = load_csv_lines(files, lines), load_arff_lines(files, lines)
+    names, rows, bad = [*needed, *extras], [], []
+    for load, columns in ((csv, csv.columns), (arff, arff.attributes.withColumnRenamed("attribute", "column_name"))):
+        places = columns.groupBy("file_id").agg(*[F.min(F.when(F.col("column_name") == c, F.col("position"))).alias(f"at_{c}") for c in names])
+        places = places.where(" and ".join(f"at_{c} is not null" for c in needed))
+        rows.append(load.records.join(places, "file_id").select(
+            "file_id", "record_no", *[F.get("values", F.col(f"at_{c}") - 1).alias(c) for c in names]))
+        bad.append(load.quarantine.join(places, "file_id", "left_semi"))
+    return rows[0].unionByName(rows[1]), bad[0].unionByName(bad[1])
+
+
 #: Columns that make a file a grade sheet, and those that it may have.
 SHEET_COLUMNS, SHEET_EXTRAS = ("student_id", "grade"), ("subject", "exam_date")
 
@@ -158,24 +182,13 @@ def grade_sheet_merge(spark: SparkSession, folder: str) -> DataFrame:
     record without a known student is kept, with nulls. The merged table and
     the sheets' quarantined records are written; the table is read back.
     """
-    files, lines = _catalogue(spark, folder)
-    csv, arff = load_csv_lines(files, lines), load_arff_lines(files, lines)
+    sheet, quarantine = records_with(spark, folder, SHEET_COLUMNS, SHEET_EXTRAS)
     out = new_run_dir(spark, "grade_sheet_merge")
-    sheets, bad = [], []
-    for load, columns in ((csv, csv.columns), (arff, arff.attributes.withColumnRenamed("attribute", "column_name"))):
-        places = columns.groupBy("file_id").agg(*[
-            F.min(F.when(F.col("column_name") == c, F.col("position"))).alias(f"at_{c}") for c in SHEET_COLUMNS + SHEET_EXTRAS])
-        places = places.where(" and ".join(f"at_{c} is not null" for c in SHEET_COLUMNS))
-        cell = {c: F.get("values", F.col(f"at_{c}") - 1) for c in SHEET_COLUMNS + SHEET_EXTRAS}
-        number = cell["student_id"]
-        sheets.append(load.records.join(places, "file_id").select(
-            "file_id", "record_no", F.when(is_integer_text(number), strip_blanks(number).try_cast("bigint")).alias("student_id"),
-            cell["subject"].alias("subject"), parse_number(cell["grade"]).alias("grade"), cell["exam_date"].alias("exam_date")))
-        bad.append(load.quarantine.join(places, "file_id", "left_semi"))
-    bad[0].unionByName(bad[1]).write.parquet(os.path.join(out, "quarantine"))
-    sheet = sheets[0].unionByName(sheets[1])
-    students = read_table(spark, folder, "student_records")
-    merged = sheet.join(students, "student_id", "left")
+    quarantine.write.parquet(os.path.join(out, "quarantine"))
+    sheet = sheet.select("file_id", "record_no", whole_number(F.col("student_id")).alias("student_id"), "subject",
+                         parse_number(F.col("grade")).alias("grade"), "exam_date")
+    students = read_table(spark, folder, "student_records").where("student_id is not null")  # a record without an id has no student
+    merged = M.merge(sheet, students, "student_id", "left")
     return _save(merged.select(*sheet.columns, *[c for c in students.columns if c != "student_id"]), os.path.join(out, "merged"))
 
 
@@ -366,7 +379,8 @@ def _csv_arff_attributes(spark: SparkSession, folder: str):
         .select("file_id", "column_name", F.col("chosen_type").alias("choice"))
     v = F.col("value")
     per_col = load.cells.groupBy("file_id", "column_name").agg(
-        F.count_if(v.isNotNull() & ~is_number(v, allow_inf=False)).alias("not_num"))
+        F.count_if(v.isNotNull() & ~is_number(v, allow_inf=False)).alias("not_num"),
+        F.count_if(v.isNotNull() & ~is_number(v, decimal_comma=True, allow_inf=False)).alias("no_number"))
     distinct = load.cells.where(v.isNotNull()).select("file_id", "column_name", "value").distinct()
     sizes = distinct.groupBy("file_id", "column_name").agg(F.count(F.lit(1)).alias("n_dom"))
     small = distinct.join(sizes.where(F.col("n_dom") <= NOMINAL_DOMAIN_CAP), ["file_id", "column_name"])
@@ -375,7 +389,7 @@ def _csv_arff_attributes(spark: SparkSession, folder: str):
          .join(per_col, ["file_id", "column_name"], "left").join(sizes, ["file_id", "column_name"], "left")
          .join(domains, ["file_id", "column_name"], "left"))
     ch = F.col("choice")
-    nominal_ok = F.coalesce(F.col("n_dom"), F.lit(0)) <= NOMINAL_DOMAIN_CAP
+    nominal_ok = F.coalesce(F.col("n_dom"), F.lit(0)).between(1, NOMINAL_DOMAIN_CAP)
     arff_type = (F.when(ch == NUMERIC, "NUMERIC").when(ch == DATE, "DATE")
                  .when((ch == NOMINAL) & nominal_ok, "NOMINAL")
                  .when(ch.isNotNull(), "STRING")
@@ -384,7 +398,8 @@ def _csv_arff_attributes(spark: SparkSession, folder: str):
     attrs = j.join(rel, "file_id").select(
         "file_id", "relation", "position", F.col("column_name").alias("attribute"), arff_type.alias("arff_type"),
         F.when(arff_type == "NOMINAL", F.coalesce(F.col("dom"), F.array().cast("array<string>")))
-        .otherwise(F.array().cast("array<string>")).alias("domain"))
+        .otherwise(F.array().cast("array<string>")).alias("domain"),
+        F.when(arff_type == "NUMERIC", F.coalesce("no_number", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("n_lost"))
     return load, attrs
 
 
@@ -425,21 +440,25 @@ def csv_to_arff_convert(spark: SparkSession, folder: str) -> DataFrame:
     """Every CSV file as an ARFF file; attributes from the latest type choice or the values.
 
     Returns the attribute table; the ARFF files are written one folder per
-    source file, header first.
+    source file, header first. ``n_lost`` counts the cells of an attribute that its
+    type can't hold, which are written as ``?``. Outer spaces of Nominal values are
+    not written, as readers drop them from value lists.
     """
     load, attrs = _csv_arff_attributes(spark, folder)
     attrs = _save(attrs, new_run_dir(spark, "csv_to_arff_attributes"))
     # A Date column declares one format; dates in other formats are rewritten in it.
     dates = attrs.where("arff_type = 'DATE'").select("file_id", F.col("attribute").alias("column_name"))
     fits = load.cells.join(dates, ["file_id", "column_name"]).groupBy("file_id", F.col("column_name").alias("attribute")).agg(
-        *[F.count(parse_date(F.col("value"), f)).alias(f"n{i}") for i, f in enumerate(DATE_FORMATS)])
+        *[F.count(parse_date(F.col("value"), f)).alias(f"n{i}") for i, f in enumerate(DATE_FORMATS)],
+        (F.count("value") - F.count(F.coalesce(*[parse_date(F.col("value"), f) for f in DATE_FORMATS]))).alias("no_date"))
     n = [F.col(f"n{i}") for i in range(len(DATE_FORMATS))]
     month_first = n[DATE_FORMATS.index("MM/dd/yyyy")] > n[DATE_FORMATS.index("dd/MM/yyyy")]
-    attrs_f = attrs.join(fits.select("file_id", "attribute", _declared_format(n).alias("fmt"), month_first.alias("month_first")),
-                         ["file_id", "attribute"], "left").na.fill({"fmt": DATE_FORMATS[0], "month_first": False})
+    attrs_f = materialize(attrs.join(fits.select("file_id", "attribute", _declared_format(n).alias("fmt"), month_first.alias("month_first"), "no_date"),
+                                     ["file_id", "attribute"], "left").na.fill({"fmt": DATE_FORMATS[0], "month_first": False})
+                          .withColumn("n_lost", F.coalesce("no_date", "n_lost")))
     spec = (F.when(F.col("arff_type") == "DATE", F.concat(F.lit("DATE "), FS.quoted(F.col("fmt"))))
             .when(F.col("arff_type") == "NOMINAL",
-                   F.concat(F.lit("{"), F.array_join(F.transform("domain", FS.quoted), ","), F.lit("}")))
+                   F.concat(F.lit("{"), F.array_join(F.array_distinct(F.transform("domain", lambda v: FS.quoted(F.trim(v)))), ","), F.lit("}")))
             .otherwise(F.col("arff_type")))
     attr_lines = attrs_f.select("file_id", (F.col("position") - 1000000).cast("bigint").alias("line_no"),
                               F.concat(F.lit("@attribute "), FS.quoted(F.col("attribute")), F.lit(" "), spec).alias("text"))
@@ -461,10 +480,11 @@ def csv_to_arff_convert(spark: SparkSession, folder: str) -> DataFrame:
         "file_id", F.col("record_no").alias("line_no"),
         F.array_join(F.zip_with("values", "k", lambda v, k: F.when(v.isNull(), F.lit("?"))
                                 .when(k["arff_type"] == "NUMERIC", number_text(v)).when(k["arff_type"] == "DATE", date_text(v, k))
+                                .when(k["arff_type"] == "NOMINAL", FS.quoted(F.trim(v)))
                                 .otherwise(FS.quoted(v))), ",").alias("text"))
     _write_per_file(rel_lines.unionByName(attr_lines).unionByName(data_mark).unionByName(body),
                     new_run_dir(spark, "csv_to_arff"))
-    return attrs
+    return attrs_f.select(attrs.columns)
 
 
 # ---------------------------------------------------------------- exports of the student tables

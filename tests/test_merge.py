@@ -11,6 +11,7 @@ import pytest
 
 from semtab.operators import keys as K
 from semtab.operators import merge as M
+from semtab.operators.as_of import merge_as_of
 from semtab.plans import students
 
 LEFT = [(1, "a", 1.0), (None, "b", 2.0), (2, "c", float("nan")), (2, "c", float("nan")), (7, None, 3.0)]
@@ -161,3 +162,30 @@ def test_merge_preview_rows(spark, tiny):
     for r, (a, b) in zip(got, pairs, strict=True):
         assert (r["student_id"], r["name_base1"], r["course"], r["name_base2"], r["comment"]) == (
             str(a["student_id"]), a["name"] or "", a["course"] or "", b["name"] or "", b["comment"] or "")
+
+
+@pytest.fixture
+def even_ranges(spark):
+    """Keep small partitions apart, so that small tables are cut into as many ranges as large ones."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_merge_as_of_takes_the_version_in_force(spark, even_ranges):
+    """Frequent keys, copies, equal times, rows before every version, and keys that span many ranges."""
+    left = [(k, t, f"row {i}") for i, (k, t) in enumerate(itertools.product([1, 1, 1, 2, 3, None], [*range(0, 400, 3), None]))]
+    right = [(k, t, note) for k, t, note in itertools.product([1, 2, 9, None], [*range(50, 300, 40), None], ["b", "a", None, "a"])
+             if note is not None or t == 90]  # only one moment has a version without a note
+    got = merge_as_of(spark.createDataFrame(left, "k bigint, t int, note string").repartition(5),
+                      spark.createDataFrame(right, "k bigint, since int, note string"), "k", "t", "since")
+    assert got.columns == ["k", "t", "note_base1", "since", "note_base2"]
+    want = []
+    for k, t, note in left:
+        known = [s for rk, s, _ in right if k is not None and rk == k and t is not None and s is not None and s <= t]
+        since = max(known, default=None)
+        want.append((k, t, note, since, None if since in (None, 90) else "a"))
+    assert Counter(map(tuple, got.collect())) == Counter(want)
+    none = merge_as_of(spark.createDataFrame(left, "k bigint, t int, note string").limit(0),
+                       spark.createDataFrame(right, "k bigint, since int, note string"), "k", "t", "since")
+    assert none.count() == 0

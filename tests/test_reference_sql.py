@@ -15,6 +15,7 @@ CASES = [
     (S.merge_left, S.MERGE_LEFT_SQL),
     (S.merge_right, S.MERGE_RIGHT_SQL),
     (S.merge_outer, S.MERGE_OUTER_SQL),
+    (S.habits_merge_as_of, S.HABITS_MERGE_AS_OF_SQL),
     (S.merge_multi_key, S.MERGE_MULTI_KEY_SQL),
     (S.merge_cross, S.MERGE_CROSS_SQL),
     (S.merge_size, S.MERGE_SIZE_SQL),

@@ -123,7 +123,9 @@ def test_type_choice_apply(spark, folder):
 def test_csv_to_arff_attributes(spark, folder):
     cells = _cells(spark, folder)
     latest = _latest_rows(folder)
-    got = {(r.file_id, r.attribute): (r.arff_type, list(r.domain)) for r in U.csv_to_arff_convert(spark, folder).collect()}
+    rows = U.csv_to_arff_convert(spark, folder).collect()
+    got = {(r.file_id, r.attribute): (r.arff_type, list(r.domain)) for r in rows}
+    lost = {(r.file_id, r.attribute): r.n_lost for r in rows}
     for key, cs in cells.items():
         vals = [v for v, _ in cs if v is not None]
         kind = latest.get(key)
@@ -133,12 +135,14 @@ def test_csv_to_arff_attributes(spark, folder):
         elif kind == "Date":
             want = ("DATE", [])
         elif kind == "Nominal":
-            want = ("NOMINAL", dom) if len(dom) <= 50 else ("STRING", [])
+            want = ("NOMINAL", dom) if 0 < len(dom) <= 50 else ("STRING", [])
         elif kind is not None:
             want = ("STRING", [])
         else:
             want = ("NUMERIC", []) if all(_is_num(v, inf=False) for v in vals) else ("STRING", [])
         assert got[key] == want, key
+        if want[0] != "DATE":
+            assert lost[key] == (sum(not _is_num(v, comma=True, inf=False) for v in vals) if want[0] == "NUMERIC" else 0), key
 
 
 def test_converted_dates_are_all_kept(spark, tmp_path):
@@ -149,7 +153,7 @@ def test_converted_dates_are_all_kept(spark, tmp_path):
     spark.createDataFrame([(1, i, t) for i, t in enumerate(lines, 1)], "file_id bigint, line_no bigint, text string").write.parquet(str(tmp_path / "file_lines.parquet"))
     spark.createDataFrame([(1, c, "Date", now) for c in ("seen", "born", "due")], "file_id bigint, column_name string, chosen_type string, chosen_at timestamp") \
         .write.parquet(str(tmp_path / "type_choices.parquet"))
-    U.csv_to_arff_convert(spark, str(tmp_path))
+    assert {r.attribute: r.n_lost for r in U.csv_to_arff_convert(spark, str(tmp_path)).collect()} == {"seen": 1, "born": 0, "due": 0}
     newest = max(Path(spark.conf.get("spark.checkpoint.dir")).glob("csv_to_arff-*"), key=os.path.getmtime)
     text = [x for part in sorted(newest.glob("file_id=1/part-*")) for x in part.read_text().splitlines()]
     assert text[1:4] == ["@attribute 'seen' DATE 'yyyy-MM-dd HH:mm:ss'", "@attribute 'born' DATE 'MM/dd/yyyy'", "@attribute 'due' DATE 'yyyy-MM-dd'"]
