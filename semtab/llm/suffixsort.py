@@ -16,7 +16,7 @@ class Contexts:
 
     def __init__(self, data: np.ndarray, at: np.ndarray, anchor: np.ndarray):
         self.data, self.low, self.high, self.anchor = data, at[:-1], at[1:], anchor
-        self.hash, self.check = Prefix(data), Prefix(data, 1)
+        self.hash, self.whole = Prefix(data), data.tobytes()
 
     def _longest(self, a: np.ndarray, b: np.ndarray, most: np.ndarray, forward: bool) -> np.ndarray:
         low, high = np.zeros(len(a), np.int64), most.copy()
@@ -37,9 +37,9 @@ class Contexts:
         return self._longest(a, b, np.minimum(self.anchor[a] - self.low[a], self.anchor[b] - self.low[b]), False)
 
     def verified(self, a: np.ndarray, b: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether a second, independent hash finds the extensions equal too."""
-        x, y = self.anchor[a], self.anchor[b]
-        return self.check.of(x - left, x + right) == self.check.of(y - left, y + right)
+        """Whether the extensions that the hashes found equal are the same bytes."""
+        x, y, size = (self.anchor[a] - left).tolist(), (self.anchor[b] - left).tolist(), (left + right).tolist()
+        return np.fromiter((self.whole[i:i + n] == self.whole[j:j + n] for i, j, n in zip(x, y, size, strict=True)), bool, len(size))
 
     def less(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether the suffix of a comes before that of b; a shorter one comes before its extensions."""
