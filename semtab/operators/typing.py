@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,10 +73,31 @@ def infer_types(df: DataFrame, table_name: str | None = None) -> DataFrame:
     return out
 
 
+def few_values(value: Column) -> Column:
+    """An aggregate: false only if a column surely has more than ``NOMINAL_MAX_DISTINCT`` different values.
+
+    Every value sets one of 64 bits, so there are at least as many values as bits.
+    The buffer is a single number, whatever the column holds.
+    """
+    bits = F.bit_or(F.when(value.isNotNull(), F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(value), F.lit(64)).cast("int"))))
+    return F.coalesce(F.bit_count(bits), F.lit(0)) <= NOMINAL_MAX_DISTINCT
+
+
 def semantic_types(df: DataFrame) -> dict[str, str]:
-    """Inferred semantic type per column, on the driver (one entry per column)."""
-    return {r.column_name: r.sem_type
-            for r in infer_types(df).select("column_name", "sem_type").collect()}
+    """Inferred semantic type per column, on the driver (one entry per column).
+
+    As ``infer_types`` gives them, but values are only counted in columns that may
+    have few of them; stored numbers and dates need no look at the rows at all.
+    """
+    types = {f.name: storage_sem_type(f.dataType) for f in df.schema.fields}
+    text = [c for c, t in types.items() if t is None]
+    if text:
+        seen = df.agg(F.count(F.lit(1)), *[few_values(F.col(c)) for c in text]).first()
+        few = [c for c, may in zip(text, seen[1:], strict=True) if may]
+        counts = df.agg(*[F.size(F.collect_set(c)) for c in few]).first() if few and seen[0] else []
+        nominal = {c for c, n in zip(few, counts, strict=False) if n <= NOMINAL_MAX_DISTINCT and n / seen[0] < NOMINAL_MAX_RATIO}
+        types |= {c: NOMINAL if c in nominal else STRING for c in text}
+    return types
 
 
 def typed(df: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from semtab.functions import CSV_NULL_TOKENS, is_boolean_text, is_integer_text, is_number, null_if_token
+from semtab.operators.typing import few_values
 from semtab.schema import NOMINAL, NOMINAL_MAX_DISTINCT, NOMINAL_MAX_RATIO, NUMERIC, STRING
 from semtab.session import materialize
 from semtab.sources.scan import two_state_scan
@@ -310,18 +311,20 @@ def physical_types(cells: DataFrame) -> DataFrame:
 
 def column_types(cells: DataFrame, records: DataFrame) -> DataFrame:
     """Semantic type per (file, column): Numeric for numeric or boolean cells,
-    else Nominal by the distinct-value rule over the file's loaded rows, else String."""
-    v = F.col("value")
-    per_col = cells.groupBy("file_id", "column_name").agg(
-        F.count(v).alias("n"),
-        F.count_if(v.isNotNull() & ~is_number(v) & ~is_boolean_text(v)).alias("bad_num"),
+    else Nominal by the distinct-value rule over the file's loaded rows, else String.
+
+    ``n_total`` counts the file's rows. Values are only gathered for text columns
+    that may have few different ones; the others never leave their tasks.
+    """
+    keys, v = ["file_id", "column_name"], F.col("value")
+    per_col = cells.groupBy(*keys).agg(
         F.count_if(v.isNotNull() & ~is_number(v)).alias("not_num"),
         F.count_if(v.isNotNull() & ~is_boolean_text(v)).alias("not_bool"),
-        F.count_distinct(v).alias("n_unique"))
+        few_values(v).alias("few"))
+    numeric = (F.col("not_num") == 0) | (F.col("not_bool") == 0)
+    per_col = materialize(per_col.select(*keys, numeric.alias("numeric"), "few"))
+    unique = cells.join(per_col.where("few and not numeric"), keys).groupBy(*keys).agg(F.size(F.collect_set("value")).alias("n_unique"))
     rows = records.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_total"))
-    j = per_col.join(rows, "file_id")
-    numeric = (F.col("n") == 0) | (F.col("not_num") == 0) | (F.col("not_bool") == 0)
-    nominal = (F.col("n_unique") <= NOMINAL_MAX_DISTINCT) & (F.col("n_total") > 0) & \
-              (F.col("n_unique") / F.col("n_total") < NOMINAL_MAX_RATIO)
-    sem = F.when(numeric, F.lit(NUMERIC)).when(nominal, F.lit(NOMINAL)).otherwise(F.lit(STRING))
-    return j.select("file_id", "column_name", sem.alias("sem_type"), "n_unique", "n_total")
+    nominal = (F.col("n_unique") <= NOMINAL_MAX_DISTINCT) & (F.col("n_unique") / F.col("n_total") < NOMINAL_MAX_RATIO)
+    sem = F.when(F.col("numeric"), F.lit(NUMERIC)).when(nominal, F.lit(NOMINAL)).otherwise(F.lit(STRING))
+    return per_col.join(unique, keys, "left").join(rows, "file_id").select(*keys, sem.alias("sem_type"), "n_total")

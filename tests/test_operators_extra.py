@@ -90,3 +90,13 @@ def test_fingerprint_ignores_order_and_sees_changes(spark):
     b = spark.createDataFrame([(2, None), (1, "x"), (2, None)], "k bigint, v string").repartition(3)
     c = spark.createDataFrame([(1, "x"), (2, None), (2, "y")], "k bigint, v string")
     assert fingerprint(a) == fingerprint(b) != fingerprint(c)
+
+
+def test_semantic_types_equal_the_full_inference(spark):
+    """Ten and eleven different values, too few rows for them, nulls only, all different, stored numbers and dates."""
+    rows = spark.range(200).selectExpr(
+        "cast(id % 10 as string) as ten", "cast(id % 11 as string) as eleven", "cast(null as string) as none", "cast(id as string) as every",
+        "id as number", "timestamp'2024-01-01' as day", "if(id % 3 = 0, null, 'x') as `one value`")
+    for table in (rows, rows.limit(60), rows.limit(0)):
+        assert TY.semantic_types(table) == {r.column_name: r.sem_type for r in TY.infer_types(table).collect()}
+    assert TY.semantic_types(rows)["ten"] == "Nominal" and TY.semantic_types(rows)["eleven"] == "String"
