@@ -316,13 +316,15 @@ def type_choice_apply(spark: SparkSession, folder: str) -> DataFrame:
 
     Numeric needs every value to be a number once commas become points;
     Date needs one format to parse every value. Rejected choices are written
-    beside the result; the column keeps its inferred type.
+    beside the result; the column keeps its inferred type. Files without any
+    choice are not loaded.
     """
-    load, cells = _csv_cells_typed(spark, folder)
-    picked = latest_choice_rows(read_table(spark, folder, "type_choices"))
+    files, lines = _catalogue(spark, folder)
+    picked = materialize(latest_choice_rows(read_table(spark, folder, "type_choices")))
+    load = load_csv_lines(files.join(picked, "file_id", "left_semi"), lines)
     v = F.col("value")
     fails = [F.count_if(v.isNotNull() & parse_date(v, f).isNull()).alias(f"d{i}") for i, f in enumerate(DATE_FORMATS)]
-    stats = cells.join(picked, ["file_id", "column_name"]).groupBy("file_id", "column_name", "chosen_type").agg(
+    stats = load.cells.join(picked, ["file_id", "column_name"]).groupBy("file_id", "column_name", "chosen_type").agg(
         F.count_if(v.isNotNull() & ~is_number(v, decimal_comma=True)).alias("num_bad"), *fails)
     d = [F.col(f"d{i}") for i in range(len(DATE_FORMATS))]
     best = F.least(*d)
