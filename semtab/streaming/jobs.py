@@ -35,12 +35,17 @@ def stream_path(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Table ``name`` of ``folder`` as a stream of its Parquet files."""
+def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Table ``name`` of ``folder`` as a stream of its Parquet files.
+
+    A batch takes all files that wait, unless ``files_per_batch`` limits it: every
+    batch has a cost of its own, and some jobs read stored rows again in each one.
+    """
     path = table_path(folder, name)
-    schema = spark.read.parquet(path).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(stream_path(path)))
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(stream_path(path))
 
 
 # Version of the state layout: a job whose stored state or outputs change
@@ -117,7 +122,7 @@ def stream_enrich_habits(spark: SparkSession, folder: str, hot_rows: int = 5_000
     return spark.read.parquet(out)
 
 
-def merged_table_refresh(spark: SparkSession, folder: str, state: str | None = None, files_per_batch: int = 1000) -> DataFrame:
+def merged_table_refresh(spark: SparkSession, folder: str, state: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """A stored inner merge of the student tables, kept current as rows are added.
 
     New rows of both tables arrive in one stream. A batch stores its new rows and
@@ -160,7 +165,7 @@ def latest_rows(rows: DataFrame, key: str, time: str) -> DataFrame:
     return best.select(*[F.col(key) if c == key else F.col(f"r.{c}") for c in rows.columns])
 
 
-def student_snapshot_refresh(spark: SparkSession, folder: str, state: str | None = None, files_per_batch: int = 1000) -> DataFrame:
+def student_snapshot_refresh(spark: SparkSession, folder: str, state: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """A stored table of every student's latest record, kept current as rows arrive.
 
     Each batch is merged with the table that the batch before it left, and

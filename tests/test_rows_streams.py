@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from semtab.operators import merge as M
@@ -201,3 +202,26 @@ def test_student_snapshot_with_late_and_repeated_rows(spark):
         for _ in range(2):
             got = [tuple(r) for r in J.student_snapshot_refresh(spark, folder, state=state).collect()]
             assert len(got) == len(want) and set(got) == want
+
+
+@pytest.mark.parametrize("job", ["stream_file_ingest"])
+def test_a_stream_takes_all_waiting_files_at_once(spark, job):
+    """Three files wait in every table; then one more arrives. Each run is one batch."""
+    day, folder = dt.datetime(2024, 1, 1), tempfile.mkdtemp(prefix="run-")
+    tables = {
+        "source_files": ("file_id bigint, file_name string, uploaded_at timestamp_ntz, sep_choice string, header_choice boolean",
+                         [(i, f"{i}.csv", day, ",", True) for i in range(3)]),
+        "file_lines": ("file_id bigint, line_no bigint, text string", [(i % 3, i // 3, "a,b" if i < 3 else f"{i},x") for i in range(12)]),
+        "student_records": ("student_id bigint, course string, updated_at timestamp_ntz", [(i, "law", day) for i in range(12)]),
+        "study_habits": ("student_id bigint, performance string, study_hours_week string", [(i, "high", "7,5") for i in range(12)])}
+
+    def add(parts: int) -> None:
+        for name, (kind, rows) in tables.items():
+            spark.createDataFrame(rows, kind).repartition(parts).write.mode("append").parquet(os.path.join(folder, f"{name}.parquet"))
+
+    add(3)
+    for batches in (1, 2):
+        assert getattr(J, job)(spark, folder).count() > 0
+        commits = os.path.join(J._job_dir(spark, job, folder), "checkpoint", "commits")
+        assert len([n for n in os.listdir(commits) if n.isdigit()]) == batches
+        add(1)
