@@ -204,7 +204,7 @@ def test_student_snapshot_with_late_and_repeated_rows(spark):
             assert len(got) == len(want) and set(got) == want
 
 
-@pytest.mark.parametrize("job", ["stream_file_ingest", "stream_enrich_habits", "stream_class_counts"])
+@pytest.mark.parametrize("job", ["stream_file_ingest", "stream_enrich_habits", "stream_class_counts", "stream_profile"])
 def test_a_stream_takes_all_waiting_files_at_once(spark, job):
     """Three files wait in every table; then one more arrives. Each run is one batch."""
     day, folder = dt.datetime(2024, 1, 1), tempfile.mkdtemp(prefix="run-")
