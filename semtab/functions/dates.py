@@ -45,14 +45,15 @@ def parse_date(c: Column, fmt: str, trim: bool = True) -> Column:
         v = strip_blanks(c) if trim else c
         return F.try_to_timestamp(v, F.lit(fmt)).cast("timestamp_ntz")
     pattern, order = _SHAPES[fmt]
-    v = strip_blanks(c) if trim else c
-    parts = {name: F.regexp_extract(v, pattern, i + 1).cast("decimal(16,6)" if name == "s" else "int")
+    if trim:
+        pattern = rf"^\s*{pattern[1:-1]}\s*$"
+    parts = {name: F.regexp_extract(c, pattern, i + 1).cast("decimal(16,6)" if name == "s" else "int")
              for i, name in enumerate(order)}
     zero = F.lit(0)
     ts = F.try_make_timestamp_ntz(
         parts["y"], parts["M"], parts["d"],
         parts.get("H", zero), parts.get("m", zero), parts.get("s", zero.cast("decimal(16,6)")))
-    return F.when(v.rlike(pattern), ts)
+    return F.when(c.rlike(pattern), ts)
 
 
 def parses_as_date(c: Column, fmt: str) -> Column:

@@ -14,7 +14,7 @@ from semtab.operators import rows as R
 from semtab.operators.profile import profile
 from semtab.plans import students, uploads
 from semtab.sources import files as FS
-from semtab.sources.csv_lines import CANDIDATE_DELIMITERS, column_names
+from semtab.sources.csv_lines import CANDIDATE_DELIMITERS, column_names, load_csv_lines
 from semtab.streaming import jobs
 
 
@@ -161,3 +161,12 @@ def test_stream_drops_cells_of_a_file_that_lost_them(spark, tiny, tmp_path):
     spark.createDataFrame([(1, 5, '"open')], kind).write.mode("append").parquet(table)
     streamed, batch = both()
     assert streamed == batch and len(batch) == 1
+
+
+def test_column_names_are_worked_out_once(spark):
+    """What reads the columns of loaded files reads stored names; it doesn't build them again."""
+    files = spark.createDataFrame([(1, "a.csv", None, None)], "file_id bigint, file_name string, sep_choice string, header_choice boolean")
+    lines = spark.createDataFrame([(1, 1, "n,n,"), (1, 2, "1, 2 ,x")], "file_id bigint, line_no bigint, text string")
+    columns = load_csv_lines(files, lines).columns
+    assert [r.column_name for r in columns.orderBy("position").collect()] == ["n", "n.1", "Unnamed: 2"]
+    assert "array_distinct" not in columns._jdf.queryExecution().optimizedPlan().toString()
