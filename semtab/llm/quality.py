@@ -97,21 +97,50 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(np.bincount(place, toxic, len(some)).astype(np.int64))], ["word", "n", "toxic"])
 
 
-def toxic_words(docs: DataFrame, said: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys of words that mark toxic texts, learned from all labelled ones, and for whom each word counts.
+def _near_ids(docs: DataFrame, ids: DataFrame, bits: int = 26) -> DataFrame:
+    """Rows of ``docs`` whose ``id`` may be one of ``ids``, found without a shuffle of their texts.
 
-    ``docs``: ``id``, ``text``, ``language``; ``said``: ``id``, ``said``. A label must not
+    Hashes of the ids set bits in a map of a fixed size. Ids that share a bit with
+    one of ``ids`` pass too, so a join on the id itself must follow.
+    """
+    place = F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(1 << bits))
+    cell, bit = F.floor(place / 64), (place % 64).cast("int")
+    known = ids.groupBy(cell.alias("cell")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("bits"))
+    return docs.join(F.broadcast(known), cell == F.col("cell")).where(F.getbit("bits", bit) == 1).drop("cell", "bits")  # at most 2**(bits - 6) rows
+
+
+def likely_words(docs: DataFrame, said: DataFrame) -> np.ndarray:
+    """Sorted keys of all words that may mark toxic texts, and of few others.
+
+    ``docs``: ``id``, ``text``, ``language``; ``said``: ``id``, ``said``. Counts words in the
+    texts labelled as toxic and in twice as many others. A word that is too frequent
+    in these others is no mark, whatever the rest holds, so no mark is lost, and
+    most labelled texts need not be moved to their labels.
+    """
+    sizes = {r["said"]: r["count"] for r in said.groupBy("said").count().collect()}
+    toxic = sizes.pop(TOXIC, 0)
+    share = 2 * toxic / max(sum(sizes.values()), 1)
+    some = said.where((F.col("said") == TOXIC) | (F.pmod(F.xxhash64(F.lit(7), "id"), F.lit(1_000_000)) < share * 1e6))
+    counted = _near_ids(docs, some).join(some, "id").select("text", "language", "said").mapInArrow(_count_words, "word bigint, n bigint, toxic bigint")
+    words = (counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+             .where((F.col("toxic") >= MARK_TEXTS) & (F.col("toxic") >= MARK_SHARE * (F.col("n") - 1))).select("word").toArrow())
+    return np.sort(words.column("word").to_numpy().view(np.uint64))
+
+
+def mark_uses(votes: DataFrame, size: int) -> np.ndarray:
+    """For whom each of ``size`` likely words is a mark of toxic texts, learned from all labelled ones.
+
+    ``votes``: ``said`` and ``found``, the numbers of the likely words in each text. A label must not
     vouch for itself, so a labelled text is judged by the labels of all others: bit 0
     is set if the word is a mark for texts without a label, bit 1 for those labelled
     as not toxic, bit 2 for those labelled as toxic.
     """
-    counted = docs.join(said, "id").select("text", "language", "said").mapInArrow(_count_words, "word bigint, n bigint, toxic bigint")
-    marks = (counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-             .where((F.col("toxic") >= MARK_TEXTS) & (F.col("toxic") >= MARK_SHARE * (F.col("n") - 1))).toArrow())
-    word, n, toxic = (marks.column(c).to_numpy() for c in ("word", "n", "toxic"))
-    use = sum(((t >= MARK_TEXTS) & (t >= MARK_SHARE * m)).astype(np.int64) << bit for bit, (t, m) in enumerate(((toxic, n), (toxic, n - 1), (toxic - 1, n - 1))))
-    order = np.argsort(word.view(np.uint64))
-    return word.view(np.uint64)[order], use[order]
+    counts = (votes.where("said is not null").select("said", F.explode("found").alias("word")).groupBy("word")
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("said") == TOXIC).alias("toxic")).toArrow())
+    word, n, toxic = (counts.column(c).to_numpy() for c in ("word", "n", "toxic"))
+    use = np.zeros(size, np.int64)
+    use[word] = sum(((t >= MARK_TEXTS) & (t >= MARK_SHARE * m)).astype(np.int64) << bit for bit, (t, m) in enumerate(((toxic, n), (toxic, n - 1), (toxic - 1, n - 1))))
+    return use
 
 
 def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
@@ -177,34 +206,42 @@ def judge(docs: DataFrame, labels: DataFrame | None = None, sample: int = 12_000
     spark = docs.sparkSession
     language = F.xxhash64(lang) if lang in docs.columns else F.lit(0).cast("bigint")
     read = docs.select(F.col(ident).alias("id"), F.col(text).alias("text"), language.alias("language"))
-    said, marks = None, (np.empty(0, np.uint64), np.empty(0, np.int64))
+    said, words = read.select("id", F.lit(None).cast("int").alias("said")).limit(0), np.empty(0, np.uint64)
     if labels is not None:
         said = labels.groupBy(F.col("doc_id").alias("id")).agg(F.when(F.max("toxic") == 1, TOXIC).when(F.min("quality") == 0, JUNK).otherwise(CLEAN).alias("said"))
-        marks = toxic_words(read, said)
-    known = spark.sparkContext.broadcast(marks)
+        words = likely_words(read, said)
+    known = spark.sparkContext.broadcast(words)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, use = known.value
+        words = known.value
         for batch in pieces(batches, "text"):
             seen = _Read(batch.column("text"))
             code = sum(v.astype(np.int64) * 4**i for i, v in enumerate(seen.votes()))
-            marked = np.zeros(len(batch), np.int64)
+            doc, place = np.empty((2, 0), np.int64)
             if len(words):
                 key = seen.in_language(batch.column("language").to_numpy())
                 place = np.minimum(np.searchsorted(words, key), len(words) - 1)
                 hit = words[place] == key
                 doc, place = np.unique(np.stack([seen.core_doc[hit], place[hit]]), axis=1)
-                for bit in range(3):
-                    marked |= (np.bincount(doc, use[place] >> bit & 1, len(batch)) >= MARKS).astype(np.int64) << bit
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(code, pa.int32()), pa.array(marked, pa.int32())], ["id", "votes", "marked"])
+            found = lists(np.bincount(doc.astype(np.int64), minlength=len(batch)), pa.array(place, pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(code, pa.int32()), found], ["id", "votes", "found"])
 
-    votes = read.mapInArrow(vote, f"id {docs.schema[ident].dataType.simpleString()}, votes int, marked int")
+    votes = read.mapInArrow(vote, f"id {docs.schema[ident].dataType.simpleString()}, votes int, found array<int>")
+    votes = materialize(votes.join(said, "id", "left").select("id", "votes", "found", "said"))
+    uses = spark.sparkContext.broadcast(mark_uses(votes, len(words)))
     top = 4 ** len(LABELLERS)
-    votes = votes.join(said, "id", "left") if said is not None else votes.withColumn("said", F.lit(None).cast("int"))
-    bit = F.when(F.col("said").isNull(), 1).when(F.col("said") != TOXIC, 2).otherwise(4)
-    words_say = F.when(F.col("marked").bitwiseAND(bit) > 0, TOXIC).otherwise(NO_VOTE)
-    votes = votes.select("id", (F.col("votes") + top // 4 * words_say + top * F.coalesce("said", F.lit(NO_VOTE))).cast("int").alias("votes"))
-    votes = materialize(votes)
+
+    def add_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Votes of all labellers as one number: those on style, on toxic words and people's labels."""
+        for batch in batches:
+            found, said = batch.column("found"), batch.column("said").fill_null(NO_VOTE).to_numpy()
+            doc = np.repeat(np.arange(len(batch)), found.value_lengths().to_numpy())
+            bit = np.where(said == NO_VOTE, 0, np.where(said == TOXIC, 2, 1))
+            marks = np.bincount(doc, uses.value[found.flatten().to_numpy()] >> bit[doc] & 1, len(batch))
+            code = batch.column("votes").to_numpy() + top // 4 * np.where(marks >= MARKS, TOXIC, NO_VOTE) + top * said
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(code, pa.int32())], ["id", "votes"])
+
+    votes = votes.mapInArrow(add_words, votes.select("id", "votes").schema)
     found = votes.groupBy("votes").count().collect()  # at most 4 to the number of labellers
     code, counts = np.array([r["votes"] for r in found], np.int64), np.array([r["count"] for r in found], float)
     posterior, _ = estimate(code[:, None] // 4 ** np.arange(len(LABELLERS) + 1) % 4, counts) if len(found) else (np.zeros((0, 3)), None)

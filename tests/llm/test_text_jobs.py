@@ -267,3 +267,21 @@ def test_empty_table(spark, tmp_path):
                  ppm.score_texts(none, F.lit(True)), quality.judge(none),
                  linkrank.judge_urls(spark.createDataFrame([], "page_id int, url string, html string"))):
         assert made.collect() == []
+
+
+def test_texts_far_from_any_wanted_id_are_not_moved(spark):
+    docs = spark.range(20_000).select("id", F.lit("some text").alias("text"))
+    near = quality._near_ids(docs, spark.createDataFrame([(i,) for i in range(0, 20_000, 1000)], "id bigint"))
+    got = {r["id"] for r in near.select("id").collect()}
+    assert got >= set(range(0, 20_000, 1000)) and len(got) < 40
+
+
+def test_likely_words_hold_every_mark_of_toxic_texts(spark):
+    # Invented texts: "zog" and "vex" stand for insults, the other words are shared by all texts.
+    rows = [(i, f"zog vex word{i % 3} plain" if i % 10 == 0 else f"word{i % 3} plain", 0) for i in range(200)]
+    docs = spark.createDataFrame(rows, "id bigint, text string, language bigint")
+    said = docs.select("id", F.when(F.col("id") % 10 == 0, quality.TOXIC).otherwise(quality.CLEAN).alias("said"))
+    words = quality.likely_words(docs, said)
+    assert len(words) == 2
+    votes = docs.join(said, "id").select("said", F.when(F.col("said") == quality.TOXIC, F.array(F.lit(0), F.lit(1))).otherwise(F.array().cast("array<int>")).alias("found"))
+    assert quality.mark_uses(votes, 2).tolist() == [7, 7]
