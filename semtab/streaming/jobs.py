@@ -1,7 +1,7 @@
 """Structured Streaming jobs: results kept current as rows arrive.
 
-Every job reads its table as a file stream, keeps its progress (and any
-aggregation state) in a checkpoint folder below the session's work folder,
+Every job reads its table as a file stream, keeps its progress in a
+checkpoint folder below the session's work folder,
 and runs with ``availableNow``: it processes what has arrived and stops. Run
 again, it resumes from the checkpoint and processes only new files; after a
 stop, a restart neither loses nor repeats input, because file sinks and
@@ -14,7 +14,7 @@ import datetime as dt
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,7 +50,7 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
 
 # Version of the state layout: a job whose stored state or outputs change
 # shape gets a new folder instead of resuming from an incompatible one.
-STATE_LAYOUT = 3
+STATE_LAYOUT = 4
 
 
 def _job_dir(spark: SparkSession, job: str, folder: str) -> str:
@@ -65,43 +65,41 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _replace_by_batch(path: str):
-    """foreachBatch sink that stores a full result; a replayed batch rewrites the same result."""
+def _summed_by_batch(rows: DataFrame, base: str, key: str, sums: list[Column]) -> DataFrame:
+    """Aggregate each batch of the stream ``rows`` by ``key`` and return the aggregates of all batches, still to be combined.
+
+    A batch leaves a few rows under its own number, so that one run again after a stop
+    writes the same rows. Unlike stream state, which reports from each of its many
+    partitions in every batch, this costs no more tasks than the batch needs.
+    """
+    out = os.path.join(base, "batches")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
+        batch.groupBy(key).agg(*sums).write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
+
+    _run(rows.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(base, "checkpoint")).trigger(availableNow=True).start())
+    return rows.sparkSession.read.parquet(out).drop("batch")
 
 
 def stream_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of students per course over student_records read as a stream."""
-    base = _job_dir(spark, "stream_class_counts", folder)
-    out = os.path.join(base, "counts")
-    counts = (read_stream(spark, folder, "student_records").where(F.col("course").isNotNull())
-              .groupBy("course").agg(F.count(F.lit(1)).alias("n")))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_replace_by_batch(out))
-         .option("checkpointLocation", os.path.join(base, "checkpoint"))
-         .trigger(availableNow=True).start())
-    result = spark.read.parquet(out).withColumn("__all", F.lit(0))
+    rows = read_stream(spark, folder, "student_records").select("course").where(F.col("course").isNotNull())
+    counts = _summed_by_batch(rows, _job_dir(spark, "stream_class_counts", folder), "course", [F.count(F.lit(1)).alias("n")])
+    result = counts.groupBy("course").agg(F.sum("n").alias("n")).withColumn("__all", F.lit(0))
     ranked = rank_rows(result, ["__all"], [F.desc("n"), F.col("course")])
     return ranked.select("course", "n", F.col("rank").cast("int").alias("rank"))
 
 
 def stream_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Running statistics of weekly study hours per performance level."""
-    base = _job_dir(spark, "stream_profile", folder)
-    out = os.path.join(base, "profile")
     hours = parse_number(F.col("study_hours_week"), decimal_comma=True, allow_inf=True)
-    stats = (read_stream(spark, folder, "study_habits").where(F.col("performance").isNotNull())
-             .select("performance", hours.alias("h"))
-             .groupBy("performance").agg(F.count(F.lit(1)).alias("n_rows"), F.count("h").alias("n_hours"),
-                                         F.min("h").alias("min_hours"), F.max("h").alias("max_hours"),
-                                         F.sum("h").alias("sum_hours")))
-    _run(stats.writeStream.outputMode("complete").foreachBatch(_replace_by_batch(out))
-         .option("checkpointLocation", os.path.join(base, "checkpoint"))
-         .trigger(availableNow=True).start())
-    r = spark.read.parquet(out)
-    return r.select("performance", "n_rows", "n_hours", "min_hours", "max_hours",
-                    (F.col("sum_hours") / F.col("n_hours")).alias("mean_hours"))
+    rows = read_stream(spark, folder, "study_habits").where(F.col("performance").isNotNull()).select("performance", hours.alias("h"))
+    r = _summed_by_batch(rows, _job_dir(spark, "stream_profile", folder), "performance", [
+        F.count(F.lit(1)).alias("n_rows"), F.count("h").alias("n_hours"), F.min("h").alias("min_hours"), F.max("h").alias("max_hours"),
+        F.sum("h").alias("sum_hours")])
+    return r.groupBy("performance").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_hours").alias("n_hours"), F.min("min_hours").alias("min_hours"),
+        F.max("max_hours").alias("max_hours"), (F.sum("sum_hours") / F.sum("n_hours")).alias("mean_hours"))
 
 
 def stream_enrich_habits(spark: SparkSession, folder: str, hot_rows: int = 5_000_000) -> DataFrame:
