@@ -225,3 +225,18 @@ def test_a_stream_takes_all_waiting_files_at_once(spark, job):
         commits = os.path.join(J._job_dir(spark, job, folder), "checkpoint", "commits")
         assert len([n for n in os.listdir(commits) if n.isdigit()]) == batches
         add(1)
+
+
+def test_counts_and_profiles_add_up_over_batches_without_stream_state(spark):
+    """Rows made up for the test arrive in two runs."""
+    folder = tempfile.mkdtemp(prefix="run-")
+    for run, n in ((1, 2), (2, 3)):
+        spark.createDataFrame([(i, "law" if i else "art") for i in range(n)], "student_id bigint, course string") \
+            .write.mode("append").parquet(os.path.join(folder, "student_records.parquet"))
+        spark.createDataFrame([("high", f"{i + run},5") for i in range(n)] + [("low", "x")], "performance string, study_hours_week string") \
+            .write.mode("append").parquet(os.path.join(folder, "study_habits.parquet"))
+        counts, stats = J.stream_class_counts(spark, folder).collect(), J.stream_profile(spark, folder).collect()
+    assert {tuple(r) for r in counts} == {("law", 3, 1), ("art", 2, 2)}
+    assert {tuple(r) for r in stats} == {("high", 5, 5, 1.5, 4.5, 2.9), ("low", 2, 0, None, None, None)}
+    for job in ("stream_class_counts", "stream_profile"):
+        assert not os.path.exists(os.path.join(J._job_dir(spark, job, folder), "checkpoint", "state"))
