@@ -9,6 +9,7 @@ import csv
 import datetime as dt
 import io
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from semtab.functions import CSV_NULL_TOKENS
 from semtab.sources import files as FS
 from semtab.sources.arff_lines import load_arff_lines
 from semtab.sources.csv_lines import load_csv_lines
+from semtab.sources.scan import running_count, two_state_scan
 
 FILES_SCHEMA = "file_id bigint, file_name string, uploaded_at timestamp, sep_choice string, header_choice boolean"
 LINES_SCHEMA = "file_id bigint, line_no bigint, text string"
@@ -146,3 +148,27 @@ def test_arff_folder_round_trip(spark):
     relation, header = FS.read_arff_header(spark, path)
     assert relation == "people" and [a.arff_type for a in header] == ["NUMERIC", "STRING", "NUMERIC",
                                                                     "NOMINAL", "DATE"]
+
+
+def test_a_long_file_is_dealt_out_by_block_before_its_scan(spark):
+    """Lines that a join gathered by file are dealt out again; states and counts run on from block to block."""
+    session = spark.newSession()
+    for name, value in (("spark.sql.adaptive.enabled", "false"), ("spark.sql.autoBroadcastJoinThreshold", "-1"), ("spark.sql.shuffle.partitions", "8")):
+        session.conf.set(name, value)
+    # Made up: lines 5 and 25 flip the state of file 1, which has 40 lines; file 2 has three.
+    rows = [(f, i, int(f == 1 and i in (5, 25)), int(not (f == 1 and i in (5, 25)))) for f, n in ((1, 40), (2, 3)) for i in range(n)]
+    lines = session.createDataFrame(rows, "f bigint, i bigint, f0 int, f1 int").selectExpr("*", "true as one", "false as one_1")
+    files = session.createDataFrame([(1, "a"), (2, "b")], "f bigint, name string")
+    for got in (two_state_scan(lines.join(files, "f"), "f", "i", "f0", "f1", "one", block_size=10),
+                running_count(lines.join(files, "f"), "f", "i", "one", "running", block_size=10)):
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        # What stands below each window over the rows of a block: the rows must have been dealt out by block.
+        below = [dealt[0] for x in re.split(r"Window .*\], \[f#\d+L, __blk#\d+L\], ", plan)[1:] if (dealt := re.search(r"hashpartitioning\([^)]*", x))]
+        assert below and all("__blk" in x for x in below)
+        found = got.collect()
+        assert len(found) == 43
+        if "state_after" in got.columns:
+            assert all(r["state_after"] == int(r["f"] == 1 and 5 <= r["i"] < 25) for r in found)
+            assert {(r["f"], r["part_end_state"], r["part_total"]) for r in found} == {(1, 0, 20), (2, 0, 3)}
+        else:
+            assert all(r["running"] == r["i"] + 1 for r in found)
