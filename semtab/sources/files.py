@@ -211,11 +211,6 @@ def read_arff(spark: SparkSession, path: str, schema: T.StructType | None = None
     """
     relation, attrs = read_arff_header(spark, path)
     kinds = {"NUMERIC": NUMERIC, "DATE": DATE, "NOMINAL": NOMINAL, "STRING": STRING}
-    attr_col = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(a.name).alias("attribute"),
-                                  F.lit(kinds[a.arff_type]).alias("declared_type"),
-                                  F.array(*[F.lit(v) for v in a.domain]).cast("array<string>").alias("domain"),
-                                  F.lit(a.date_format).cast("string").alias("date_format"))
-                         for i, a in enumerate(attrs)])
     # The header ends at the first @data line of the first file; later lines are records, whatever they start with.
     text = spark.read.text(path).select("value", F.col("_metadata.file_name").alias("f"), F.struct(
         F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("at"))
@@ -227,7 +222,7 @@ def read_arff(spark: SparkSession, path: str, schema: T.StructType | None = None
         in_head = (F.col("f") == first) & (F.col("at") <= F.struct(*[F.lit(x).cast("bigint") for x in end]))
         text = text.where(~in_head)
     data = text.where(~F.col("value").rlike(r"^\s*%") & (F.trim(F.col("value")) != ""))
-    checked = check_records(data.select(F.col("value").alias("text"), attr_col.alias("attrs")))
+    checked = check_records(data.select(F.col("value").alias("text")), declared=[(kinds[a.arff_type], a.domain, a.date_format) for a in attrs])
     good = checked.where(F.col("reason").isNull())
     cols = []
     for i, a in enumerate(attrs):

@@ -172,3 +172,15 @@ def test_a_long_file_is_dealt_out_by_block_before_its_scan(spark):
             assert {(r["f"], r["part_end_state"], r["part_total"]) for r in found} == {(1, 0, 20), (2, 0, 3)}
         else:
             assert all(r["running"] == r["i"] + 1 for r in found)
+
+
+def test_arff_lines_are_cut_into_cells_once(spark):
+    """Leaving out bad records must not cut every line a second time."""
+    path = os.path.join(tempfile.mkdtemp(), "a.arff")
+    df = spark.createDataFrame([("it's", 1.5, dt.datetime(2024, 2, 29, 12)), ("a\\b, c", None, None), ("?", 2.0, None)],
+                               "t string, x double, d timestamp_ntz")
+    types = {"t": "String", "x": "Numeric", "d": "Date"}
+    FS.write_arff(df, path, "r", FS.arff_attributes(df, types))
+    back = FS.read_arff(spark, path, df.schema)
+    assert back._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    assert sorted(back.collect()) == sorted(df.collect())
