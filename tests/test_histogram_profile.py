@@ -191,3 +191,12 @@ def test_empty_single_row_and_all_null_tables(spark):
     assert (prof["s"].sem_type, prof["s"].n_nulls, prof["s"].n_unique) == ("Nominal", 1, 0)
     h = H.histogram(one, "x", 2, "left").orderBy("bin").collect()
     assert [(r.lower, r.upper, r.n) for r in h] == [(3.5, 4.0, 0), (4.0, 4.5, 1)]
+
+
+def test_counted_values_give_the_same_profile_and_histogram(spark):
+    rows = [("a", "1"), ("a", "1"), ("a", "4"), ("a", None), ("b", "7"), ("b", None), ("b", None)]
+    long = spark.createDataFrame(rows, "k string, value string")
+    counted = P.value_counts(long, ["k"])
+    assert counted.count() == 5
+    assert sorted(P.text_profile(counted, ["k"], count="n").collect()) == sorted(P.text_profile(long, ["k"]).collect())
+    assert sorted(H.histograms(counted, ["k"], "value", 3, count="n").collect()) == sorted(H.histograms(long, ["k"], "value", 3).collect())
