@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from semtab.functions import CSV_NULL_TOKENS
 from semtab.sources import files as FS
 from semtab.sources.arff_lines import load_arff_lines
-from semtab.sources.csv_lines import load_csv_lines
+from semtab.sources.csv_lines import file_lines_of, load_csv_lines
 from semtab.sources.scan import running_count, two_state_scan
 
 FILES_SCHEMA = "file_id bigint, file_name string, uploaded_at timestamp, sep_choice string, header_choice boolean"
@@ -184,3 +184,11 @@ def test_arff_lines_are_cut_into_cells_once(spark):
     back = FS.read_arff(spark, path, df.schema)
     assert back._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_lines_of_other_files_are_left_out_before_repeated_ones(spark):
+    files, lines = _catalogue(spark, [(1, "a.csv", None, None), (2, "b.arff", None, None)], {1: ["a", "1", "2"], 2: ["@data"]})
+    clean = file_lines_of(files, lines, ".csv")
+    plan = clean._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [") < plan.index("Join LeftSemi")
+    assert sorted(r.text for r in clean.collect()) == ["1", "2", "a"]
