@@ -7,6 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from semtab.operators import histogram as H
 from semtab.operators import profile as P
 from semtab.operators import typing as TY
@@ -200,3 +202,23 @@ def test_counted_values_give_the_same_profile_and_histogram(spark):
     assert counted.count() == 5
     assert sorted(P.text_profile(counted, ["k"], count="n").collect()) == sorted(P.text_profile(long, ["k"]).collect())
     assert sorted(H.histograms(counted, ["k"], "value", 3, count="n").collect()) == sorted(H.histograms(long, ["k"], "value", 3).collect())
+
+
+def test_place_among_ordered_numbers_takes_few_steps(spark):
+    cuts = [float(c) for c in range(0, 1998, 2)]
+    df = spark.createDataFrame([(x, cuts[:n]) for n in (0, 1, 7, 8, 999) for x in (-1.0, 0.0, 0.5, 2.0, 13.0, 14.0, 1995.5, 1996.0, 3000.0, float("nan"))],
+                               "x double, c array<double>")
+    place = P.smaller(F.col("c"), F.col("x"), 1000)
+    for r in df.select("x", "c", place.alias("n")).collect():
+        assert r.n == sum(c < r.x or r.x != r.x for c in r.c)
+    assert "filter(" not in df.select(place)._jdf.queryExecution().optimizedPlan().toString()  # which would test every number
+
+
+def test_median_of_a_large_group_is_found_by_binary_search(spark, monkeypatch):
+    """Each row of a large group is placed among the cuts once, by ``smaller``."""
+    calls = []
+    monkeypatch.setattr(P, "smaller", lambda *args, place=P.smaller: calls.append(1) or place(*args))
+    values = [float(i % 701) for i in range(5000)]
+    long = spark.createDataFrame([("a", v) for v in values], "column_name string, x double")
+    got = P.exact_median(long, ["column_name"], "x", max_band_rows=100, buckets=20).first().median
+    assert got == float(np.median(values)) and calls
