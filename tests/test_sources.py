@@ -12,12 +12,13 @@ import os
 import re
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from semtab.functions import CSV_NULL_TOKENS
 from semtab.sources import files as FS
 from semtab.sources.arff_lines import load_arff_lines
-from semtab.sources.csv_lines import file_lines_of, load_csv_lines
+from semtab.sources.csv_lines import file_lines_of, load_csv_lines, split_cells
 from semtab.sources.scan import running_count, two_state_scan
 
 FILES_SCHEMA = "file_id bigint, file_name string, uploaded_at timestamp, sep_choice string, header_choice boolean"
@@ -192,3 +193,21 @@ def test_lines_of_other_files_are_left_out_before_repeated_ones(spark):
     plan = clean._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate [") < plan.index("Join LeftSemi")
     assert sorted(r.text for r in clean.collect()) == ["1", "2", "a"]
+
+
+def test_missing_values_are_found_once(spark):
+    """Reading loaded records must not look for null tokens again; short records are filled up with nulls."""
+    files, lines = _catalogue(spark, [(1, "a.csv", None, None)], {1: ["NA,b,c", 'N/A,"x, ""y""",1', "u,NULL", "v,,3"]})
+    load = load_csv_lines(files, lines)
+    for df in (load.records, load.cells):
+        assert "N/A" not in df._jdf.queryExecution().optimizedPlan().toString()
+    assert [r["values"] for r in load.records.orderBy("record_no").collect()] == [[None, 'x, "y"', "1"], ["u", None, None], ["v", None, "3"]]
+    assert [r.column_name for r in load.columns.orderBy("position").collect()] == ["NA", "b", "c"]
+
+
+@pytest.mark.parametrize("delimiter", [",", "\t", ";", "|", ":", " "])
+def test_records_without_quotes_are_cut_like_others(spark, delimiter):
+    texts = ["", "a", "a,b", ",", "a,,b,,", ",a", '"a,b",c', 'a"b,c']
+    want = [[""], ["a"], ["a", "b"], ["", ""], ["a", "", "b", "", ""], ["", "a"], [f'"a{delimiter}b"', "c"], ['a"b', "c"]]
+    rows = spark.createDataFrame([(i, t.replace(",", delimiter), delimiter) for i, t in enumerate(texts)], "i int, t string, d string")
+    assert [r.c for r in rows.select("i", split_cells(rows.t, rows.d).alias("c")).orderBy("i").collect()] == want
