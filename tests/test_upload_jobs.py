@@ -281,3 +281,12 @@ def test_grade_sheet_merge(spark, folder):
     got = U.grade_sheet_merge(spark, folder).select(
         "file_id", "record_no", "student_id", "subject", "grade", "exam_date", "name", "course", "semester", "updated_at")
     assert Counter(tuple(r) for r in got.collect()) == want and want
+
+
+def test_grade_sheets_are_read_once_for_their_merge(spark, tiny, monkeypatch):
+    """The merge looks at the sheets' records several times; it must find them stored."""
+    seen, merge = [], U.M.merge
+    monkeypatch.setattr(U.M, "merge", lambda left, *rest: seen.append(left) or merge(left, *rest))
+    U.grade_sheet_merge(spark, tiny)
+    plan = seen[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan and "Join" not in plan
