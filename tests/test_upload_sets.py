@@ -71,3 +71,18 @@ def test_files_with_the_same_columns_are_combined(spark, folder, loaded):
     newest = max(glob.glob(os.path.join(spark.conf.get("spark.checkpoint.dir"), "uploads_combine-*")), key=os.path.getmtime)
     stored = Counter((r.layout_id, r.file_id, r.record_no, tuple(sorted(r.cells.items()))) for r in spark.read.parquet(newest + "/tables").collect())
     assert stored == Counter((m[0], f, n, tuple(sorted(cells.items()))) for m in layouts.values() for f in m for n, cells in records[f].items())
+
+
+def test_columns_are_typed_from_counted_cells(spark, tiny, monkeypatch):
+    """Files and layouts are typed from their different cells, not from every cell again."""
+    seen = []
+
+    def column_types(cells, records):
+        seen.append(cells)
+        return typed(cells, records)
+
+    typed = upload_sets.column_types
+    monkeypatch.setattr(upload_sets, "column_types", column_types)
+    upload_sets.uploads_combine(spark, tiny)
+    _, of_files = seen
+    assert of_files.count() == of_files.distinct().count()
